@@ -199,3 +199,49 @@ def replay_cursor_loads(
         .drop("_cursor")
     )
     return latest_per_key(keys_present(applied, keys), keys, (load, row)).select(*landed.columns)
+
+
+class ShardedLoad:
+    """Consolidates per-shard landed tables into one keyed store.
+
+    A shard is one delivery of one source table, identified by ``shard_cols``
+    (by default the table id and the load).  Shards already merged are
+    skipped on a re-run; the new ones are merged as one batch named after
+    them, so a retry after a failure redoes exactly that batch.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str],
+                 shard_cols: Sequence[str] = ("stats_data_id", "load_id"),
+                 order: Sequence[str] = ("load_id", "row_id"),
+                 partition_by: Sequence[str] = (), schema: T.StructType | None = None):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.shard_cols = list(shard_cols)
+        self.store = KeyedStore(spark, f"{self.path}/store", keys, order, partition_by, schema)
+
+    @property
+    def _shards_path(self) -> str:
+        return f"{self.path}/_shards"
+
+    def loaded_shards(self) -> DataFrame | None:
+        if not self.store.committed_batches():
+            return None
+        try:
+            return self.spark.read.parquet(self._shards_path)
+        except AnalysisException:
+            return None
+
+    def load(self, landed: DataFrame) -> DataFrame | None:
+        """Merge the shards of ``landed`` that are not loaded yet; return the store."""
+        loaded = self.loaded_shards()
+        fresh = landed if loaded is None else landed.join(loaded, self.shard_cols, "left_anti")
+        # One row per shard: a table id and a load, far fewer than the rows.
+        shards = sorted(tuple(r) for r in fresh.select(*self.shard_cols).distinct().collect())
+        if not shards:
+            return self.store.current()
+        import hashlib
+
+        batch_id = "shards-" + hashlib.sha1(repr(shards).encode()).hexdigest()[:16]
+        merged = self.store.merge(fresh, batch_id)
+        fresh.select(*self.shard_cols).distinct().write.mode("append").parquet(self._shards_path)
+        return merged
