@@ -29,12 +29,12 @@ def _norm(v):
         return round(v, 6)
     if hasattr(v, "tolist"):
         v = v.tolist()
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple((k, _norm(x)) for k, x in v.items())
-    if hasattr(v, "asDict"):
-        return tuple((k, _norm(x)) for k, x in v.asDict().items())
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
     return v
