@@ -18,27 +18,34 @@ from pyspark.sql import types as T
 # Result status codes that carry data: 0 normal, 2 normal with a warning.
 OK_STATUSES = (0, 2)
 
-_CLASS_MEMBER = T.StructType.fromDDL(
+# Schemas are kept as DDL text and parsed when a job is planned, on the driver.
+_CLASS_MEMBER = (
     "`@code` STRING, `@name` STRING, `@level` STRING, `@unit` STRING, "
     "`@parentCode` STRING, `@addInf` STRING"
 )
-_CLASS_OBJ = T.ArrayType(
-    T.StructType.fromDDL("`@id` STRING, `@name` STRING, `@description` STRING, CLASS STRING")
-)
+_CLASS_OBJ_ENTRY = "`@id` STRING, `@name` STRING, `@description` STRING, CLASS STRING"
+
+
+def _struct(ddl: str) -> T.StructType:
+    return T.StructType.fromDDL(ddl)
 
 
-def as_object_list(raw: Column, element: T.DataType) -> Column:
-    """Parse JSON text that holds either one object or a list of them into an array."""
+def as_object_list(raw: Column, element: str) -> Column:
+    """Parse JSON text that holds either one object or a list of them into an array.
+
+    ``element`` is the DDL of one object.
+    """
+    schema = _struct(element)
     return F.when(raw.isNull(), F.lit(None)).when(
-        F.ltrim(raw).startswith("["), F.from_json(raw, T.ArrayType(element))
-    ).otherwise(F.array(F.from_json(raw, element)))
+        F.ltrim(raw).startswith("["), F.from_json(raw, T.ArrayType(schema))
+    ).otherwise(F.array(F.from_json(raw, schema)))
 
 
 # ---------------------------------------------------------------------------
 # Data responses: one row per observation
 
 
-_DATA_SCHEMA = T.StructType.fromDDL(
+_DATA_SCHEMA = (
     "GET_STATS_DATA STRUCT<RESULT: STRUCT<STATUS: INT, ERROR_MSG: STRING>, "
     "STATISTICAL_DATA: STRUCT<CLASS_INF: STRUCT<CLASS_OBJ: STRING>, "
     "DATA_INF: STRUCT<VALUE: ARRAY<MAP<STRING, STRING>>>>>"
@@ -64,7 +71,7 @@ def cube_rows(responses: DataFrame, dimensions=CUBE_DIMENSIONS) -> DataFrame:
     A response whose status is not a success fails the job.
     """
     envelope = [c for c in responses.columns if c != "body"]
-    parsed = responses.select(*envelope, F.from_json("body", _DATA_SCHEMA)["GET_STATS_DATA"]
+    parsed = responses.select(*envelope, F.from_json("body", _struct(_DATA_SCHEMA))["GET_STATS_DATA"]
                               .alias("r"))
     status = F.col("r.RESULT.STATUS")
     parsed = parsed.withColumn(
@@ -74,7 +81,8 @@ def cube_rows(responses: DataFrame, dimensions=CUBE_DIMENSIONS) -> DataFrame:
                                    F.coalesce(status.cast("string"), F.lit("NULL"))))
         ),
     )
-    classes = F.from_json(F.col("r.STATISTICAL_DATA.CLASS_INF.CLASS_OBJ"), _CLASS_OBJ)
+    classes = F.from_json(F.col("r.STATISTICAL_DATA.CLASS_INF.CLASS_OBJ"),
+                          T.ArrayType(_struct(_CLASS_OBJ_ENTRY)))
     with_classes = parsed.select(
         *envelope, "_ok", classes.alias("_classes"),
         F.col("r.STATISTICAL_DATA.DATA_INF.VALUE").alias("_values"),
@@ -106,13 +114,13 @@ def cube_rows(responses: DataFrame, dimensions=CUBE_DIMENSIONS) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Listing responses: one row per listed table
 
-_LIST_SCHEMA = T.StructType.fromDDL(
+_LIST_SCHEMA = (
     "GET_STATS_LIST STRUCT<RESULT: STRUCT<STATUS: INT, ERROR_MSG: STRING>, "
     "DATALIST_INF: STRUCT<NUMBER: BIGINT, RESULT_INF: STRUCT<FROM_NUMBER: BIGINT, "
     "TO_NUMBER: BIGINT, NEXT_KEY: BIGINT>, TABLE_INF: STRING>>"
 )
 _CODE_TEXT = "STRUCT<`@code`: STRING, `$`: STRING>"
-_TABLE_ENTRY = T.StructType.fromDDL(
+_TABLE_ENTRY = (
     f"`@id` STRING, STAT_NAME {_CODE_TEXT}, GOV_ORG {_CODE_TEXT}, STATISTICS_NAME STRING, "
     "TITLE STRING, CYCLE STRING, SURVEY_DATE STRING, OPEN_DATE STRING, SMALL_AREA INT, "
     f"COLLECT_AREA STRING, MAIN_CATEGORY {_CODE_TEXT}, SUB_CATEGORY {_CODE_TEXT}, "
@@ -131,7 +139,7 @@ def listing_pages(responses: DataFrame) -> DataFrame:
     A status other than 0 or 2 fails the job.
     """
     envelope = [c for c in responses.columns if c != "body"]
-    r = F.from_json("body", _LIST_SCHEMA)["GET_STATS_LIST"]
+    r = F.from_json("body", _struct(_LIST_SCHEMA))["GET_STATS_LIST"]
     parsed = responses.select(*envelope, r.alias("r"))
     status = F.col("r.RESULT.STATUS")
     return parsed.select(
@@ -213,7 +221,7 @@ def page_chain_audit(responses: DataFrame, request: str = "request_id",
 # ---------------------------------------------------------------------------
 # Metadata responses: one row per dimension member
 
-_META_SCHEMA = T.StructType.fromDDL(
+_META_SCHEMA = (
     "GET_META_INFO STRUCT<RESULT: STRUCT<STATUS: INT, ERROR_MSG: STRING>, "
     "METADATA_INF: STRUCT<CLASS_INF: STRUCT<CLASS_OBJ: STRING>>>"
 )
@@ -226,14 +234,14 @@ def member_rows(responses: DataFrame, table_id: str = "stats_data_id") -> DataFr
     are skipped; missing optional member fields become ''.
     """
     envelope = [c for c in responses.columns if c != "body"]
-    r = F.from_json("body", _META_SCHEMA)["GET_META_INFO"]
+    r = F.from_json("body", _struct(_META_SCHEMA))["GET_META_INFO"]
     parsed = responses.select(*envelope, r.alias("r")).filter(
         F.col("r.RESULT.STATUS").isin(*OK_STATUSES)
     )
     classes = parsed.select(
         *envelope,
         F.explode(as_object_list(F.col("r.METADATA_INF.CLASS_INF.CLASS_OBJ"),
-                                 _CLASS_OBJ.elementType)).alias("c"),
+                                 _CLASS_OBJ_ENTRY)).alias("c"),
     ).filter(F.col("c.CLASS").isNotNull())
     members = classes.select(
         *envelope, "c", F.explode(as_object_list(F.col("c.CLASS"), _CLASS_MEMBER)).alias("m")
