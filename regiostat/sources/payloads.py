@@ -142,12 +142,17 @@ def listing_pages(responses: DataFrame) -> DataFrame:
     r = F.from_json("body", _struct(_LIST_SCHEMA))["GET_STATS_LIST"]
     parsed = responses.select(*envelope, r.alias("r"))
     status = F.col("r.RESULT.STATUS")
-    return parsed.select(
-        *envelope,
-        F.when(status.isin(*OK_STATUSES), status).otherwise(
+    # A filter is never pruned away, so every page's status is checked even
+    # when no column of the page is used downstream.
+    checked = parsed.filter(
+        F.when(status.isin(*OK_STATUSES), F.lit(True)).otherwise(
             F.raise_error(F.concat(F.lit("table listing error status "),
                                    F.coalesce(status.cast("string"), F.lit("NULL"))))
-        ).alias("status"),
+        )
+    )
+    return checked.select(
+        *envelope,
+        status.alias("status"),
         F.col("r.DATALIST_INF.RESULT_INF.FROM_NUMBER").alias("from_number"),
         F.col("r.DATALIST_INF.RESULT_INF.NEXT_KEY").alias("next_key"),
         F.col("r.DATALIST_INF.TABLE_INF").alias("_tables"),
