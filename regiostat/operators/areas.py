@@ -339,7 +339,9 @@ def code_crosswalk(changes: DataFrame, as_of: str, max_steps: int = 64) -> DataF
     step so the lineage stays short.
     """
     ensure_checkpoint_dir(changes.sparkSession)
-    recs = changes.filter(F.col("effective_date") <= F.to_date(F.lit(as_of)))
+    # The records are read by several steps below; checkpointing them once keeps
+    # the sheet parsing from running again for each.
+    recs = changes.filter(F.col("effective_date") <= F.to_date(F.lit(as_of))).checkpoint()
     edges = recs.filter(
         F.col("old_code").isNotNull() & F.col("new_code").isNotNull()
         & ~F.col("is_code_deleted") & (F.col("new_code") != F.col("old_code"))
@@ -358,8 +360,8 @@ def code_crosswalk(changes: DataFrame, as_of: str, max_steps: int = 64) -> DataF
     ).distinct().select(
         "old_code", F.col("old_code").alias("_cur"), F.lit(0).alias("steps"),
         F.array(F.col("old_code")).alias("_path"),
-    )
-    done = None
+    ).checkpoint()
+    finished_parts = []
     for _ in range(max_steps):
         step = state.join(F.broadcast(info), F.col("_cur") == F.col("_code"), "left")
         n = F.coalesce(F.col("_n_succ"), F.lit(0))
@@ -370,14 +372,13 @@ def code_crosswalk(changes: DataFrame, as_of: str, max_steps: int = 64) -> DataF
                   .otherwise("resolved"))
         )
         step = step.withColumn("status", status)
-        finished = step.filter(F.col("status").isNotNull()).select(
+        # Each finished part depends only on the checkpointed state of its step.
+        finished_parts.append(step.filter(F.col("status").isNotNull()).select(
             "old_code",
             F.when(F.col("status") == "resolved", F.col("_cur")).alias("final_code"),
             F.col("steps").cast("int").alias("steps"),
             "status",
-        )
-        done = finished if done is None else done.unionByName(finished)
-        done = done.checkpoint()
+        ))
         state = step.filter(F.col("status").isNull()).select(
             "old_code", F.col("_succ").alias("_cur"), (F.col("steps") + 1).alias("steps"),
             F.concat("_path", F.array(F.col("_succ"))).alias("_path"),
@@ -386,5 +387,9 @@ def code_crosswalk(changes: DataFrame, as_of: str, max_steps: int = 64) -> DataF
             break
     else:
         raise RuntimeError(f"code walks longer than {max_steps} steps")
+    done = finished_parts[0]
+    for part in finished_parts[1:]:
+        done = done.unionByName(part)
+    result = done.checkpoint()
     info.unpersist()
-    return done
+    return result

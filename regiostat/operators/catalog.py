@@ -92,7 +92,8 @@ def stage_table_list(listing: DataFrame) -> DataFrame:
 def class_name_lists(members: DataFrame) -> DataFrame:
     """Per table, its axis names other than area and time, ordered by class id.
 
-    A name used by several classes takes its smallest class id.
+    A name used by several classes takes its smallest class id; names sharing
+    a class id are ordered by name.
     """
     per_name = (
         members.filter(~F.col("class_id").isin("area", "time"))
@@ -187,13 +188,14 @@ def discover_small_area_tables(listing: DataFrame, topics=SMALL_AREA_TOPICS,
         & (F.col("stat_name__acode") == survey)
         & (F.col("small_area") == 1)
     ).select(F.col("aid").alias("stats_data_id"), title.alias("_title"))
-    prefixes = listing.sparkSession.createDataFrame(list(topics), "topic STRING, _prefix STRING")
-    # The topic table has four rows; broadcasting it keeps the listing unshuffled.
-    return (
-        rows.join(F.broadcast(prefixes), F.col("_title").startswith(F.col("_prefix")), "inner")
-        .select("topic", "stats_data_id")
-        .distinct()
+    # Each title is tested against the few topic prefixes in one expression, so
+    # the listing is scanned once and never joined.
+    matches = F.filter(
+        F.array(*[F.when(F.col("_title").startswith(prefix), F.lit(topic))
+                  for topic, prefix in topics]),
+        lambda t: t.isNotNull(),
     )
+    return rows.select(F.explode(matches).alias("topic"), "stats_data_id").distinct()
 
 
 def discover_grid_tables(listing: DataFrame, sources=GRID_SOURCES) -> DataFrame:

@@ -10,8 +10,10 @@ large share of the rows never has to be sorted inside one task.
 
 from __future__ import annotations
 
+import json
 import re
 import time
+import uuid
 from collections.abc import Sequence
 from functools import reduce
 
@@ -53,15 +55,25 @@ def _safe_name(batch_id: str) -> str:
     return re.sub(r"[^0-9A-Za-z_.-]", "_", str(batch_id))
 
 
+def escape_path_name(value: str) -> str:
+    """A partition value as Spark writes it in a folder name (Hive-style escaping)."""
+    return "".join(
+        f"%{ord(ch):02X}" if ch in '"#%\'*/:=?\\\x7f{[]^' or ord(ch) < 0x20 else ch
+        for ch in value
+    )
+
+
 class KeyedStore:
     """A keyed table on plain Parquet that is merged batch by batch.
 
-    Every merge writes a new version folder named after its batch and then
-    appends one row to the store's commit log; readers only see versions that
-    are in the log.  A path that is being read is never overwritten, a merge
-    that stopped before its commit is simply redone, and a batch that is
-    already committed is skipped.  Partition columns give Parquet partition
-    pruning on reads.
+    Data lives under ``<path>/data`` as ``[<partition>=<value>/]version=<v>``
+    folders.  A merge reads only the partitions its batch touches, merges them
+    with the batch, writes them as a new version and then appends one row to
+    the store's commit log; partitions the batch does not touch are not
+    rewritten.  Readers take, per partition, the latest committed version, so
+    a path that is being read is never overwritten, an attempt that stopped
+    before its commit is never read (each attempt writes its own version
+    folder), and a batch that is already committed is skipped.
     """
 
     def __init__(
@@ -84,43 +96,54 @@ class KeyedStore:
     def _log_path(self) -> str:
         return f"{self.path}/_commits"
 
+    @property
+    def _data_path(self) -> str:
+        return f"{self.path}/data"
+
+    _LOG_SCHEMA = "batch_id STRING, version STRING, partitions STRING, committed_at DOUBLE"
+
     def commits(self) -> DataFrame | None:
-        """The commit log (batch_id, version, committed_at), or None if empty."""
+        """The commit log, one row per merged batch, or None for an empty store."""
         try:
-            return self.spark.read.schema(
-                "batch_id STRING, version STRING, committed_at DOUBLE"
-            ).parquet(self._log_path)
+            return self.spark.read.schema(self._LOG_SCHEMA).parquet(self._log_path)
         except AnalysisException:
             return None
 
-    def _latest_commit(self) -> tuple[str, str] | None:
+    def _log_rows(self) -> list:
         log = self.commits()
-        if log is None:
-            return None
-        row = log.orderBy(F.desc("committed_at"), F.desc("version")).select(
-            "batch_id", "version"
-        ).first()
-        return (row.batch_id, row.version) if row else None
+        # One row per committed batch (a day's load): small enough to read whole.
+        return [] if log is None else sorted(log.collect(), key=lambda r: r.committed_at)
 
     def committed_batches(self) -> set[str]:
-        """Batch ids already merged.  The log has one row per batch."""
-        log = self.commits()
-        if log is None:
-            return set()
-        return {r.batch_id for r in log.select("batch_id").distinct().collect()}
-
-    def current(self) -> DataFrame | None:
-        """The latest committed version, or None for an empty store."""
-        latest = self._latest_commit()
-        if latest is None:
+        """Batch ids already merged."""
+        return {r.batch_id for r in self._log_rows()}
+
+    def latest_versions(self) -> dict[tuple, str]:
+        """Per partition value tuple, the version that holds it now."""
+        latest: dict[tuple, str] = {}
+        for r in self._log_rows():
+            for part in json.loads(r.partitions):
+                latest[tuple(part)] = r.version
+        return latest
+
+    def _leaf(self, part: tuple, version: str) -> str:
+        dirs = [f"{c}={escape_path_name(str(v))}" for c, v in zip(self.partition_by, part)]
+        return "/".join([self._data_path, *dirs, f"version={version}"])
+
+    def _read(self, versions: dict[tuple, str]) -> DataFrame | None:
+        if not versions:
             return None
-        reader = self.spark.read
+        reader = self.spark.read.option("basePath", self._data_path)
         if self.schema is not None:
-            reader = reader.schema(self.schema)
-        df = reader.parquet(f"{self.path}/{latest[1]}")
-        if self.schema is not None:
-            df = df.select(*self.schema.fieldNames())
-        return df
+            reader = reader.schema(T.StructType(
+                list(self.schema.fields) + [T.StructField("version", T.StringType())]))
+        paths = [self._leaf(part, v) for part, v in sorted(versions.items())]
+        df = reader.parquet(*paths).drop("version")
+        return df.select(*self.schema.fieldNames()) if self.schema is not None else df
+
+    def current(self) -> DataFrame | None:
+        """The latest committed rows of every partition, or None for an empty store."""
+        return self._read(self.latest_versions())
 
     def merge(self, batch: DataFrame, batch_id: str) -> DataFrame:
         """Merge one batch by key; a batch already committed is skipped."""
@@ -128,17 +151,26 @@ class KeyedStore:
             return self.current()
         columns = self.schema.fieldNames() if self.schema is not None else batch.columns
         incoming = keys_present(batch.select(*columns), self.keys)
-        current = self.current()
-        combined = incoming if current is None else current.select(*columns).unionByName(incoming)
-        merged = latest_per_key(combined, self.keys, self.order)
-        version = f"v-{_safe_name(batch_id)}"
-        writer = merged.write.mode("overwrite")
         if self.partition_by:
-            writer = writer.partitionBy(*self.partition_by)
-        writer.parquet(f"{self.path}/{version}")
+            # Distinct partition values of one batch: tables or topics, a few dozen.
+            touched = sorted(tuple(r) for r in incoming.select(*self.partition_by)
+                             .distinct().collect())
+        else:
+            touched = [()]
+        latest = self.latest_versions()
+        previous = self._read({p: latest[p] for p in touched if p in latest})
+        combined = incoming if previous is None else previous.unionByName(incoming)
+        merged = latest_per_key(combined, self.keys, self.order)
+        version = f"{_safe_name(batch_id)}-{uuid.uuid4().hex[:12]}"
+        (
+            merged.withColumn("version", F.lit(version))
+            .write.mode("append")
+            .partitionBy(*self.partition_by, "version")
+            .parquet(self._data_path)
+        )
         self.spark.createDataFrame(
-            [(str(batch_id), version, time.time())],
-            "batch_id STRING, version STRING, committed_at DOUBLE",
+            [(str(batch_id), version, json.dumps([list(p) for p in touched]), time.time())],
+            self._LOG_SCHEMA,
         ).coalesce(1).write.mode("append").parquet(self._log_path)
         return self.current()
 

@@ -50,7 +50,7 @@ MEMBERS_MERGE_SQL = "WITH " + MEMBERS_CURRENT_CTE + "SELECT * FROM members_curre
 CATALOG_CTES = MEMBERS_CURRENT_CTE + """,
 stage AS (""" + TABLE_LIST_STAGE_SQL + """),
 class_lists AS (
-  SELECT stats_data_id, list(class_name ORDER BY class_id) AS class_names
+  SELECT stats_data_id, list(class_name ORDER BY class_id, class_name) AS class_names
   FROM (SELECT stats_data_id, class_name, min(class_id) AS class_id FROM members_current
         WHERE class_id NOT IN ('area', 'time') GROUP BY ALL)
   GROUP BY stats_data_id

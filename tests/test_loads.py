@@ -99,3 +99,22 @@ def test_sharded_load_skips_loaded_shards(spark, sf001):
                       .collect())
     assert sorted(tuple(r) for r in store.select(*landed.columns).collect()) == expected
     assert again.count() == store.count()
+
+
+def test_merge_rewrites_only_touched_partitions(spark):
+    def rows(table, time, value, load):
+        return (table, None, "001", "A1101", "00000", time, "人", value, None, None, None, None,
+                load, f"r{load}{table}{time}", None)
+
+    store = KeyedStore(spark, new_table_path(spark, "test_partitions"), INDICATOR_KEY,
+                       partition_by=("table_name",), schema=schema_of("stat_obs"))
+    store.merge(spark.createDataFrame([rows("a", "2019", "1", 1), rows("b", "2019", "2", 1)],
+                                      schema_of("stat_obs")), "1")
+    before = store.latest_versions()
+    merged = store.merge(spark.createDataFrame([rows("a", "2019", "5", 2), rows("a", "2020", "6", 2)],
+                                               schema_of("stat_obs")), "2")
+    after = store.latest_versions()
+    assert after[("b",)] == before[("b",)]
+    assert after[("a",)] != before[("a",)]
+    assert sorted((r.table_name, r.time, r.value) for r in merged.collect()) == [
+        ("a", "2019", "5"), ("a", "2020", "6"), ("b", "2019", "2")]
