@@ -38,6 +38,15 @@ INDICATOR_TABLE_IDS = tuple(f"00000101{n:02d}" for n in range(1, 12)) + tuple(
 NON_ITEM_CLASSES = ("tab", "area", "time")
 
 
+def stack_tables(frames: dict[str, DataFrame]) -> DataFrame:
+    """Per-table frames of one layout stacked into one table tagged by ``table_name``."""
+    stacked = None
+    for name, df in frames.items():
+        tagged = df.select(F.lit(name).alias("table_name"), *df.columns)
+        stacked = tagged if stacked is None else stacked.unionByName(tagged)
+    return stacked
+
+
 def current_indicators(landed: DataFrame) -> DataFrame:
     """The indicator store as a merge of every landed row.
 

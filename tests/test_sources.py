@@ -184,3 +184,44 @@ def test_ndjson_roundtrip_keeps_types_and_nulls(spark):
     assert back.schema == df.schema
     assert sorted(back.collect()) == sorted(df.collect())
     assert back.filter(F.col("district_name") == "").count() == 0
+
+
+def test_area_code_csv_in_shift_jis(spark):
+    folder = new_table_path(spark, "test_csv").replace("file:", "")
+    os.makedirs(folder, exist_ok=True)
+    # A made-up two-line code list.
+    text = ("ken-code,sityouson-code,tiiki-code,ken-name,sityouson-name1,sityouson-name2,"
+            "sityouson-name3,yomigana\n01,000,01000,甲県,,,,こうけん\n"
+            "01,101,01101,甲県,甲市,,東区,ひがしく\n")
+    with open(os.path.join(folder, "codes.csv"), "wb") as f:
+        f.write(text.encode("shift_jis"))
+    from regiostat.sources.csv import read_area_code_csv
+
+    rows = sorted(tuple(r) for r in read_area_code_csv(spark, folder).collect())
+    assert rows == [("01", "000", "01000", "甲県", None, None, None, "こうけん"),
+                    ("01", "101", "01101", "甲県", "甲市", None, "東区", "ひがしく")]
+
+
+def test_seed_csv_keeps_leading_zeros(spark):
+    folder = new_table_path(spark, "test_seed").replace("file:", "")
+    os.makedirs(folder, exist_ok=True)
+    with open(os.path.join(folder, "seed.csv"), "w", encoding="utf-8") as f:
+        f.write("main_category_code,main_category,sub_category_code,sub_category\n"
+                "01,国土・気象,0101,国土\n")
+    from regiostat.sources.csv import read_seed_csv
+
+    assert [tuple(r) for r in read_seed_csv(spark, folder).collect()] == [
+        ("01", "国土・気象", "0101", "国土")]
+
+
+def test_release_links_match_python_on_landed_pages(spark, data_dir):
+    import re
+
+    for name in ("sf0.01", "odd"):
+        pages = spark.read.parquet(os.path.join(data_dir, name, "pages.parquet"))
+        got = {r.page_id: (r.csv_links, r.xls_links, r.ok) for r in release_links(pages).collect()}
+        for r in pages.collect():
+            hrefs = re.findall(r'href="([^"]+)"', r.html or "")
+            csv = [urljoin(r.url, h) for h in hrefs if h.lower().endswith(".csv")]
+            xls = [urljoin(r.url, h) for h in hrefs if re.search(r"\.xlsx?$", h.lower())]
+            assert got[r.page_id] == (csv, xls, len(csv) == 1 and len(xls) == 1)
