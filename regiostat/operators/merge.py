@@ -118,14 +118,18 @@ class KeyedStore:
         """Batch ids already merged."""
         return {r.batch_id for r in self._log_rows()}
 
-    def latest_versions(self) -> dict[tuple, str]:
-        """Per partition value tuple, the version that holds it now."""
+    @staticmethod
+    def _versions_of(rows) -> dict[tuple, str]:
         latest: dict[tuple, str] = {}
-        for r in self._log_rows():
+        for r in rows:
             for part in json.loads(r.partitions):
                 latest[tuple(part)] = r.version
         return latest
 
+    def latest_versions(self) -> dict[tuple, str]:
+        """Per partition value tuple, the version that holds it now."""
+        return self._versions_of(self._log_rows())
+
     def _leaf(self, part: tuple, version: str) -> str:
         dirs = [f"{c}={escape_path_name(str(v))}" for c, v in zip(self.partition_by, part)]
         return "/".join([self._data_path, *dirs, f"version={version}"])
@@ -147,8 +151,10 @@ class KeyedStore:
 
     def merge(self, batch: DataFrame, batch_id: str) -> DataFrame:
         """Merge one batch by key; a batch already committed is skipped."""
-        if str(batch_id) in self.committed_batches():
-            return self.current()
+        log = self._log_rows()
+        latest = self._versions_of(log)
+        if str(batch_id) in {r.batch_id for r in log}:
+            return self._read(latest)
         columns = self.schema.fieldNames() if self.schema is not None else batch.columns
         incoming = keys_present(batch.select(*columns), self.keys)
         if self.partition_by:
@@ -157,7 +163,6 @@ class KeyedStore:
                              .distinct().collect())
         else:
             touched = [()]
-        latest = self.latest_versions()
         previous = self._read({p: latest[p] for p in touched if p in latest})
         combined = incoming if previous is None else previous.unionByName(incoming)
         merged = latest_per_key(combined, self.keys, self.order)
@@ -172,7 +177,8 @@ class KeyedStore:
             [(str(batch_id), version, json.dumps([list(p) for p in touched]), time.time())],
             self._LOG_SCHEMA,
         ).coalesce(1).write.mode("append").parquet(self._log_path)
-        return self.current()
+        latest.update({p: version for p in touched})
+        return self._read(latest)
 
 
 def period_cursors(stored: DataFrame | None, group: str = "table_name",
