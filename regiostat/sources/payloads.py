@@ -87,27 +87,34 @@ def cube_rows(responses: DataFrame, dimensions=CUBE_DIMENSIONS) -> DataFrame:
         *envelope, "_ok", classes.alias("_classes"),
         F.col("r.STATISTICAL_DATA.DATA_INF.VALUE").alias("_values"),
     )
-    # Per dimension, a code -> metadata map built once per response page.
+    # Per dimension, a code -> metadata map built once per response page (as a
+    # column, so it is evaluated once, not once per observation); the lookups
+    # run inside the array transform, so the maps are not copied onto every
+    # exploded observation.
     lookups = []
     for dim in dimensions:
         members = F.flatten(F.transform(
             F.filter("_classes", lambda c: c["@id"] == dim),
             lambda c: as_object_list(c["CLASS"], _CLASS_MEMBER),
         ))
-        lookups.append(
-            F.map_from_entries(F.transform(members, lambda m: F.struct(m["@code"], _member_json(m))))
-            .alias(f"_map_{dim}")
-        )
+        lookups.append(F.map_from_entries(
+            F.transform(members, lambda m: F.struct(m["@code"], _member_json(m)))
+        ).alias(f"_map_{dim}"))
     paged = with_classes.filter(F.col("_ok")).select(*envelope, "_values", *lookups)
-    rows = paged.select(*envelope, *[f"_map_{d}" for d in dimensions],
-                        F.explode("_values").alias("v"))
+
+    def observation(v: Column) -> Column:
+        return F.struct(
+            *[v[f"@{d}"].alias(d) for d in dimensions],
+            v["@unit"].alias("unit"),
+            v["$"].alias("value"),
+            *[F.element_at(F.col(f"_map_{d}"), v[f"@{d}"]).alias(f"{d}_metadata")
+              for d in dimensions],
+        )
+
+    rows = paged.select(*envelope, F.explode(F.transform("_values", observation)).alias("o"))
     return rows.select(
-        *envelope,
-        *[F.col("v")[f"@{d}"].alias(d) for d in dimensions],
-        F.col("v")["@unit"].alias("unit"),
-        F.col("v")["$"].alias("value"),
-        *[F.element_at(F.col(f"_map_{d}"), F.col("v")[f"@{d}"]).alias(f"{d}_metadata")
-          for d in dimensions],
+        *envelope, *[F.col(f"o.{d}") for d in dimensions], "o.unit", "o.value",
+        *[F.col(f"o.{d}_metadata") for d in dimensions],
     )
 
 
