@@ -118,6 +118,10 @@ class KeyedStore:
         """Batch ids already merged."""
         return {r.batch_id for r in self._log_rows()}
 
+    def set_aside(self, batch_id: str) -> DataFrame:
+        """Rows of a merged batch that had a NULL key column."""
+        return self.spark.read.parquet(f"{self.path}/_set_aside/{_safe_name(batch_id)}")
+
     @staticmethod
     def _versions_of(rows) -> dict[tuple, str]:
         latest: dict[tuple, str] = {}
@@ -157,6 +161,10 @@ class KeyedStore:
             return self._read(latest)
         columns = self.schema.fieldNames() if self.schema is not None else batch.columns
         incoming = keys_present(batch.select(*columns), self.keys)
+        # Rows with a NULL key column are set aside beside the store, never merged.
+        keys_missing(batch.select(*columns), self.keys).write.mode("overwrite").parquet(
+            f"{self.path}/_set_aside/{_safe_name(batch_id)}"
+        )
         if self.partition_by:
             # Distinct partition values of one batch: tables or topics, a few dozen.
             touched = sorted(tuple(r) for r in incoming.select(*self.partition_by)

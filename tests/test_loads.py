@@ -80,6 +80,7 @@ def test_store_skips_committed_batches_and_ignores_null_keys(spark):
     second = store.merge(_rows(spark, [("2020100000", "7", 9, "c")]), "x")
     assert _values(second) == [("2020100000", "1")]
     assert store.committed_batches() == {"x"}
+    assert [r.value for r in store.set_aside("x").collect()] == ["5"]
 
 
 def test_sharded_load_skips_loaded_shards(spark, sf001):
