@@ -30,6 +30,23 @@ def publish(spark: SparkSession, df: DataFrame, name: str, partition_by=()) -> D
     return back.select(*df.columns)
 
 
+def publish_marts(spark: SparkSession, frames: dict[str, DataFrame],
+                  materialize=(), partition_by: dict[str, tuple] | None = None
+                  ) -> dict[str, DataFrame]:
+    """Publish named frames: costly ones as written tables, the rest as views.
+
+    Every name becomes a temporary view; names in ``materialize`` are written
+    first (with their partition columns) and the view reads the stored table.
+    """
+    out = {}
+    for name, df in frames.items():
+        if name in materialize:
+            df = publish(spark, df, name, (partition_by or {}).get(name, ()))
+        df.createOrReplaceTempView(name)
+        out[name] = df
+    return out
+
+
 def staged_table_list(spark: SparkSession, root: str) -> DataFrame:
     return cat.stage_table_list(read_landed(spark, root, "table_list"))
 
