@@ -1,7 +1,8 @@
 """The daily update: loads, merges, mart builds and data-quality checks in order.
 
-Every step writes its result under the refresh folder as
-``<step>/<run_id>`` and then appends a line to the run's step log.  A run
+Load steps merge the landed tables into keyed stores under ``stores/``; the
+other steps write their result under the refresh folder as ``<step>/<run_id>``.
+Each step then appends a line to the run's step log.  A run
 stops at the first failing step; started again with the same run id it skips
 the steps already logged as done and redoes the rest, so a stop at any point
 resumes safely.  Checks log how many violations they found; with ``strict``
@@ -71,8 +72,40 @@ class DailyRefresh:
     def path(self, step: str) -> str:
         return f"{self.home}/{step}/{self.run_id}"
 
+    def store(self, step: str) -> KeyedStore | None:
+        """The keyed store a load step merges into (None for other steps).
+
+        Builds read a store's latest committed version directly, so the daily
+        run never copies a store.
+        """
+        s, h = self.spark, self.home
+        stores = {
+            "indicator_store": lambda: IndicatorCursorLoad(s, f"{h}/stores/indicators").store,
+            "price_store": lambda: KeyedStore(s, f"{h}/stores/prices", pr.PRICE_KEY,
+                                              schema=schema_of("price_obs")),
+            "member_store": lambda: KeyedStore(s, f"{h}/stores/members", cat.MEMBER_KEY,
+                                               cat.MEMBER_ORDER,
+                                               schema=schema_of("table_members")),
+            "census_store": lambda: self._sharded("census_store").store,
+            "grid_population_store": lambda: self._sharded("grid_population_store").store,
+            "grid_establishment_store": lambda: self._sharded("grid_establishment_store").store,
+        }
+        return stores[step]() if step in stores else None
+
+    _SHARDS = {
+        "census_store": ("census_obs", cen.CENSUS_KEY, ("topic",)),
+        "grid_population_store": ("mesh_pop_obs", sp.POPULATION_GRID_KEY, ()),
+        "grid_establishment_store": ("mesh_est_obs", sp.ESTABLISHMENT_GRID_KEY, ()),
+    }
+
+    def _sharded(self, step: str) -> ShardedLoad:
+        table, keys, partition_by = self._SHARDS[step]
+        return ShardedLoad(self.spark, f"{self.home}/stores/{step}", keys,
+                           partition_by=partition_by, schema=schema_of(table))
+
     def table(self, step: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(step))
+        st = self.store(step)
+        return st.current() if st is not None else self.spark.read.parquet(self.path(step))
 
     def _publish(self, step: str, df: DataFrame, partition_by=()) -> int:
         writer = df.write.mode("overwrite")
@@ -90,59 +123,54 @@ class DailyRefresh:
         s, h = self.spark, self.home
         run = self.run_id
 
-        def store(step: str, df: DataFrame, partition_by=()) -> int:
+        def publish(step: str, df: DataFrame, partition_by=()) -> int:
             return self._publish(step, df, partition_by)
 
         def indicators() -> int:
             loader = IndicatorCursorLoad(s, f"{h}/stores/indicators")
-            return store("indicator_store", loader.load(self._landed("stat_obs"), run),
-                         ("table_name",))
+            return loader.load(self._landed("stat_obs"), run).count()
 
         def prices() -> int:
-            st = KeyedStore(s, f"{h}/stores/prices", pr.PRICE_KEY, schema=schema_of("price_obs"))
-            return store("price_store", st.merge(self._landed("price_obs"), run))
+            return self.store("price_store").merge(self._landed("price_obs"), run).count()
 
         def members() -> int:
-            st = KeyedStore(s, f"{h}/stores/members", cat.MEMBER_KEY, cat.MEMBER_ORDER,
-                            schema=schema_of("table_members"))
-            return store("member_store", st.merge(self._landed("table_members"), run))
+            return self.store("member_store").merge(self._landed("table_members"), run).count()
 
-        def sharded(step: str, table: str, keys, partition_by=()) -> Callable[[], int]:
+        def sharded(step: str) -> Callable[[], int]:
             def load() -> int:
-                loader = ShardedLoad(s, f"{h}/stores/{step}", keys, partition_by=partition_by,
-                                     schema=schema_of(table))
-                loader.load(self._landed(table))
-                return store(step, loader.store.current(), partition_by)
+                loader = self._sharded(step)
+                loader.load(self._landed(self._SHARDS[step][0]))
+                return loader.store.current().count()
             return load
 
         def codes() -> int:
             landed = ndjson_roundtrip(ar.area_codes(self._landed("area_code_rows")),
                                       new_table_path(s, "area_codes_ndjson"))
-            return store("area_codes", landed)
+            return publish("area_codes", landed)
 
         t = self.table
         builds = [
-            ("table_list", lambda: store("table_list",
+            ("table_list", lambda: publish("table_list",
                                          cat.stage_table_list(self._landed("table_list")))),
-            ("municipality_change", lambda: store("municipality_change", ar.code_changes(
+            ("municipality_change", lambda: publish("municipality_change", ar.code_changes(
                 self._landed("change_sheet_rows"), t("area_codes")))),
-            ("municipality", lambda: store("municipality", ar.classify_areas(t("area_codes")))),
-            ("item_lookup", lambda: store("item_lookup", ind.item_lookup(
+            ("municipality", lambda: publish("municipality", ar.classify_areas(t("area_codes")))),
+            ("item_lookup", lambda: publish("item_lookup", ind.item_lookup(
                 t("member_store"), t("table_list")))),
-            ("indicator_marts", lambda: store("indicator_marts", ind.indicator_mart(
+            ("indicator_marts", lambda: publish("indicator_marts", ind.indicator_mart(
                 ind.stage_indicators(t("indicator_store")), t("item_lookup")), ("table_name",))),
-            ("series_coverage", lambda: store("series_coverage",
+            ("series_coverage", lambda: publish("series_coverage",
                                               ind.series_coverage(t("indicator_marts")))),
-            ("stats_catalog", lambda: store("stats_catalog", cat.stats_catalog(
+            ("stats_catalog", lambda: publish("stats_catalog", cat.stats_catalog(
                 t("table_list"), t("member_store")))),
-            ("item_catalog", lambda: store("item_catalog", cat.item_catalog(
+            ("item_catalog", lambda: publish("item_catalog", cat.item_catalog(
                 t("table_list"), t("member_store")))),
-            ("price_index", lambda: store("price_index", pr.price_index(t("price_store")))),
-            ("census_marts", lambda: store("census_marts", cen.census_marts(
+            ("price_index", lambda: publish("price_index", pr.price_index(t("price_store")))),
+            ("census_marts", lambda: publish("census_marts", cen.census_marts(
                 t("census_store").select(*cen.CURRENT_CENSUS_COLUMNS)), ("topic",))),
-            ("small_area", lambda: store("small_area", sp.boundary_small_areas(
+            ("small_area", lambda: publish("small_area", sp.boundary_small_areas(
                 self._landed("area_polygons")))),
-            ("mesh_1km", lambda: store("mesh_1km", sp.grid_boundary(
+            ("mesh_1km", lambda: publish("mesh_1km", sp.grid_boundary(
                 self._landed("mesh_polygons")))),
             ("daytime_population_mesh_1km", self._daytime),
         ]
@@ -176,12 +204,9 @@ class DailyRefresh:
         return (
             [("indicator_store", "load", indicators), ("price_store", "load", prices),
              ("member_store", "load", members),
-             ("census_store", "load", sharded("census_store", "census_obs", cen.CENSUS_KEY,
-                                              ("topic",))),
-             ("grid_population_store", "load", sharded(
-                 "grid_population_store", "mesh_pop_obs", sp.POPULATION_GRID_KEY)),
-             ("grid_establishment_store", "load", sharded(
-                 "grid_establishment_store", "mesh_est_obs", sp.ESTABLISHMENT_GRID_KEY)),
+             ("census_store", "load", sharded("census_store")),
+             ("grid_population_store", "load", sharded("grid_population_store")),
+             ("grid_establishment_store", "load", sharded("grid_establishment_store")),
              ("area_codes", "load", codes)]
             + [(n, "build", f) for n, f in builds]
             + [(n, "check", (lambda f=f: f().count())) for n, f in checks]
