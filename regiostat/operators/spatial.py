@@ -70,6 +70,13 @@ def grid_boundary(cells: DataFrame, blocks: Sequence[str] | None = None) -> Data
     return out if blocks is None else out.filter(F.col("mesh1_code").isin(*blocks))
 
 
+def grid_block_mismatch(grid: DataFrame, expected: int) -> DataFrame:
+    """One row (blocks, expected) when the grid covers another number of first-level blocks."""
+    return grid.agg(F.countDistinct("mesh1_code").alias("blocks")).select(
+        "blocks", F.lit(expected).cast("long").alias("expected")
+    ).filter(F.col("blocks") != F.col("expected"))
+
+
 def with_wkt(boundary: DataFrame) -> DataFrame:
     """Published small-area polygons as well-known text."""
     return boundary.select("key_code", "kigo_e", geometry_wkt("geometry").alias("wkt"))

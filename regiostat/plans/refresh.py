@@ -180,8 +180,7 @@ class DailyRefresh:
                 t("daytime_population_mesh_1km"), t("indicator_marts"))),
             ("check_catalog_complete", lambda: cat.catalog_gaps(
                 t("table_list"), t("item_catalog"), ind.INDICATOR_TABLE_IDS)),
-            ("check_grid_blocks", lambda: t("mesh_1km").agg(
-                F.countDistinct("mesh1_code").alias("blocks")).filter(F.col("blocks") != 176)),
+            ("check_grid_blocks", lambda: sp.grid_block_mismatch(t("mesh_1km"), 176)),
             ("check_cells_have_boundary", lambda: sp.cell_universe(
                 t("grid_population_store"), t("grid_establishment_store")).join(
                 t("mesh_1km").select("mesh_code"), "mesh_code", "left_anti")),

@@ -290,11 +290,7 @@ def grid_establishment_load(spark: SparkSession, root: str) -> DataFrame:
 
 def check_grid_blocks(spark: SparkSession, root: str, expected: int = GRID_BLOCKS) -> DataFrame:
     """A row when the grid boundary does not cover the expected number of blocks."""
-    return grid(spark, root).agg(
-        F.countDistinct("mesh1_code").alias("blocks")
-    ).select("blocks", F.lit(expected).cast("long").alias("expected")).filter(
-        F.col("blocks") != F.col("expected")
-    )
+    return sp.grid_block_mismatch(grid(spark, root), expected)
 
 
 def check_cells_have_boundary(spark: SparkSession, root: str) -> DataFrame:
