@@ -3,6 +3,8 @@
 Codes are strings so that leading zeros survive; nothing is inferred.
 """
 
+from functools import lru_cache
+
 from pyspark.sql import types as T
 
 GEOMETRY = T.ArrayType(
@@ -81,8 +83,9 @@ _DDL = {
 }
 
 
+@lru_cache(maxsize=None)
 def schema_of(name: str) -> T.StructType:
-    """The declared schema of a landed table."""
+    """The declared schema of a landed table (parsed once per process)."""
     if name == "area_polygons":
         return T.StructType(
             T.StructType.fromDDL(

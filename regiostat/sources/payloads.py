@@ -11,6 +11,8 @@ data responses is left out of the schema, so it is never materialised.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +28,7 @@ _CLASS_MEMBER = (
 _CLASS_OBJ_ENTRY = "`@id` STRING, `@name` STRING, `@description` STRING, CLASS STRING"
 
 
+@lru_cache(maxsize=None)
 def _struct(ddl: str) -> T.StructType:
     return T.StructType.fromDDL(ddl)
 
