@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regiostat.operators import allocation as al
+from regiostat.operators import spatial as sp
 from regiostat.plans import build
 from regiostat.plans import spatial as sj
 from regiostat.plans.indicators import INDICATOR_MART_CTES
@@ -123,21 +124,34 @@ WHERE d.city_code = (SELECT min(city_code) FROM daytime)
 # Jobs
 
 
+def _grid_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Current resident and workplace grid rows and the cells they report.
+
+    Built once per job and shared, so the plan holds one copy of each merge
+    and Spark reuses its exchange wherever it is read again.
+    """
+    pop = sj.population_grid(spark, root)
+    est = sj.establishment_grid(spark, root)
+    return pop, est, sp.cell_universe(pop, est)
+
+
 def _totals(spark: SparkSession, root: str) -> DataFrame:
-    return al.cell_totals(sj.population_grid(spark, root), sj.establishment_grid(spark, root),
-                          sj.cells(spark, root))
+    pop, est, cells = _grid_inputs(spark, root)
+    return al.cell_totals(pop, est, cells)
 
 
 def _combined(spark: SparkSession, root: str) -> DataFrame:
-    return al.combine_cell_measures(_totals(spark, root), sj.assignment(spark, root))
+    pop, est, cells = _grid_inputs(spark, root)
+    assignment = sp.assign_cells(sp.cell_centroids(cells), sj.boundary(spark, root))
+    return al.combine_cell_measures(al.cell_totals(pop, est, cells), assignment)
 
 
-def _controls(spark: SparkSession, root: str) -> DataFrame:
-    return al.control_totals(build.indicator_mart(spark, root))
+def _controls(spark: SparkSession, root: str, mart: DataFrame | None = None) -> DataFrame:
+    return al.control_totals(build.indicator_mart(spark, root) if mart is None else mart)
 
 
-def _estimates(spark: SparkSession, root: str) -> DataFrame:
-    return al.daytime_mart(al.allocate(_combined(spark, root), _controls(spark, root)))
+def _estimates(spark: SparkSession, root: str, mart: DataFrame | None = None) -> DataFrame:
+    return al.daytime_mart(al.allocate(_combined(spark, root), _controls(spark, root, mart)))
 
 
 def cell_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -161,11 +175,10 @@ def daytime_population_build(spark: SparkSession, root: str) -> DataFrame:
     After writing, the allocation check runs on the stored table; cities whose
     cell sums miss the published total are logged and written beside it.
     """
-    stored = build.publish(spark, _estimates(spark, root), "daytime_population_mesh_1km")
-    misses = build.publish(
-        spark, al.allocation_misses(stored, build.indicator_mart(spark, root)),
-        "daytime_population_mesh_1km_checks",
-    )
+    mart = build.indicator_mart(spark, root)
+    stored = build.publish(spark, _estimates(spark, root, mart), "daytime_population_mesh_1km")
+    misses = build.publish(spark, al.allocation_misses(stored, mart),
+                           "daytime_population_mesh_1km_checks")
     n = misses.count()
     if n:
         log.warning("%d municipalities miss their published daytime total", n)
@@ -174,7 +187,8 @@ def daytime_population_build(spark: SparkSession, root: str) -> DataFrame:
 
 def check_allocation_totals(spark: SparkSession, root: str) -> DataFrame:
     """Municipalities whose cell estimates miss the published daytime total."""
-    return al.allocation_misses(_estimates(spark, root), build.indicator_mart(spark, root))
+    mart = build.indicator_mart(spark, root)
+    return al.allocation_misses(_estimates(spark, root, mart), mart)
 
 
 def grid_choropleth(spark: SparkSession, root: str, city: str | None = None) -> DataFrame:
