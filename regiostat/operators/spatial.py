@@ -77,6 +77,32 @@ def grid_block_mismatch(grid: DataFrame, expected: int) -> DataFrame:
     ).filter(F.col("blocks") != F.col("expected"))
 
 
+def city_small_areas(boundary: DataFrame, prefecture_code: str | None = None,
+                     city_code: str | None = None, k: int = 20) -> DataFrame:
+    """The ``k`` most populous published small areas of one municipality.
+
+    Without a municipality, the one with the smallest prefecture and city code
+    (found by a one-row aggregate joined back, not on the driver).
+    """
+    if prefecture_code is not None and city_code is not None:
+        rows = boundary.filter(
+            (F.col("prefecture_code") == prefecture_code) & (F.col("city_code") == city_code)
+        )
+    else:
+        first = boundary.filter(
+            F.col("prefecture_code").isNotNull() & F.col("city_code").isNotNull()
+        ).agg(F.min(F.struct("prefecture_code", "city_code")).alias("_c")).select(
+            F.col("_c.prefecture_code").alias("_p"), F.col("_c.city_code").alias("_k")
+        )
+        rows = boundary.join(
+            F.broadcast(first),
+            (F.col("prefecture_code") == F.col("_p")) & (F.col("city_code") == F.col("_k")),
+        )
+    return rows.select("key_code", "area_name", "jinko", "setai", "x_code", "y_code").orderBy(
+        F.desc("jinko"), "key_code"
+    ).limit(k)
+
+
 def with_wkt(boundary: DataFrame) -> DataFrame:
     """Published small-area polygons as well-known text."""
     return boundary.select("key_code", "kigo_e", geometry_wkt("geometry").alias("wkt"))

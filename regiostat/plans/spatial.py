@@ -146,6 +146,15 @@ FROM poly JOIN s ON s.area = poly.key_code
 WHERE t >= 500 ORDER BY pct DESC NULLS LAST, key_code LIMIT 20
 """
 
+CITY_SMALL_AREAS_SQL = "WITH " + BOUNDARY_CTE + """,
+city AS (SELECT prefecture_code, city_code FROM boundary
+         WHERE prefecture_code IS NOT NULL AND city_code IS NOT NULL
+         ORDER BY prefecture_code, city_code LIMIT 1)
+SELECT key_code, area_name, jinko, setai, x_code, y_code
+FROM boundary b JOIN city USING (prefecture_code, city_code)
+ORDER BY jinko DESC, key_code LIMIT 20
+"""
+
 CELL_UNIVERSE_SQL = "WITH " + GRID_CELLS_CTES + "SELECT mesh_code FROM cells"
 
 CELL_CENTROID_SQL = "WITH " + GRID_CELLS_CTES + "SELECT * FROM centroids"
@@ -255,6 +264,15 @@ def leaf_choropleth(spark: SparkSession, root: str, part: str = "0190", total: s
     return out.orderBy(F.desc_nulls_last("pct"), "key_code").limit(k)
 
 
+def city_small_areas(spark: SparkSession, root: str, prefecture_code: str | None = None,
+                     city_code: str | None = None, k: int = 20) -> DataFrame:
+    """The most populous small areas of one municipality, with households and label point.
+
+    Without a municipality, the one with the smallest prefecture and city code.
+    """
+    return sp.city_small_areas(boundary(spark, root), prefecture_code, city_code, k)
+
+
 def cell_universe(spark: SparkSession, root: str) -> DataFrame:
     """Every 1 km cell that either grid survey reports."""
     return cells(spark, root)
