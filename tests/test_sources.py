@@ -33,6 +33,9 @@ TABLE_B = {"@id": "0000010102", "STAT_NAME": {"@code": "00200502", "$": "体系"
            "TITLE": "自然環境", "SMALL_AREA": 0}
 
 
+# The listing, metadata and data responses below are made up for the tests.
+
+
 def test_listing_entry_object_or_list(spark):
     responses = spark.createDataFrame(
         [("r1", 1, _listing(0, [TABLE_A, TABLE_B], 3)), ("r1", 3, _listing(2, TABLE_A))],
@@ -140,6 +143,7 @@ def _zip(members):
 
 
 def test_archives_reject_bad_downloads_and_skip_extracted(spark):
+    # Made-up downloads: two small zips, an HTML error page, plain text and a zip cut short.
     good = _zip({"a.gml": "<feature/>", "b.txt": "x"})
     other = _zip({"c.gml": "<feature/>"})
     archives = spark.createDataFrame(
@@ -159,6 +163,7 @@ def test_archives_reject_bad_downloads_and_skip_extracted(spark):
 def test_gml_keeps_leading_zeros_and_axis_order(spark):
     folder = new_table_path(spark, "test_gml").replace("file:", "")
     os.makedirs(folder, exist_ok=True)
+    # A made-up boundary file with one polygon and one feature without geometry.
     with open(os.path.join(folder, "a.gml"), "w", encoding="utf-8") as f:
         f.write('<root xmlns:gml="http://www.opengis.net/gml/3.2"><feature>'
                 "<KEY_CODE>011010010</KEY_CODE><PREF>01</PREF><HCODE>8101</HCODE>"
