@@ -118,6 +118,11 @@ class KeyedStore:
         """Batch ids already merged."""
         return {r.batch_id for r in self._log_rows()}
 
+    def last_batch(self) -> str | None:
+        """The most recently committed batch id, or None for an empty store."""
+        log = self._log_rows()
+        return log[-1].batch_id if log else None
+
     def set_aside(self, batch_id: str) -> DataFrame:
         """Rows of a merged batch that had a NULL key column."""
         return self.spark.read.parquet(f"{self.path}/_set_aside/{_safe_name(batch_id)}")

@@ -11,7 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regiostat.operators import indicators as ind
-from regiostat.operators.merge import KeyedStore, replay_cursor_loads
+from regiostat.operators.merge import (
+    KeyedStore,
+    apply_cursor,
+    period_cursors,
+    replay_cursor_loads,
+)
 from regiostat.plans import build
 from regiostat.schemas import schema_of
 from regiostat.session import new_table_path
@@ -249,17 +254,16 @@ class IndicatorCursorLoad:
         )
 
     def cursors(self) -> DataFrame | None:
-        done = self.store.committed_batches()
-        if not done:
+        """The per-table cursors stored after the last committed load."""
+        latest = self.store.last_batch()
+        if latest is None:
             return None
-        latest = max(done)
         return self.spark.read.schema("table_name STRING, cursor STRING").parquet(
             f"{self.path}/cursors/{latest}"
         )
 
     def load(self, batch: DataFrame, batch_id: str, full_reload: bool = False) -> DataFrame:
-        from regiostat.operators.merge import apply_cursor, period_cursors
-
+        """Apply one landed batch at or after the stored cursors (all of it for a full reload)."""
         applied = batch if full_reload else apply_cursor(batch, self.cursors())
         merged = self.store.merge(applied, batch_id)
         period_cursors(merged).write.mode("overwrite").parquet(f"{self.path}/cursors/{batch_id}")
