@@ -175,17 +175,18 @@ class KeyedStore:
             touched = sorted(tuple(r) for r in incoming.select(*self.partition_by)
                              .distinct().collect())
         else:
-            touched = [()]
-        previous = self._read({p: latest[p] for p in touched if p in latest})
-        combined = incoming if previous is None else previous.unionByName(incoming)
-        merged = latest_per_key(combined, self.keys, self.order)
+            touched = [] if incoming.isEmpty() else [()]
         version = f"{_safe_name(batch_id)}-{uuid.uuid4().hex[:12]}"
-        (
-            merged.withColumn("version", F.lit(version))
-            .write.mode("append")
-            .partitionBy(*self.partition_by, "version")
-            .parquet(self._data_path)
-        )
+        if touched:
+            previous = self._read({p: latest[p] for p in touched if p in latest})
+            combined = incoming if previous is None else previous.unionByName(incoming)
+            merged = latest_per_key(combined, self.keys, self.order)
+            (
+                merged.withColumn("version", F.lit(version))
+                .write.mode("append")
+                .partitionBy(*self.partition_by, "version")
+                .parquet(self._data_path)
+            )
         self.spark.createDataFrame(
             [(str(batch_id), version, json.dumps([list(p) for p in touched]), time.time())],
             self._LOG_SCHEMA,

@@ -114,6 +114,37 @@ class DailyRefresh:
         writer.parquet(self.path(step))
         return self.table(step).count()
 
+    # -- load watermarks ------------------------------------------------------
+
+    _MARK_SCHEMA = "run_id STRING, mark STRING, marked_at DOUBLE"
+
+    def _mark(self, step: str) -> str | None:
+        """The newest load (or fetch time) a load step has merged, as text."""
+        try:
+            marks = self.spark.read.schema(self._MARK_SCHEMA).parquet(
+                f"{self.home}/_marks/{step}")
+        except AnalysisException:
+            return None
+        row = marks.filter(F.col("mark").isNotNull()).agg(F.max("mark").alias("m")).first()
+        return None if row is None else row.m
+
+    def _new_rows(self, step: str, landed: DataFrame, column: str) -> DataFrame:
+        """Landed rows newer than the last merged load; the filter reaches the Parquet scan."""
+        mark = self._mark(step)
+        if mark is None:
+            return landed
+        return landed.filter(F.col(column) > F.lit(mark).cast(landed.schema[column].dataType))
+
+    def _set_mark(self, step: str, batch: DataFrame, column: str) -> None:
+        newest = batch.agg(F.max(column).alias("m")).first().m
+        if newest is None:
+            return
+        # Fixed-width text sorts like the value: 14-digit load ids, ISO timestamps.
+        text = newest.isoformat(sep=" ") if hasattr(newest, "isoformat") else f"{newest:020d}"
+        self.spark.createDataFrame(
+            [(self.run_id, text, time.time())], self._MARK_SCHEMA
+        ).coalesce(1).write.mode("append").parquet(f"{self.home}/_marks/{step}")
+
     # -- steps ---------------------------------------------------------------
 
     def _landed(self, name: str) -> DataFrame:
@@ -128,18 +159,29 @@ class DailyRefresh:
 
         def indicators() -> int:
             loader = IndicatorCursorLoad(s, f"{h}/stores/indicators")
-            return loader.load(self._landed("stat_obs"), run).count()
+            batch = self._new_rows("indicator_store", self._landed("stat_obs"), "load_id")
+            merged = loader.load(batch, run)
+            self._set_mark("indicator_store", batch, "load_id")
+            return merged.count()
 
         def prices() -> int:
-            return self.store("price_store").merge(self._landed("price_obs"), run).count()
+            batch = self._new_rows("price_store", self._landed("price_obs"), "load_id")
+            merged = self.store("price_store").merge(batch, run)
+            self._set_mark("price_store", batch, "load_id")
+            return merged.count()
 
         def members() -> int:
-            return self.store("member_store").merge(self._landed("table_members"), run).count()
+            batch = self._new_rows("member_store", self._landed("table_members"), "fetched_at")
+            merged = self.store("member_store").merge(batch, run)
+            self._set_mark("member_store", batch, "fetched_at")
+            return merged.count()
 
         def sharded(step: str) -> Callable[[], int]:
             def load() -> int:
                 loader = self._sharded(step)
-                loader.load(self._landed(self._SHARDS[step][0]))
+                batch = self._new_rows(step, self._landed(self._SHARDS[step][0]), "load_id")
+                loader.load(batch)
+                self._set_mark(step, batch, "load_id")
                 return loader.store.current().count()
             return load
 

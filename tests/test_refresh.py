@@ -51,3 +51,18 @@ def test_refresh_stops_on_failure_and_resumes(spark, sf0001):
     checks = {r.step: r.rows for r in rows if r.kind == "check"}
     assert checks["check_no_fanout"] == 0
     assert marts.filter(F.col("table_name").isNull()).count() == 0
+
+
+def test_next_day_merges_only_new_loads(spark, sf0001):
+    home = new_table_path(spark, "test_refresh_days")
+    landed = spark.read.parquet(f"{sf0001}/stat_obs.parquet")
+    loads = sorted(r.load_id for r in landed.select("load_id").distinct().collect())
+    first_days = landed.filter(F.col("load_id") <= loads[len(loads) // 2])
+    day = DailyRefresh(spark, sf0001, home, "day1")
+    store = day.store("indicator_store")
+    day._set_mark("indicator_store", first_days, "load_id")
+    newer = day._new_rows("indicator_store", landed, "load_id")
+    assert newer.count() == landed.filter(F.col("load_id") > loads[len(loads) // 2]).count()
+    assert store.current() is None
+    empty = store.merge(landed.limit(0), "nothing")
+    assert empty is None and store.committed_batches() == {"nothing"}
