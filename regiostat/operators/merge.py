@@ -73,7 +73,9 @@ class KeyedStore:
     rewritten.  Readers take, per partition, the latest committed version, so
     a path that is being read is never overwritten, an attempt that stopped
     before its commit is never read (each attempt writes its own version
-    folder), and a batch that is already committed is skipped.
+    folder), and a batch that is already committed is skipped.  Rows with a
+    NULL key column are written beside the store under ``_set_aside`` instead
+    of being merged; an empty batch is committed without rewriting anything.
     """
 
     def __init__(
