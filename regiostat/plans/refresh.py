@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -267,20 +268,39 @@ class DailyRefresh:
     # -- running -------------------------------------------------------------
 
     def run(self) -> DataFrame:
-        """Run the steps not yet done in this run; stop at the first failure."""
+        """Run the steps not yet done in this run; stop at the first failure.
+
+        Loads and builds run in order.  The checks only read published tables,
+        so they run as concurrent Spark jobs once every build is done; their
+        log lines are then written one by one.
+        """
         done = self._done()
+        checks = []
         for name, kind, fn in self.steps():
             if name in done:
                 continue
+            if kind == "check":
+                checks.append((name, fn))
+                continue
             try:
                 rows = fn()
             except Exception:
                 self._record(name, kind, "failed", None)
                 raise
-            status = "done" if kind != "check" or rows == 0 else "violations"
-            self._record(name, kind, status, rows)
-            if status == "violations" and self.strict:
-                raise RuntimeError(f"check {name} found {rows} violations")
+            self._record(name, kind, "done", rows)
+        if checks:
+            with ThreadPoolExecutor(max_workers=min(8, len(checks))) as pool:
+                futures = [(name, pool.submit(fn)) for name, fn in checks]
+            for name, future in futures:
+                try:
+                    rows = future.result()
+                except Exception:
+                    self._record(name, "check", "failed", None)
+                    raise
+                status = "done" if rows == 0 else "violations"
+                self._record(name, "check", status, rows)
+                if status == "violations" and self.strict:
+                    raise RuntimeError(f"check {name} found {rows} violations")
         return self.log()
 
 
