@@ -26,7 +26,8 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        # Nine significant digits: sums added in another order still compare equal.
+        return float(f"{v:.9g}")
     if hasattr(v, "tolist"):
         v = v.tolist()
     if isinstance(v, dict):
