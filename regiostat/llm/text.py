@@ -28,6 +28,9 @@ def words(text: Column) -> Column:
 
 
 def runs(items: Column, n: int) -> Column:
-    """A 64-bit hash of every ``n`` neighbouring items, in order; none if there are fewer."""
+    """A 64-bit hash of every ``n`` neighbouring items, in order; none if there are fewer.
+
+    ``items`` should be a plain column: an expression would be worked out anew for every item.
+    """
     places = F.when(F.size(items) >= n, F.sequence(F.lit(0), F.size(items) - n)).otherwise(F.array().cast("array<int>"))
     return F.transform(places, lambda i: F.xxhash64(F.lit(n), *(F.get(items, i + k) for k in range(n))))
