@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regiostat.llm.text import BLANKS, ascii_lower
+from regiostat.llm.text import BLANKS, ascii_lower, settled
 from regiostat.session import new_table_path
 
 #: Runs on one level before they are merged.
@@ -85,9 +85,9 @@ def drop_lines(documents: DataFrame, frequent: DataFrame) -> DataFrame:
     kept = F.array_sort(F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_gone"))
     text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(
         F.array_join(F.transform(kept, lambda i: F.get("_lines", i)), "\n"))
-    return own.withColumn("_lines", lines).select(
+    return settled(own.withColumn("_lines", lines).select(
         *(text.alias("text") if c == "text" else F.col(f"`{c}`") for c in documents.columns if c not in ("n_lines", "n_dropped")),
-        F.size("_lines").cast("long").alias("n_lines"), F.coalesce(F.size("_gone"), F.lit(0)).cast("long").alias("n_dropped"))
+        F.size("_lines").cast("long").alias("n_lines"), F.coalesce(F.size("_gone"), F.lit(0)).cast("long").alias("n_dropped")))
 
 
 def without_shared_lines(documents: DataFrame, at_least: int = 10, batches: int = 4) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: What counts as white space: \x09 to \x0D and the space.
@@ -34,3 +34,11 @@ def runs(items: Column, n: int) -> Column:
     """
     places = F.when(F.size(items) >= n, F.sequence(F.lit(0), F.size(items) - n)).otherwise(F.array().cast("array<int>"))
     return F.transform(places, lambda i: F.xxhash64(F.lit(n), *(F.get(items, i + k) for k in range(n))))
+
+
+def settled(rows: DataFrame) -> DataFrame:
+    """``rows`` as they are, behind a step that later filters are not moved in front of.
+
+    Moved there, a filter would repeat the expressions it reads, those on arrays once for every item.
+    """
+    return rows.select(F.inline(F.array(F.struct(*(F.col(f"`{c}`") for c in rows.columns)))))
