@@ -9,6 +9,7 @@ by binary search, and keeps those that reach the overlap.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,12 +19,13 @@ from pyspark.sql import functions as F
 
 from regiostat.llm.components import components
 from regiostat.llm.textbytes import chunks, shingles, words
+from regiostat.llm.totals import summed
 from regiostat.session import new_table_path
 
 #: Counters in which the corpus's shingles are counted to tell rare from frequent.
-COUNTERS = 1 << 18
-#: Short lists that two similar documents must meet on.
-MEETINGS = 3
+COUNTER_BITS = 21
+#: Short lists that two similar documents must meet on: so many, and one more for each so many shingles.
+MEETINGS, SHINGLES_A_MEETING = 3, 40
 #: Members up to which the pairs of a list are looked at one by one.
 SHORT_LIST = 24
 #: Documents of a neighbourhood searched in one task; larger ones are searched block against block.
@@ -32,28 +34,26 @@ BLOCK = 6000
 
 def _count_shingles(documents: DataFrame, n: int) -> np.ndarray:
     """How often the shingles of each counter occur in all documents."""
-    part = 4096
+    def count(batch: pa.RecordBatch, total: np.ndarray) -> None:
+        for _, _, buf, offsets in chunks(batch.column(0)):
+            np.add.at(total, _counter(shingles(*words(buf, offsets), n)[0]), 1)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, np.int64)
-        for batch in batches:
-            for _, _, buf, offsets in chunks(batch.column(0)):
-                total += np.bincount((shingles(*words(buf, offsets), n)[0] >> np.uint64(46)).astype(np.int64), minlength=COUNTERS)
-        yield pa.RecordBatch.from_arrays([pa.array(range(COUNTERS // part), pa.int32()), pa.array(total.reshape(-1, part).tolist(), pa.list_(pa.int64()))], ["part", "counts"])
+    return summed(documents.select("text"), count, 1 << COUNTER_BITS, np.uint16)
+
+
+def _counter(found: np.ndarray) -> np.ndarray:
+    return (found >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
 
-    def add(group: pa.Table) -> pa.Table:
-        total = np.sum(np.array(group.column(1).to_pylist()), axis=0)
-        return pa.table({"part": group.column(0).slice(0, 1), "counts": pa.array([total.tolist()], pa.list_(pa.int64()))})
 
-    schema = "part int, counts array<bigint>"
-    rows = documents.select("text").mapInArrow(run, schema).groupBy("part").applyInArrow(add, schema).collect()  # one row a part
-    return np.concatenate([r.counts for r in sorted(rows, key=lambda r: r.part)] or [np.zeros(COUNTERS)])
+def _meetings(size, need, least):
+    """Lists of each of two similar sets that they must meet on, by the smaller set's size; works on numbers and columns."""
+    return least(size // SHINGLES_A_MEETING + MEETINGS if isinstance(size, int) else F.floor(size / SHINGLES_A_MEETING) + MEETINGS, need)
 
 
 def _sets(buf: np.ndarray, offsets: np.ndarray, n: int, ranks: np.ndarray) -> Iterator[np.ndarray]:
     """Each text's distinct shingles, the rarest first."""
     found, owner = shingles(*words(buf, offsets), n)
-    token = (ranks[(found >> np.uint64(46)).astype(np.int64)] << np.uint64(56)) | (found & np.uint64((1 << 56) - 1))
+    token = (ranks[_counter(found)].astype(np.uint64) << np.uint64(56)) | (found & np.uint64((1 << 56) - 1))
     by = np.argsort(owner, kind="stable")
     token, bounds = token[by], np.searchsorted(owner[by], np.arange(len(offsets)))
     for a, b in zip(bounds[:-1], bounds[1:]):
@@ -113,7 +113,7 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> Da
     spark = documents.sparkSession
     documents = documents.select("doc_id", "text")
     counts = _count_shingles(documents, n)
-    ranks = np.minimum(4 * np.log2(counts + 1), 255).astype(np.uint64)
+    ranks = np.minimum(4 * np.log2(counts + 1), 255).astype(np.uint8)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,7 +123,7 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> Da
                     need = -(-percent * len(own) // 100)
                     size.append(len(own))
                     whole.append(int(np.bitwise_xor.reduce(own * np.uint64(0x9E3779B97F4A7C15) ^ (own >> np.uint64(29))).astype(np.int64)) if len(own) else None)
-                    rare.append(own[:len(own) - need + min(MEETINGS, need)].astype(np.int64))
+                    rare.append(own[:len(own) - need + _meetings(len(own), need, min)].astype(np.int64))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(size, pa.int64()), pa.array(whole, pa.int64()), pa.array(rare, pa.list_(pa.int64()))],
                                              ["doc_id", "size", "whole", "rare"])
 
@@ -135,16 +135,25 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> Da
     equal.write.parquet(f"{place}/equal")
     equal = spark.read.parquet(f"{place}/equal")
     posts = sets.join(equal.select(F.col("first").alias("doc_id")), "doc_id").select("doc_id", "size", F.explode("rare").alias("token"))
-    lists = posts.groupBy("token").agg(F.count("*").alias("members"), F.min("doc_id").alias("head")).filter("members > 1")
+    lists = posts.groupBy("token").agg(F.count("*").alias("members")).filter("members > 1")
     posts.join(lists, "token").write.parquet(f"{place}/lists")
     lists = spark.read.parquet(f"{place}/lists")
-    short = lists.filter(F.col("members") <= SHORT_LIST).groupBy("token").agg(F.array_sort(F.collect_list(F.struct("doc_id", "size"))).alias("own"))
-    pairs = short.select(F.posexplode("own").alias("i", "x"), "own").select("x", F.explode(F.expr("slice(own, i + 2, size(own))")).alias("y"))
-    pairs = pairs.filter(100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size"))
-    need = F.least(F.lit(MEETINGS), F.ceil(F.least("x.size", "y.size") * percent / 100))
-    meetings = pairs.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"), need.alias("need")).groupBy("a", "b").agg(
-        F.count("*").alias("n"), F.first("need").alias("need")).filter("n >= need").select("a", "b")
-    crowds = lists.filter((F.col("members") > SHORT_LIST) & (F.col("doc_id") != F.col("head"))).select(F.col("head").alias("a"), F.col("doc_id").alias("b"))
+    # Long lists are cut by size, as similar sets are in the same class of sizes or in neighbouring ones.
+    band = F.floor(F.log("size") / (1e-9 - math.log(percent / 100)) if percent < 100 else F.col("size")).cast("int")
+    short = lists.filter(F.col("members") <= SHORT_LIST).select("token", F.lit(-1).alias("part"), "doc_id", "size", F.lit(-1).alias("band"))
+    long = lists.filter(F.col("members") > SHORT_LIST).withColumn("band", band).select(
+        "token", F.explode(F.array(F.col("band"), F.col("band") + 1)).alias("part"), "doc_id", "size", "band")
+    parts = long.groupBy("token", "part").agg(F.count("*").alias("members"), F.min("doc_id").alias("head")).filter("members > 1")
+    long = long.join(parts, ["token", "part"])
+    short = short.union(long.filter(F.col("members") <= SHORT_LIST).select(short.columns))
+    own = short.groupBy("token", "part").agg(F.collect_list(F.struct("doc_id", "size", "band")).alias("own"))  # SHORT_LIST at most
+    pairs = own.select("part", F.posexplode("own").alias("i", "x"), "own").select("part", "x", F.explode(F.expr("slice(own, i + 2, size(own))")).alias("y"))
+    low, high = F.least("x.size", "y.size"), F.greatest("x.size", "y.size")
+    pairs = pairs.filter((100 * low >= percent * high) & (F.greatest("x.band", "y.band") == F.col("part")))
+    need = _meetings(low, F.ceil(low * percent / 100), F.least)
+    meetings = pairs.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"), need.alias("need")).groupBy(
+        "a", "b").agg(F.count("*").alias("n"), F.first("need").alias("need")).filter("n >= need").select("a", "b")
+    crowds = long.filter((F.col("members") > SHORT_LIST) & (F.col("doc_id") != F.col("head"))).select(F.col("head").alias("a"), F.col("doc_id").alias("b"))
     near = components(meetings.union(crowds))
     near = near.union(near.select(F.col("component").alias("id"), "component").distinct())
 
