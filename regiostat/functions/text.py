@@ -67,16 +67,14 @@ def trailing_name(cleaned) -> Column:
 def share_pct(part, total) -> Column:
     """``100 * part / total`` rounded half away from zero to one decimal.
 
-    Counts are whole numbers, so the rounding is done in exact integer
-    arithmetic when both are integral; otherwise on the double quotient.
+    The rounding is exact: both are taken as decimals with six places, and the
+    quotient is worked out without a remainder.
     """
-    p, t = _col(part), _col(total)
-    integral = (p == F.floor(p)) & (t == F.floor(t)) & (F.abs(p) < 1e12) & (t < 1e12)
-    pl, tl = p.cast("long"), t.cast("long")
-    # floor((2000|p| + t) / 2t) with an exact division: a - pmod(a, b) is a multiple of b.
-    a, b = F.abs(pl) * 2000 + tl, tl * 2
-    exact = F.signum(p) * ((a - F.pmod(a, b)) / b) / 10
-    return F.when(t > 0, F.when(integral, exact).otherwise(round1(p * 100 / t)))
+    p, t = _col(part).cast("decimal(24,6)"), _col(total).cast("decimal(24,6)")
+    # floor((2000|p| + t) / 2t): less its remainder, the dividend is a multiple of the divisor.
+    a, b = F.abs(p) * 2000 + t, t * 2
+    whole = ((a - F.pmod(a, b)) / b).cast("double")
+    return F.when(t > 0, F.signum(p.cast("double")) * whole / 10)
 
 
 def round1(x) -> Column:

@@ -10,7 +10,7 @@ map-side and never sorted inside one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regiostat.functions.text import plain_number, round1
@@ -105,11 +105,13 @@ def allocate(cells: DataFrame, controls: DataFrame) -> DataFrame:
     joined = cells.join(F.broadcast(per_city), "city_code", "left")
     n, e = F.col("nighttime_population"), F.col("employees")
     big_n, big_e = F.col("_N"), F.col("_E")
-    by_night = F.when(big_n > 0, n / big_n).otherwise(F.lit(0.0))
-    stay = F.col("staying") * by_night
-    commute = F.when(big_e > 0, F.col("commuting_in") * e / big_e).otherwise(
-        F.col("commuting_in") * by_night
-    )
+
+    # Multiplied first and then divided, so that exact halves stay exact.
+    def by_night(total: str) -> Column:
+        return F.when(big_n > 0, F.col(total) * n / big_n).otherwise(F.lit(0.0))
+
+    stay = by_night("staying")
+    commute = F.when(big_e > 0, F.col("commuting_in") * e / big_e).otherwise(by_night("commuting_in"))
     estimate = F.when(F.col("staying").isNull(), n).otherwise(stay + commute)
     return joined.select(
         "mesh_code", "city_code", "nighttime_population", "employees", "establishments",

@@ -328,7 +328,7 @@ def code_changes(sheet_rows: DataFrame, codes: DataFrame) -> DataFrame:
     )
 
 
-def code_crosswalk(changes: DataFrame, as_of: str, max_steps: int = 64) -> DataFrame:
+def code_crosswalk(changes: DataFrame, as_of: str) -> DataFrame:
     """Resolve every old code to its current successor by following code changes.
 
     Edges are distinct (old, new) pairs of non-deleted records up to ``as_of``.
@@ -362,7 +362,8 @@ def code_crosswalk(changes: DataFrame, as_of: str, max_steps: int = 64) -> DataF
         F.array(F.col("old_code")).alias("_path"),
     ).checkpoint()
     finished_parts = []
-    for _ in range(max_steps):
+    # A walk never repeats a code, so every walk ends.
+    while True:
         step = state.join(F.broadcast(info), F.col("_cur") == F.col("_code"), "left")
         n = F.coalesce(F.col("_n_succ"), F.lit(0))
         status = (
@@ -385,8 +386,6 @@ def code_crosswalk(changes: DataFrame, as_of: str, max_steps: int = 64) -> DataF
         ).checkpoint()
         if state.isEmpty():
             break
-    else:
-        raise RuntimeError(f"code walks longer than {max_steps} steps")
     done = finished_parts[0]
     for part in finished_parts[1:]:
         done = done.unionByName(part)

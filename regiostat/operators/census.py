@@ -46,7 +46,7 @@ def area_level(code) -> F.Column:
 
 def current_census(landed: DataFrame) -> DataFrame:
     """Per key (topic, cat01, cat02, area) the latest delivered row."""
-    merged = latest_per_key(keys_present(landed, CENSUS_KEY), CENSUS_KEY)
+    merged = latest_per_key(keys_present(landed, CENSUS_KEY), CENSUS_KEY, columns=CURRENT_CENSUS_COLUMNS)
     return merged.select(*CURRENT_CENSUS_COLUMNS)
 
 

@@ -47,24 +47,36 @@ def stack_tables(frames: dict[str, DataFrame]) -> DataFrame:
     return stacked
 
 
-def current_indicators(landed: DataFrame) -> DataFrame:
-    """The indicator store as a merge of every landed row.
+#: What the labelled indicator tables need of an observation besides its key.
+STAGED_COLUMNS = ("item_name", "area_name", "time_name", "unit", "value")
+
+
+def current_indicators(landed: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """The indicator store as a merge of every landed row, with ``columns`` besides the key if given.
 
     One row per key (table_name, tab, cat01, area, time): the greatest load_id,
     then the greatest row_id.  Rows with a NULL key column are left out.
     """
-    return latest_per_key(keys_present(landed, INDICATOR_KEY), INDICATOR_KEY)
+    return latest_per_key(keys_present(landed, INDICATOR_KEY), INDICATOR_KEY, columns=columns)
+
+
+def with_labels(landed: DataFrame) -> DataFrame:
+    """The names in the dimension metadata as columns, which are shorter to merge than the metadata."""
+    return landed.withColumns({
+        "item_name": meta_name("cat01_metadata"), "area_name": meta_name("area_metadata"), "time_name": meta_name("time_metadata"),
+    })
 
 
 def stage_indicators(current: DataFrame) -> DataFrame:
     """Labels from the dimension metadata, the year and the numeric value."""
-    time_name = meta_name("time_metadata")
+    current = current if "time_name" in current.columns else with_labels(current)
+    time_name = F.col("time_name")
     return current.select(
         "table_name",
         "cat01",
-        meta_name("cat01_metadata").alias("item_name"),
+        "item_name",
         "area",
-        meta_name("area_metadata").alias("area_name"),
+        "area_name",
         time_name.alias("time_name"),
         first_year(time_name).alias("year"),
         "unit",

@@ -10,6 +10,7 @@ large share of the rows never has to be sorted inside one task.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
 import time
@@ -34,15 +35,19 @@ def keys_missing(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def latest_per_key(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str] = ("load_id", "row_id")
+    df: DataFrame, keys: Sequence[str], order: Sequence[str] = ("load_id", "row_id"),
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """One row per key: the row that is greatest in ``order``.
 
-    Ties in ``order`` are broken by the remaining columns, so the choice is
-    deterministic even between rows that are not exact copies.  Output columns
-    keep the input order.
+    ``columns`` names those wanted besides the keys; others are dropped before
+    the merge, so they are neither read nor shuffled.  Ties in ``order`` are
+    broken by the remaining columns, so the choice is deterministic even between
+    rows that are not exact copies.  Output columns keep the input order.
     """
     keys, order = list(keys), list(order)
+    if columns is not None:
+        df = df.select(*[c for c in df.columns if c in {*keys, *order, *columns}])
     rest = [c for c in df.columns if c not in keys and c not in order]
     packed = F.max(F.struct(*[F.col(c) for c in order + rest])).alias("_latest")
     merged = df.groupBy(*keys).agg(packed)
@@ -102,7 +107,8 @@ class KeyedStore:
     def _data_path(self) -> str:
         return f"{self.path}/data"
 
-    _LOG_SCHEMA = "batch_id STRING, version STRING, partitions STRING, committed_at DOUBLE"
+    _LOG_SCHEMA = ("batch_id STRING, version STRING, partitions STRING, committed_at DOUBLE, "
+                   "loads STRING, cursors STRING")
 
     def commits(self) -> DataFrame | None:
         """The commit log, one row per merged batch, or None for an empty store."""
@@ -125,6 +131,21 @@ class KeyedStore:
         log = self._log_rows()
         return log[-1].batch_id if log else None
 
+    def merged_loads(self) -> set[str]:
+        """The loads that the committed batches held."""
+        return {load for r in self._log_rows() for load in json.loads(r.loads or "[]")}
+
+    def cursors(self) -> dict[str, str]:
+        """The load cursors after the last commit that moved them."""
+        return next((json.loads(r.cursors) for r in reversed(self._log_rows()) if r.cursors), {})
+
+    def merge_new_loads(self, landed: DataFrame, load: str = "load_id") -> DataFrame | None:
+        """Merge the loads of ``landed`` that no commit names yet, whenever they arrive."""
+        new = loads_not_in(landed, self.merged_loads(), load)
+        if not new:
+            return self.current()
+        return self.merge(landed.filter(F.col(load).isin(new)), batch_name(new), new)
+
     def set_aside(self, batch_id: str) -> DataFrame:
         """Rows of a merged batch that had a NULL key column."""
         return self.spark.read.parquet(f"{self.path}/_set_aside/{_safe_name(batch_id)}")
@@ -160,8 +181,13 @@ class KeyedStore:
         """The latest committed rows of every partition, or None for an empty store."""
         return self._read(self.latest_versions())
 
-    def merge(self, batch: DataFrame, batch_id: str) -> DataFrame:
-        """Merge one batch by key; a batch already committed is skipped."""
+    def merge(self, batch: DataFrame, batch_id: str, loads: Sequence = (),
+              cursors: dict[str, str] | None = None) -> DataFrame:
+        """Merge one batch by key; a batch already committed is skipped.
+
+        The commit also records the ``loads`` that the batch holds and the
+        ``cursors`` after it, so a stop leaves either all of it or nothing.
+        """
         log = self._log_rows()
         latest = self._versions_of(log)
         if str(batch_id) in {r.batch_id for r in log}:
@@ -190,69 +216,49 @@ class KeyedStore:
                 .parquet(self._data_path)
             )
         self.spark.createDataFrame(
-            [(str(batch_id), version, json.dumps([list(p) for p in touched]), time.time())],
+            [(str(batch_id), version, json.dumps([list(p) for p in touched]), time.time(),
+              json.dumps([str(x) for x in loads]), None if cursors is None else json.dumps(cursors))],
             self._LOG_SCHEMA,
         ).coalesce(1).write.mode("append").parquet(self._log_path)
         latest.update({p: version for p in touched})
         return self._read(latest)
 
 
-def period_cursors(stored: DataFrame | None, group: str = "table_name",
-                   period: str = "time", start: str = "0000000000") -> DataFrame | None:
-    """Per group, the greatest stored period (string order): the load cursor."""
-    if stored is None:
-        return None
-    return stored.groupBy(group).agg(F.max(period).alias("cursor"))
+def loads_not_in(landed: DataFrame, merged: set[str], load: str = "load_id") -> list:
+    """The loads in ``landed``, in ascending order, that are not among the ``merged`` ones."""
+    # One value a load: as many as deliveries, whatever their size.
+    found = [r[0] for r in landed.select(load).distinct().collect() if r[0] is not None]
+    return sorted(x for x in found if str(x) not in merged)
 
 
-def apply_cursor(batch: DataFrame, cursors: DataFrame | None, group: str = "table_name",
-                 period: str = "time", start: str = "0000000000") -> DataFrame:
-    """Rows of a landed batch at or after their group's cursor (``>=``).
+def batch_name(loads: Sequence) -> str:
+    """A batch id that follows from the loads alone, so that a retry has the same."""
+    return "loads-" + hashlib.sha1(repr([str(x) for x in loads]).encode()).hexdigest()[:16]
 
-    The cursor table holds one row per group (a few dozen indicator tables),
-    so it is broadcast.  Groups without a cursor start at ``start``.
-    """
-    if cursors is None:
-        return batch.filter(F.col(period) >= F.lit(start))
-    joined = batch.join(F.broadcast(cursors), on=group, how="left")
-    return joined.filter(F.col(period) >= F.coalesce(F.col("cursor"), F.lit(start))).drop(
-        "cursor"
-    )
 
+def rows_past_cursors(landed: DataFrame, stored: dict[str, str] | None = None, group: str = "table_name",
+                      period: str = "time", load: str = "load_id", start: str = "0000000000") -> DataFrame:
+    """The rows that daily cursor loads would apply, taking every load of ``landed`` in ascending order.
 
-def replay_cursor_loads(
-    landed: DataFrame,
-    keys: Sequence[str],
-    group: str = "table_name",
-    period: str = "time",
-    load: str = "load_id",
-    row: str = "row_id",
-    start: str = "0000000000",
-) -> DataFrame:
-    """The store after applying every load in ascending order with the cursor rule.
-
-    Before load L the cursor of a group is the greatest period among the rows
-    applied so far.  If the greatest period M of a load is at or above the
-    cursor c, that row is applied and the cursor becomes M; otherwise nothing
-    above c arrives and it stays c.  Either way the next cursor is max(c, M),
-    so the cursor before L is the greatest period of all earlier loads of the
-    group.  That prefix maximum is a window over the small (group, load) table;
-    the landed rows are then filtered by a join on (group, load) and merged by
-    key, which equals running the daily cursor load once per load.
+    Before each load the cursor of a group is the greatest period applied so
+    far, by ``stored`` or an earlier load; rows before it are skipped.  If the
+    greatest period M of a load is at or above the cursor c, the cursor becomes
+    M; otherwise it stays c.  So the cursor before a load is the greatest period
+    of all earlier ones: a prefix maximum over the small (group, load) table.
     """
     per_load = landed.groupBy(group, load).agg(F.max(period).alias("_load_max"))
     w = Window.partitionBy(group).orderBy(load).rowsBetween(Window.unboundedPreceding, -1)
-    cursors = per_load.select(
-        group, load, F.coalesce(F.max("_load_max").over(w), F.lit(start)).alias("_cursor")
-    )
-    applied = (
-        # One cursor row per group and load: a few dozen tables times the days
-        # loaded, far below the landed rows, so it is broadcast.
-        landed.join(F.broadcast(cursors), on=[group, load], how="inner")
-        .filter(F.col(period) >= F.col("_cursor"))
-        .drop("_cursor")
-    )
-    return latest_per_key(keys_present(applied, keys), keys, (load, row)).select(*landed.columns)
+    known = F.lit(start)
+    if stored:
+        pairs = [F.lit(x) for pair in sorted(stored.items()) for x in pair]
+        known = F.coalesce(F.element_at(F.create_map(*pairs), F.col(group)), known)
+    cursors = per_load.select(group, load, F.greatest(F.max("_load_max").over(w), known).alias("_cursor"))
+    return landed.join(cursors, [group, load]).filter(F.col(period) >= F.col("_cursor")).drop("_cursor").select(*landed.columns)
+
+
+def replay_cursor_loads(landed: DataFrame, keys: Sequence[str], load: str = "load_id", row: str = "row_id") -> DataFrame:
+    """The store after applying every load in ascending order with the cursor rule."""
+    return latest_per_key(keys_present(rows_past_cursors(landed, load=load), keys), keys, (load, row)).select(*landed.columns)
 
 
 class ShardedLoad:
@@ -293,9 +299,7 @@ class ShardedLoad:
         shards = sorted(tuple(r) for r in fresh.select(*self.shard_cols).distinct().collect())
         if not shards:
             return self.store.current()
-        import hashlib
-
-        batch_id = "shards-" + hashlib.sha1(repr(shards).encode()).hexdigest()[:16]
+        batch_id = batch_name(shards)
         merged = self.store.merge(fresh, batch_id)
         fresh.select(*self.shard_cols).distinct().write.mode("append").parquet(self._shards_path)
         return merged

@@ -131,7 +131,7 @@ ESTABLISHMENT_GRID_COLUMNS = ("cat01", "area", "stats_data_id", "unit", "value",
 
 def current_population_grid(landed: DataFrame) -> DataFrame:
     """Resident grid rows, one per (cat01, cat02, cell): the latest delivery."""
-    return latest_per_key(keys_present(landed, POPULATION_GRID_KEY), POPULATION_GRID_KEY).select(
+    return latest_per_key(keys_present(landed, POPULATION_GRID_KEY), POPULATION_GRID_KEY, columns=POPULATION_GRID_COLUMNS).select(
         *POPULATION_GRID_COLUMNS
     )
 
@@ -139,7 +139,7 @@ def current_population_grid(landed: DataFrame) -> DataFrame:
 def current_establishment_grid(landed: DataFrame) -> DataFrame:
     """Workplace grid rows, one per (cat01, cell): the latest delivery."""
     return latest_per_key(
-        keys_present(landed, ESTABLISHMENT_GRID_KEY), ESTABLISHMENT_GRID_KEY
+        keys_present(landed, ESTABLISHMENT_GRID_KEY), ESTABLISHMENT_GRID_KEY, columns=ESTABLISHMENT_GRID_COLUMNS
     ).select(*ESTABLISHMENT_GRID_COLUMNS)
 
 

@@ -64,7 +64,7 @@ def item_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def current_indicators(spark: SparkSession, root: str) -> DataFrame:
-    return ind.current_indicators(read_landed(spark, root, "stat_obs"))
+    return ind.current_indicators(ind.with_labels(read_landed(spark, root, "stat_obs")), ind.STAGED_COLUMNS)
 
 
 def indicator_mart(spark: SparkSession, root: str) -> DataFrame:

@@ -101,18 +101,18 @@ def census_marts(spark: SparkSession, root: str) -> DataFrame:
     return cen.census_marts(census_current(spark, root))
 
 
-def census_shard_load(spark: SparkSession, root: str) -> DataFrame:
+def census_shard_load(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Per-prefecture shards consolidated into one keyed table per topic.
 
-    The store is partitioned by topic; shards (table id and load) already
-    merged are skipped when the job runs again.
+    The store is partitioned by topic.  With a ``store`` folder, shards (table id
+    and load) that an earlier run merged are skipped; without one it starts afresh.
     """
     loader = ShardedLoad(
-        spark, new_table_path(spark, "census_small_area"), keys=cen.CENSUS_KEY,
+        spark, store or new_table_path(spark, "census_small_area"), keys=cen.CENSUS_KEY,
         partition_by=("topic",), schema=schema_of("census_obs"),
     )
-    store = loader.load(read_landed(spark, root, "census_obs"))
-    return store.select(*cen.CURRENT_CENSUS_COLUMNS)
+    merged = loader.load(read_landed(spark, root, "census_obs"))
+    return merged.select(*cen.CURRENT_CENSUS_COLUMNS)
 
 
 def census_marts_build(spark: SparkSession, root: str) -> DataFrame:

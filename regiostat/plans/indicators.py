@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from regiostat.operators import indicators as ind
 from regiostat.operators.merge import (
     KeyedStore,
-    apply_cursor,
-    period_cursors,
-    replay_cursor_loads,
+    batch_name,
+    loads_not_in,
+    rows_past_cursors,
 )
 from regiostat.plans import build
 from regiostat.schemas import schema_of
@@ -225,24 +225,29 @@ def indicator_merge_load(spark: SparkSession, root: str) -> DataFrame:
     return store.merge(landed, batch_id=f"landed-{root.rstrip('/').rsplit('/', 1)[-1]}")
 
 
-def indicator_cursor_load(spark: SparkSession, root: str) -> DataFrame:
-    """The indicator store after replaying every daily load with the period cursor.
+CURSOR_STORE_COLUMNS = ("table_name", "tab", "cat01", "area", "time", "unit", "value", "load_id", "row_id")
+
+
+def indicator_cursor_load(spark: SparkSession, root: str, store: str | None = None,
+                          full_reload: bool = False) -> DataFrame:
+    """The indicator store after its daily loads with the period cursor.
 
     Rows below their table's cursor (the greatest period stored before that
-    load) are skipped, so late rows and revisions of older periods are lost,
-    as the scheduled incremental load does.  ``IndicatorCursorLoad`` runs the
-    same rule one daily load at a time against a persisted store.
+    load) are skipped, so late rows and revisions of older periods are lost, as
+    the scheduled incremental load does; ``full_reload`` takes them all.  With a
+    ``store`` folder the job goes on where the last run ended; without one it
+    starts afresh.
     """
-    landed = read_landed(spark, root, "stat_obs")
-    columns = ["table_name", "tab", "cat01", "area", "time", "unit", "value", "load_id", "row_id"]
-    return replay_cursor_loads(landed.select(*columns), ind.INDICATOR_KEY)
+    loader = IndicatorCursorLoad(spark, store or new_table_path(spark, "indicator_cursor_store"))
+    loader.load_new(read_landed(spark, root, "stat_obs"), full_reload)
+    return loader.store.current().select(*CURSOR_STORE_COLUMNS)
 
 
 class IndicatorCursorLoad:
-    """The scheduled incremental load: one landed batch at a time.
+    """The scheduled incremental load into a persisted store.
 
-    The per-table cursor is persisted beside the store after each load, so the
-    next run starts from it; ``full_reload`` ignores it.
+    The per-table cursors are part of each commit, so the next run starts from
+    them; ``full_reload`` ignores them.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -253,21 +258,23 @@ class IndicatorCursorLoad:
             partition_by=("table_name",), schema=schema_of("stat_obs"),
         )
 
-    def cursors(self) -> DataFrame | None:
-        """The per-table cursors stored after the last committed load."""
-        latest = self.store.last_batch()
-        if latest is None:
-            return None
-        return self.spark.read.schema("table_name STRING, cursor STRING").parquet(
-            f"{self.path}/cursors/{latest}"
-        )
-
-    def load(self, batch: DataFrame, batch_id: str, full_reload: bool = False) -> DataFrame:
-        """Apply one landed batch at or after the stored cursors (all of it for a full reload)."""
-        applied = batch if full_reload else apply_cursor(batch, self.cursors())
-        merged = self.store.merge(applied, batch_id)
-        period_cursors(merged).write.mode("overwrite").parquet(f"{self.path}/cursors/{batch_id}")
-        return merged
+    def load(self, batch: DataFrame, batch_id: str, full_reload: bool = False, loads=()) -> DataFrame:
+        """Apply landed loads in ascending order, each from its cursors on (all rows for a full reload)."""
+        stored = self.store.cursors()
+        applied = batch if full_reload else rows_past_cursors(batch, stored)
+        # One row a table: the indicator tables are a few dozen.
+        newest = {r.table_name: r.m for r in batch.groupBy("table_name").agg(F.max("time").alias("m")).collect() if r.m}
+        cursors = stored | {t: max(m, stored.get(t, "")) for t, m in newest.items() if t is not None}
+        return self.store.merge(applied, batch_id, loads, cursors)
+
+    def load_new(self, landed: DataFrame, full_reload: bool = False) -> DataFrame:
+        """Apply the loads that no commit names yet; a full reload takes every load again."""
+        merged = self.store.merged_loads()
+        new = loads_not_in(landed, set() if full_reload else merged)
+        if not new:
+            return self.store.current()
+        name = batch_name(new) + (f"-full-{len(self.store.committed_batches())}" if full_reload else "")
+        return self.load(landed.filter(F.col("load_id").isin(new)), name, full_reload, new)
 
 
 def indicator_marts_build(spark: SparkSession, root: str) -> DataFrame:

@@ -115,37 +115,6 @@ class DailyRefresh:
         writer.parquet(self.path(step))
         return self.table(step).count()
 
-    # -- load watermarks ------------------------------------------------------
-
-    _MARK_SCHEMA = "run_id STRING, mark STRING, marked_at DOUBLE"
-
-    def _mark(self, step: str) -> str | None:
-        """The newest load (or fetch time) a load step has merged, as text."""
-        try:
-            marks = self.spark.read.schema(self._MARK_SCHEMA).parquet(
-                f"{self.home}/_marks/{step}")
-        except AnalysisException:
-            return None
-        row = marks.filter(F.col("mark").isNotNull()).agg(F.max("mark").alias("m")).first()
-        return None if row is None else row.m
-
-    def _new_rows(self, step: str, landed: DataFrame, column: str) -> DataFrame:
-        """Landed rows newer than the last merged load; the filter reaches the Parquet scan."""
-        mark = self._mark(step)
-        if mark is None:
-            return landed
-        return landed.filter(F.col(column) > F.lit(mark).cast(landed.schema[column].dataType))
-
-    def _set_mark(self, step: str, batch: DataFrame, column: str) -> None:
-        newest = batch.agg(F.max(column).alias("m")).first().m
-        if newest is None:
-            return
-        # Fixed-width text sorts like the value: 14-digit load ids, ISO timestamps.
-        text = newest.isoformat(sep=" ") if hasattr(newest, "isoformat") else f"{newest:020d}"
-        self.spark.createDataFrame(
-            [(self.run_id, text, time.time())], self._MARK_SCHEMA
-        ).coalesce(1).write.mode("append").parquet(f"{self.home}/_marks/{step}")
-
     # -- steps ---------------------------------------------------------------
 
     def _landed(self, name: str) -> DataFrame:
@@ -153,38 +122,21 @@ class DailyRefresh:
 
     def steps(self) -> list[tuple[str, str, Callable[[], int]]]:
         s, h = self.spark, self.home
-        run = self.run_id
 
         def publish(step: str, df: DataFrame, partition_by=()) -> int:
             return self._publish(step, df, partition_by)
 
         def indicators() -> int:
             loader = IndicatorCursorLoad(s, f"{h}/stores/indicators")
-            batch = self._new_rows("indicator_store", self._landed("stat_obs"), "load_id")
-            merged = loader.load(batch, run)
-            self._set_mark("indicator_store", batch, "load_id")
-            return merged.count()
-
-        def prices() -> int:
-            batch = self._new_rows("price_store", self._landed("price_obs"), "load_id")
-            merged = self.store("price_store").merge(batch, run)
-            self._set_mark("price_store", batch, "load_id")
-            return merged.count()
-
-        def members() -> int:
-            batch = self._new_rows("member_store", self._landed("table_members"), "fetched_at")
-            merged = self.store("member_store").merge(batch, run)
-            self._set_mark("member_store", batch, "fetched_at")
-            return merged.count()
+            # An empty store is filled with every row; cursors hold from then on.
+            first = not loader.store.committed_batches()
+            return loader.load_new(self._landed("stat_obs"), full_reload=first).count()
+
+        def keyed(step: str, table: str, load: str) -> Callable[[], int]:
+            return lambda: self.store(step).merge_new_loads(self._landed(table), load).count()
 
         def sharded(step: str) -> Callable[[], int]:
-            def load() -> int:
-                loader = self._sharded(step)
-                batch = self._new_rows(step, self._landed(self._SHARDS[step][0]), "load_id")
-                loader.load(batch)
-                self._set_mark(step, batch, "load_id")
-                return loader.store.current().count()
-            return load
+            return lambda: self._sharded(step).load(self._landed(self._SHARDS[step][0])).count()
 
         def codes() -> int:
             landed = ndjson_roundtrip(ar.area_codes(self._landed("area_code_rows")),
@@ -244,8 +196,8 @@ class DailyRefresh:
                     not_null=["item_code"]))),
         ]
         return (
-            [("indicator_store", "load", indicators), ("price_store", "load", prices),
-             ("member_store", "load", members),
+            [("indicator_store", "load", indicators), ("price_store", "load", keyed("price_store", "price_obs", "load_id")),
+             ("member_store", "load", keyed("member_store", "table_members", "fetched_at")),
              ("census_store", "load", sharded("census_store")),
              ("grid_population_store", "load", sharded("grid_population_store")),
              ("grid_establishment_store", "load", sharded("grid_establishment_store")),
@@ -304,7 +256,10 @@ class DailyRefresh:
         return self.log()
 
 
-def daily_refresh(spark: SparkSession, root: str, run_id: str = "daily") -> DataFrame:
-    """Run the whole daily update into a fresh refresh folder; return its step log."""
-    home = new_table_path(spark, "daily_refresh")
-    return DailyRefresh(spark, root, home, run_id).run()
+def daily_refresh(spark: SparkSession, root: str, run_id: str = "daily", home: str | None = None) -> DataFrame:
+    """Run the whole daily update and return its step log.
+
+    With a ``home`` folder the stores of earlier runs are kept up and a stopped
+    run is resumed; without one everything is built afresh.
+    """
+    return DailyRefresh(spark, root, home or new_table_path(spark, "daily_refresh"), run_id).run()

@@ -288,9 +288,12 @@ def cell_area_assignment(spark: SparkSession, root: str) -> DataFrame:
     return assignment(spark, root)
 
 
-def grid_population_load(spark: SparkSession, root: str) -> DataFrame:
-    """Resident grid shards (one per block and load) merged into one keyed cell table."""
-    loader = ShardedLoad(spark, new_table_path(spark, "mesh_population"),
+def grid_population_load(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Resident grid shards (one per block and load) merged into one keyed cell table.
+
+    Blocks that an earlier run merged into the ``store`` folder are skipped.
+    """
+    loader = ShardedLoad(spark, store or new_table_path(spark, "mesh_population"),
                          keys=sp.POPULATION_GRID_KEY, schema=schema_of("mesh_pop_obs"))
     return loader.load(read_landed(spark, root, "mesh_pop_obs")).select(
         *sp.POPULATION_GRID_COLUMNS

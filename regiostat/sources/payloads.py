@@ -33,12 +33,12 @@ def _struct(ddl: str) -> T.StructType:
     return T.StructType.fromDDL(ddl)
 
 
-def as_object_list(raw: Column, element: str) -> Column:
+def as_object_list(raw: Column, element: str | T.DataType) -> Column:
     """Parse JSON text that holds either one object or a list of them into an array.
 
-    ``element`` is the DDL of one object.
+    ``element`` is the DDL of one object, or its type.
     """
-    schema = _struct(element)
+    schema = _struct(element) if isinstance(element, str) else element
     return F.when(raw.isNull(), F.lit(None)).when(
         F.ltrim(raw).startswith("["), F.from_json(raw, T.ArrayType(schema))
     ).otherwise(F.array(F.from_json(raw, schema)))
@@ -50,8 +50,7 @@ def as_object_list(raw: Column, element: str) -> Column:
 
 _DATA_SCHEMA = (
     "GET_STATS_DATA STRUCT<RESULT: STRUCT<STATUS: INT, ERROR_MSG: STRING>, "
-    "STATISTICAL_DATA: STRUCT<CLASS_INF: STRUCT<CLASS_OBJ: STRING>, "
-    "DATA_INF: STRUCT<VALUE: ARRAY<MAP<STRING, STRING>>>>>"
+    "STATISTICAL_DATA: STRUCT<CLASS_INF: STRUCT<CLASS_OBJ: STRING>, DATA_INF: STRUCT<VALUE: STRING>>>"
 )
 
 CUBE_DIMENSIONS = ("tab", "cat01", "area", "time")
@@ -88,7 +87,8 @@ def cube_rows(responses: DataFrame, dimensions=CUBE_DIMENSIONS) -> DataFrame:
                           T.ArrayType(_struct(_CLASS_OBJ_ENTRY)))
     with_classes = parsed.select(
         *envelope, "_ok", classes.alias("_classes"),
-        F.col("r.STATISTICAL_DATA.DATA_INF.VALUE").alias("_values"),
+        # A response with a single observation holds an object instead of a list.
+        as_object_list(F.col("r.STATISTICAL_DATA.DATA_INF.VALUE"), T.MapType(T.StringType(), T.StringType())).alias("_values"),
     )
     # Per dimension, a code -> metadata map built once per response page (as a
     # column, so it is evaluated once, not once per observation); the lookups

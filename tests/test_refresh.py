@@ -5,8 +5,11 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from regiostat.plans import indicators
+from regiostat.operators.merge import KeyedStore
+from regiostat.operators.prices import PRICE_KEY
+from regiostat.plans import census, indicators, spatial
 from regiostat.plans.refresh import DailyRefresh
+from regiostat.schemas import schema_of
 from regiostat.session import new_table_path
 from tests.helpers import rows_of_spark
 
@@ -53,16 +56,44 @@ def test_refresh_stops_on_failure_and_resumes(spark, sf0001):
     assert marts.filter(F.col("table_name").isNull()).count() == 0
 
 
-def test_next_day_merges_only_new_loads(spark, sf0001):
-    home = new_table_path(spark, "test_refresh_days")
-    landed = spark.read.parquet(f"{sf0001}/stat_obs.parquet")
-    loads = sorted(r.load_id for r in landed.select("load_id").distinct().collect())
-    first_days = landed.filter(F.col("load_id") <= loads[len(loads) // 2])
-    day = DailyRefresh(spark, sf0001, home, "day1")
-    store = day.store("indicator_store")
-    day._set_mark("indicator_store", first_days, "load_id")
-    newer = day._new_rows("indicator_store", landed, "load_id")
-    assert newer.count() == landed.filter(F.col("load_id") > loads[len(loads) // 2]).count()
-    assert store.current() is None
-    empty = store.merge(landed.limit(0), "nothing")
-    assert empty is None and store.committed_batches() == {"nothing"}
+def prices(spark, sf0001):
+    """The landed prices, their loads in ascending order, and a fresh store."""
+    landed = spark.read.parquet(f"{sf0001}/price_obs.parquet")
+    store = KeyedStore(spark, new_table_path(spark, "late_loads"), PRICE_KEY, schema=schema_of("price_obs"))
+    return landed, sorted(r.load_id for r in landed.select("load_id").distinct().collect()), store
+
+
+def test_load_that_lands_late_is_merged(spark, sf0001):
+    landed, loads, store = prices(spark, sf0001)
+    store.merge_new_loads(landed.filter(F.col("load_id") > loads[0]))
+    merged = store.merge_new_loads(landed)
+    assert merged.count() == landed.select(*PRICE_KEY).distinct().count()
+    assert store.merged_loads() == {str(x) for x in loads}
+    commits = len(store.committed_batches())
+    store.merge_new_loads(landed)
+    assert len(store.committed_batches()) == commits
+
+
+def test_cursor_loads_resume_and_catch_up(spark, sf0001):
+    landed = spark.read.schema(schema_of("stat_obs")).parquet(f"{sf0001}/stat_obs.parquet")
+    loads = sorted(r.load_id for r in landed.select("load_id").distinct().collect())[:4]
+    upto = [landed.filter(F.col("load_id") <= x) for x in loads]
+    daily = indicators.IndicatorCursorLoad(spark, new_table_path(spark, "daily"))
+    for part in upto:
+        daily.load_new(part)
+    # Another reader of the same folder, as after a stop that followed a commit, knows all of it.
+    late = indicators.IndicatorCursorLoad(spark, new_table_path(spark, "late"))
+    late.load_new(upto[0])
+    late = indicators.IndicatorCursorLoad(spark, late.path)
+    late.load_new(upto[3])
+    assert sorted(rows_of_spark(late.store.current()), key=repr) == sorted(rows_of_spark(daily.store.current()), key=repr)
+    assert late.store.cursors() == daily.store.cursors()
+
+
+def test_registered_loads_skip_what_a_store_holds(spark, sf0001):
+    for job in (indicators.indicator_cursor_load, census.census_shard_load, spatial.grid_population_load):
+        store = new_table_path(spark, "resumed")
+        first = sorted(rows_of_spark(job(spark, sf0001, store=store)), key=repr)
+        commits = KeyedStore(spark, f"{store}/store", ()).committed_batches()
+        assert sorted(rows_of_spark(job(spark, sf0001, store=store)), key=repr) == first
+        assert KeyedStore(spark, f"{store}/store", ()).committed_batches() == commits
