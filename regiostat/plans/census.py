@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from regiostat.operators import census as cen
 from regiostat.operators.merge import ShardedLoad
-from regiostat.plans.areas import MUNICIPALITY_CTES, municipalities
+from regiostat.plans.areas import municipalities
 from regiostat.schemas import schema_of
 from regiostat.session import new_table_path
 from regiostat.sources.landed import read_landed
@@ -81,13 +81,6 @@ CHECK_AREA_LEVELS_SQL = "WITH " + CENSUS_MART_CTES + """
 SELECT topic, cat01, cat02, area FROM census_marts WHERE area_level IS NULL
 """
 
-PREFIX_ROLLUP_SQL = "WITH " + CENSUS_MART_CTES + "," + MUNICIPALITY_CTES + """
-SELECT m.pref_name, m.municipality_name, sum(c.value) AS population
-FROM census_marts c JOIN municipality m ON substr(c.area, 1, 5) = m.area_code
-WHERE c.topic = 'age' AND c.cat01 = '0010' AND c.area_level = 'small_area'
-GROUP BY m.pref_name, m.municipality_name
-ORDER BY population DESC NULLS LAST, m.pref_name, m.municipality_name LIMIT 10
-"""
 
 # ---------------------------------------------------------------------------
 # Jobs

@@ -11,114 +11,12 @@ from regiostat.operators import allocation as al
 from regiostat.operators import spatial as sp
 from regiostat.plans import build
 from regiostat.plans import spatial as sj
-from regiostat.plans.indicators import INDICATOR_MART_CTES
-from regiostat.plans.spatial import ASSIGNMENT_CTES
 
 log = logging.getLogger(__name__)
 
 # ---------------------------------------------------------------------------
 # Reference SQL
 
-DAYTIME_CTES = INDICATOR_MART_CTES + "," + ASSIGNMENT_CTES + r""",
-totals AS (
-  SELECT c.mesh_code,
-    (SELECT sum(CASE WHEN regexp_full_match(value, '[+-]?[0-9]+(\.[0-9]+)?')
-                     THEN TRY_CAST(value AS DOUBLE) END)
-     FROM pop WHERE pop.area = c.mesh_code AND pop.cat01 = '0010') AS nighttime_population,
-    (SELECT sum(CASE WHEN regexp_full_match(value, '[+-]?[0-9]+(\.[0-9]+)?')
-                     THEN TRY_CAST(value AS DOUBLE) END)
-     FROM est WHERE est.area = c.mesh_code AND est.cat01 = '0200') AS employees,
-    (SELECT sum(CASE WHEN regexp_full_match(value, '[+-]?[0-9]+(\.[0-9]+)?')
-                     THEN TRY_CAST(value AS DOUBLE) END)
-     FROM est WHERE est.area = c.mesh_code AND est.cat01 = '0010') AS establishments
-  FROM cells c
-),
-combined AS (
-  SELECT t.mesh_code, a.city_code, COALESCE(nighttime_population, 0) AS n,
-         COALESCE(employees, 0) AS e, COALESCE(establishments, 0) AS establishments
-  FROM totals t LEFT JOIN assignment a USING (mesh_code)
-),
-controls AS (
-  SELECT area AS city_code,
-    A6101 + (A1101 - (A6101 + A6102 + A6103 + A6104)) AS staying,
-    A6102 + A6105 + A6106 AS commuting_in
-  FROM (
-    SELECT area,
-      max(value) FILTER (WHERE cat01 = 'A1101') AS A1101,
-      max(value) FILTER (WHERE cat01 = 'A6101') AS A6101,
-      max(value) FILTER (WHERE cat01 = 'A6102') AS A6102,
-      max(value) FILTER (WHERE cat01 = 'A6103') AS A6103,
-      max(value) FILTER (WHERE cat01 = 'A6104') AS A6104,
-      max(value) FILTER (WHERE cat01 = 'A6105') AS A6105,
-      max(value) FILTER (WHERE cat01 = 'A6106') AS A6106
-    FROM indicator_mart
-    WHERE table_name = 'a_municipal_population' AND year = 2020 AND value IS NOT NULL
-    GROUP BY area)
-  WHERE A1101 IS NOT NULL AND A6101 IS NOT NULL AND A6102 IS NOT NULL AND A6103 IS NOT NULL
-    AND A6104 IS NOT NULL AND A6105 IS NOT NULL AND A6106 IS NOT NULL
-),
-city AS (
-  SELECT city_code, sum(n) AS big_n, sum(e) AS big_e FROM combined
-  WHERE city_code IS NOT NULL GROUP BY city_code
-),
-est_cells AS (
-  SELECT m.*,
-    CASE WHEN k.staying IS NULL THEN m.n
-         ELSE k.staying * (CASE WHEN c.big_n > 0 THEN m.n / c.big_n ELSE 0 END)
-              + CASE WHEN c.big_e > 0 THEN k.commuting_in * m.e / c.big_e
-                     ELSE k.commuting_in * (CASE WHEN c.big_n > 0 THEN m.n / c.big_n ELSE 0 END)
-                END END AS d
-  FROM combined m LEFT JOIN city c USING (city_code) LEFT JOIN controls k USING (city_code)
-),
-daytime AS (
-  SELECT mesh_code, city_code, CAST(round(n) AS BIGINT) AS nighttime_population,
-    CAST(round(d) AS BIGINT) AS daytime_population,
-    CASE WHEN n <> 0 THEN round(d * 100 / n * 10) / 10 END AS daytime_ratio,
-    CAST(round(d) AS BIGINT) - CAST(round(n) AS BIGINT) AS daytime_night_diff,
-    CAST(round(e) AS BIGINT) AS employees, CAST(round(establishments) AS BIGINT) AS establishments
-  FROM est_cells
-)
-"""
-
-CELL_TOTALS_SQL = "WITH " + DAYTIME_CTES + "SELECT * FROM totals"
-
-COMBINE_CELL_MEASURES_SQL = "WITH " + DAYTIME_CTES + """
-SELECT mesh_code, city_code, n AS nighttime_population, e AS employees, establishments
-FROM combined
-"""
-
-CONTROL_TOTALS_SQL = "WITH " + DAYTIME_CTES + "SELECT * FROM controls"
-
-DAYTIME_POPULATION_SQL = "WITH " + DAYTIME_CTES + "SELECT * FROM daytime"
-
-DAY_NIGHT_RATIO_TOP_SQL = "WITH " + DAYTIME_CTES + """
-SELECT mesh_code, city_code, nighttime_population, daytime_population, daytime_ratio
-FROM daytime WHERE nighttime_population >= 100 AND daytime_ratio IS NOT NULL
-ORDER BY daytime_ratio DESC, mesh_code LIMIT 20
-"""
-
-DAY_NIGHT_DIFF_BOTTOM_SQL = "WITH " + DAYTIME_CTES + """
-SELECT mesh_code, city_code, nighttime_population, daytime_population, daytime_night_diff
-FROM daytime ORDER BY daytime_night_diff, mesh_code LIMIT 20
-"""
-
-CHECK_ALLOCATION_TOTALS_SQL = "WITH " + DAYTIME_CTES + """,
-e AS (SELECT city_code, CAST(count(*) AS BIGINT) AS meshes,
-             CAST(sum(daytime_population) AS BIGINT) AS estimated
-      FROM daytime WHERE city_code IS NOT NULL GROUP BY city_code),
-o AS (SELECT area AS city_code, max(value) AS official FROM indicator_mart
-      WHERE table_name = 'a_municipal_population' AND cat01 = 'A6107' AND year = 2020
-        AND value IS NOT NULL GROUP BY area)
-SELECT e.city_code, meshes, estimated, official FROM e JOIN o USING (city_code)
-WHERE abs(estimated - official) > meshes * 0.5 + 1
-"""
-
-GRID_CHOROPLETH_SQL = "WITH " + DAYTIME_CTES + """
-SELECT d.mesh_code, g.geom AS geometry, d.daytime_population, d.nighttime_population,
-       d.daytime_ratio
-FROM daytime d JOIN mesh_polygons g ON g.key_code = d.mesh_code AND g.geom IS NOT NULL
-WHERE d.city_code = (SELECT min(city_code) FROM daytime)
-"""
 
 # ---------------------------------------------------------------------------
 # Jobs
