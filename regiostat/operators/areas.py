@@ -392,3 +392,22 @@ def code_crosswalk(changes: DataFrame, as_of: str) -> DataFrame:
     result = done.checkpoint()
     info.unpersist()
     return result
+
+
+def series_across_mergers(facts: DataFrame, walks: DataFrame, codes: DataFrame) -> DataFrame:
+    """Facts (``area``, ``year``, ``value``) under the codes of their time, summed under today's codes.
+
+    ``walks`` tells where each old code ends.  A code that ends nowhere keeps its
+    facts and says why in ``status``; ``reported`` and ``with_value`` tell from
+    how many codes a sum was due and had a value.
+    """
+    joined = facts.join(walks.select(F.col("old_code").alias("area"), "final_code", F.col("status").alias("_walk")), "area", "left")
+    moved = joined.select(
+        F.coalesce("final_code", "area").alias("area"), "year", "value", F.col("area").alias("_code"),
+        F.when(F.col("final_code").isNull(), F.col("_walk")).alias("_open"),
+    ).groupBy("area", "year").agg(
+        F.sum("value").alias("value"), F.countDistinct("_code").alias("reported"),
+        F.countDistinct(F.when(F.col("value").isNotNull(), F.col("_code"))).alias("with_value"), F.max("_open").alias("_open"))
+    listed = codes.select(F.col("area_code").alias("area"), F.lit("current").alias("_listed")).distinct()
+    return moved.join(listed, "area", "left").select(
+        "area", "year", "value", "reported", "with_value", F.coalesce("_open", "_listed", F.lit("unlisted")).alias("status"))

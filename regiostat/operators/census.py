@@ -169,3 +169,15 @@ def prefix_rollup(marts: DataFrame, municipalities: DataFrame, k: int = 10,
     return out.orderBy(F.desc_nulls_last("population"), "pref_name", "municipality_name").limit(
         k
     ).select("pref_name", "municipality_name", "population")
+
+
+def household_share(marts: DataFrame, part: str = "0050", total: str = TOTAL_CATEGORY) -> DataFrame:
+    """The share of one family type in the general households of every small area."""
+    rows = marts.filter((F.col("topic") == "household") & (F.col("area_level") == "small_area") & F.col("cat01").isin(part, total))
+    whole = F.col("cat01") == total
+    per_area = rows.groupBy("area").agg(
+        F.min(F.when(whole, F.col("area_name"))).alias("area_name"), F.max(whole).alias("_listed"),
+        F.sum(F.when(whole, F.col("value"))).alias("households"),
+        F.sum(F.when(F.col("cat01") == part, F.col("value"))).alias("part_households"))
+    return per_area.filter("_listed").select(
+        "area", "area_name", "households", "part_households", share_pct("part_households", "households").alias("pct"))

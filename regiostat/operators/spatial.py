@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regiostat.functions.geo import (
@@ -210,3 +210,15 @@ def assign_cells(centroids: DataFrame, boundary: DataFrame, tile_cells: int = 1)
     edges = parts.select(*part_key, "edges")
     tested = candidates.join(edges, part_key, "inner").filter(covers_point("edges", "lon", "lat"))
     return tested.groupBy("mesh_code").agg(F.min("city_code").alias("city_code"))
+
+
+def population_density(boundary: DataFrame) -> DataFrame:
+    """People per square kilometre of every small area and, from its own sums, of every municipality."""
+    def level(rows: DataFrame, name: str, area: Column, label: str) -> DataFrame:
+        sums = rows.groupBy(area.alias("area")).agg(
+            F.min(label).alias("area_name"), F.sum("jinko").alias("population"), (F.sum("area_m2") / 1_000_000).alias("area_km2"))
+        density = F.when(F.col("area_km2") > 0, F.col("population") / F.col("area_km2"))
+        return sums.select(F.lit(name).alias("level"), "*", density.alias("density"))
+
+    return level(boundary.filter(F.length("key_code") > 2), "small_area", F.col("key_code"), "area_name").union(
+        level(boundary, "municipality", F.concat("prefecture_code", "city_code"), "city_name"))

@@ -145,3 +145,8 @@ def check_area_levels(spark: SparkSession, root: str) -> DataFrame:
 def prefix_rollup(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Small-area population summed to named municipalities (top k)."""
     return cen.prefix_rollup(census_marts(spark, root), municipalities(spark, root), k)
+
+
+def household_share(spark: SparkSession, root: str, part: str = "0050", total: str = "0010") -> DataFrame:
+    """Couples with children, or another family type, among the households of every small area."""
+    return cen.household_share(census_marts(spark, root), part, total)

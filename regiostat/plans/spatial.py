@@ -333,3 +333,8 @@ def check_shard_coverage(spark: SparkSession, root: str, population: int = POPUL
         blocks(establishment_grid(spark, root), "raw_mesh_establishment", establishments)
     )
     return both.filter(F.col("mesh1_blocks") != F.col("expected"))
+
+
+def population_density(spark: SparkSession, root: str) -> DataFrame:
+    """People per square kilometre by small area and municipality."""
+    return sp.population_density(boundary_small_area_build(spark, root))

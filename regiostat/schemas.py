@@ -30,6 +30,11 @@ _DDL = {
         "tab_metadata STRING, cat01_metadata STRING, area_metadata STRING, "
         "time_metadata STRING, " + _LOAD_COLUMNS
     ),
+    "municipal_report_obs": (
+        "tab STRING, cat01 STRING, area STRING, time STRING, unit STRING, value STRING, "
+        "tab_metadata STRING, cat01_metadata STRING, area_metadata STRING, "
+        "time_metadata STRING, " + _LOAD_COLUMNS
+    ),
     "census_obs": (
         "stats_data_id STRING, topic STRING, cat01 STRING, cat02 STRING, area STRING, "
         "unit STRING, value STRING, cat01_metadata STRING, cat02_metadata STRING, "

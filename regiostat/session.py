@@ -1,7 +1,7 @@
 """Where jobs keep the tables they publish.
 
 Published tables, merge stores and streaming checkpoints live under one shared
-folder.  It is taken from the session: ``regiostat.store.dir`` when set, else
+folder.  It is taken from the session: ``spark.regiostat.store.dir`` when set, else
 the cluster's ``spark.checkpoint.dir``.  Only a local-mode session with neither
 setting gets a fresh temporary folder of its own; on a cluster an unset store
 is an error, because a machine-local folder is not visible to executors.
@@ -14,7 +14,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-STORE_CONF = "regiostat.store.dir"
+STORE_CONF = "spark.regiostat.store.dir"
 
 
 def store_root(spark: SparkSession) -> str:

@@ -36,7 +36,7 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.driver.memory", "4g")
-        .config("regiostat.store.dir", os.path.join(scratch, "store"))
+        .config("spark.regiostat.store.dir", os.path.join(scratch, "store"))
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")

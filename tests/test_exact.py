@@ -6,7 +6,10 @@ import datetime
 
 from regiostat.functions.text import share_pct
 from regiostat.operators.allocation import allocate
-from regiostat.operators.areas import code_crosswalk
+from regiostat.operators.areas import code_crosswalk, series_across_mergers
+from regiostat.operators.census import household_share
+from regiostat.operators.prices import change_across_cities
+from regiostat.operators.spatial import population_density
 from regiostat.sources.payloads import cube_rows
 
 
@@ -40,3 +43,34 @@ def test_response_with_one_observation(spark):
     for text in (value, f"[{value}]"):
         rows = cube_rows(spark.createDataFrame([(body % text,)], "body string")).collect()
         assert [(r.area, r.value) for r in rows] == [("01000", "5")]
+
+
+def test_series_continue_under_the_successor(spark):
+    facts = spark.createDataFrame([("1", 2000, 3.0), ("2", 2000, 4.0), ("2", 2001, None), ("3", 2001, 9.0), ("4", 2000, 1.0), ("5", 2000, 2.0)],
+                                  "area string, year int, value double")
+    walks = spark.createDataFrame([("1", "3", "resolved"), ("2", "3", "resolved"), ("4", None, "split")], "old_code string, final_code string, status string")
+    got = {tuple(r) for r in series_across_mergers(facts, walks, spark.createDataFrame([("3",)], "area_code string")).collect()}
+    assert got == {("3", 2000, 7.0, 2, 2, "current"), ("3", 2001, 9.0, 2, 1, "current"), ("4", 2000, 1.0, 1, 1, "split"), ("5", 2000, 2.0, 1, 1, "unlisted")}
+
+
+def test_cities_compared_in_the_latest_month(spark):
+    rows = [("3", "0001", "01A01", "01100 City", "2024000101", "2024年1月", 1.5), ("3", "0001", "01A01", "01100 City", "2024000202", "2024年2月", None),
+            ("3", "0001", "02A01", "02201 Town", "2024000202", "2024年2月", 0.5), ("3", "0001", "00000", "Nation", "2025000101", "2025年1月", 9.0),
+            ("1", "0001", "02A01", "02201 Town", "2025000101", "2025年1月", 101.0)]
+    index = spark.createDataFrame(rows, "tab string, cat01 string, area string, area_name string, time string, time_name string, value double")
+    got = [(r["rank"], r.std_code, r.change_pct) for r in change_across_cities(index, "0001").orderBy("rank").collect()]
+    assert got == [(1, "02201", 0.5), (2, "01100", None)]
+
+
+def test_density_of_a_municipality_comes_from_its_sums(spark):
+    rows = [("01", "001", "City", "010010001", "A", 100, 1e6), ("01", "001", "City", "010010002", "B", 0, 3e6), ("01", "001", "City", "01", None, 0, 0.0)]
+    boundary = spark.createDataFrame(rows, "prefecture_code string, city_code string, city_name string, key_code string, area_name string, jinko long, area_m2 double")
+    got = {(r.level, r.area): r.density for r in population_density(boundary).collect()}
+    assert got == {("small_area", "010010001"): 100.0, ("small_area", "010010002"): 0.0, ("municipality", "01001"): 25.0}
+
+
+def test_share_of_a_family_type(spark):
+    rows = [("household", "small_area", "a", "A", "0010", 8.0), ("household", "small_area", "a", "A", "0050", 1.0), ("household", "small_area", "b", "B", "0010", 0.0),
+            ("household", "small_area", "c", "C", "0050", 2.0), ("age", "small_area", "a", "A", "0010", 99.0)]
+    marts = spark.createDataFrame(rows, "topic string, area_level string, area string, area_name string, cat01 string, value double")
+    assert {(r.area, r.households, r.pct) for r in household_share(marts).collect()} == {("a", 8.0, 12.5), ("b", 0.0, None)}
