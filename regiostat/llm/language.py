@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regiostat.llm.samples import collect_sample
+from regiostat.llm.samples import collect_sample, hashed_sample
 from regiostat.llm.textbytes import _LOWER, chunks
 
 BUCKETS = 1 << 14
@@ -137,7 +137,7 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 def train(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
     """Fit on at most ``sample_rows`` rows of ``doc_id``, ``text`` and ``lang``; rows without either are left out."""
-    rows = labelled.filter("text is not null and lang is not null").select("doc_id", "text", F.col("lang").alias("target"))
+    rows = hashed_sample(labelled.filter("lang is not null"), sample_rows).filter("text is not null").select("doc_id", "text", F.col("lang").alias("target"))
     sample, languages = collect_sample(rows, subwords, sample_rows)
     if not len(sample):
         return LanguageModel([UNKNOWN], np.zeros((BUCKETS, 1), np.float32), np.zeros(1, np.float32))

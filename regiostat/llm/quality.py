@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regiostat.llm.samples import collect_sample
+from regiostat.llm.samples import collect_sample, hashed_sample
 from regiostat.llm.textbytes import chunks, running, stretch, word_bounds
 
 BUCKETS = 1 << 15
@@ -97,8 +97,8 @@ def train(documents: DataFrame, ratings: DataFrame, sample_rows: int = SAMPLE_RO
     """
     grade = F.when(F.col("toxic") == 0, 1).otherwise(0) + F.when(F.col("quality") == 1, 1).otherwise(0)
     rated = ratings.filter("quality is not null and toxic is not null").select("doc_id", grade.alias("target"))
-    rows = documents.filter("text is not null").select("doc_id", "text").join(
-        rated.orderBy(F.xxhash64("doc_id"), "doc_id").limit(2 * sample_rows), "doc_id")
+    # The ratings picked are few by the bound on the sample, so every executor can hold them.
+    rows = documents.filter("text is not null").select("doc_id", "text").join(F.broadcast(hashed_sample(rated, sample_rows)), "doc_id")
     sample, grades = collect_sample(rows, features, sample_rows)
     if not len(sample):
         return GradeModel(np.zeros(BUCKETS), np.array([-2.0, -1.0]))

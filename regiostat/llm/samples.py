@@ -25,18 +25,27 @@ def shares(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return buckets.astype(np.uint32), (counts / max(len(found), 1)).astype(np.float32)
 
 
+def hashed_sample(rows: DataFrame, limit: int) -> DataFrame:
+    """About ``limit`` of the rows, or all if there are fewer: those whose ``doc_id`` has a small hash.
+
+    A little more than ``limit`` are kept, so that a later exact limit finds enough.
+    """
+    share = min(1.0, 1.1 * limit / max(rows.count(), 1))
+    return rows if share == 1 else rows.filter(F.xxhash64("doc_id") < int(share * 2.0**64) - 2**63)
+
+
 def collect_sample(rows: DataFrame, features: Features, limit: int) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
     """At most ``limit`` rows (``doc_id``, ``text``, ``target``), picked by a hash of doc_id: their shares and targets."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = [shares(found) for _, _, buf, offsets in chunks(batch.column(0)) for found in features(buf, offsets)]
+            own = [shares(found) for _, _, buf, offsets in chunks(batch.column(1)) for found in features(buf, offsets)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([x.tobytes() for x, _ in own], pa.binary()), pa.array([x.tobytes() for _, x in own], pa.binary()), batch.column(1)],
-                ["buckets", "shares", "target"])
+                [batch.column(0), pa.array([x.tobytes() for x, _ in own], pa.binary()), pa.array([x.tobytes() for _, x in own], pa.binary()), batch.column(2)],
+                ["doc_id", "buckets", "shares", "target"])
 
     kind = dict(rows.dtypes)["target"]
-    picked = rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit).select("text", "target")
-    got = picked.mapInArrow(run, f"buckets binary, shares binary, target {kind}").toArrow()
+    counted = rows.select(F.col("doc_id").cast("long"), "text", "target").mapInArrow(run, f"doc_id long, buckets binary, shares binary, target {kind}")
+    got = counted.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit).select("buckets", "shares", "target").toArrow()
     sample = [(np.frombuffer(a, np.uint32), np.frombuffer(b, np.float32))
               for a, b in zip(got.column(0).to_pylist(), got.column(1).to_pylist())]
     return sample, np.array(got.column(2).to_pylist())
