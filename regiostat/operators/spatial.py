@@ -77,6 +77,20 @@ def grid_block_mismatch(grid: DataFrame, expected: int) -> DataFrame:
     ).filter(F.col("blocks") != F.col("expected"))
 
 
+def source_block_mismatch(population: DataFrame, establishments: DataFrame, population_blocks: int,
+                          establishment_blocks: int) -> DataFrame:
+    """Grid sources whose number of first-level blocks differs from the expected count."""
+    def blocks(df: DataFrame, model: str, expected: int) -> DataFrame:
+        return df.agg(F.countDistinct(F.substring("area", 1, 4)).alias("mesh1_blocks")).select(
+            F.lit(model).alias("model"), "mesh1_blocks",
+            F.lit(expected).cast("long").alias("expected"),
+        )
+
+    return blocks(population, "raw_mesh_population", population_blocks).unionByName(
+        blocks(establishments, "raw_mesh_establishment", establishment_blocks)
+    ).filter(F.col("mesh1_blocks") != F.col("expected"))
+
+
 def city_small_areas(boundary: DataFrame, prefecture_code: str | None = None,
                      city_code: str | None = None, k: int = 20) -> DataFrame:
     """The ``k`` most populous published small areas of one municipality.

@@ -7,16 +7,39 @@ scans to the result and prunes columns and pushes filters through all of it.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from regiostat.operators import catalog as cat
 from regiostat.operators import indicators as ind
-from regiostat.session import new_table_path
+from regiostat.session import new_table_path, store_root
 from regiostat.sources.landed import read_landed
 
 
+def make_current(spark: SparkSession, name: str, path: str) -> None:
+    """Make the complete snapshot at ``path`` the one that readers of ``name`` find.
+
+    The switch is one appended record, so readers see the old snapshot or the
+    new one, never a part; files of older snapshots stay for jobs still reading them.
+    """
+    spark.createDataFrame([(path, time.time_ns())], "path string, at long").coalesce(1).write.mode(
+        "append").parquet(f"{store_root(spark)}/{name}/_current")
+
+
+def current_path(spark: SparkSession, name: str) -> str:
+    """Where the current snapshot of ``name`` lies."""
+    return spark.read.parquet(f"{store_root(spark)}/{name}/_current").orderBy(F.desc("at"), "path").first().path
+
+
+def current_table(spark: SparkSession, name: str) -> DataFrame:
+    """The current snapshot of a table written by ``publish``."""
+    return spark.read.parquet(current_path(spark, name))
+
+
 def publish(spark: SparkSession, df: DataFrame, name: str, partition_by=()) -> DataFrame:
-    """Write ``df`` as a published Parquet table of this run and read it back.
+    """Write ``df`` as a published Parquet table that replaces its last snapshot, and read it back.
 
     Reading the written table back cuts the lineage, so later steps start
     from stored files rather than recomputing, and survive lost executors.
@@ -26,6 +49,7 @@ def publish(spark: SparkSession, df: DataFrame, name: str, partition_by=()) -> D
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    make_current(spark, name, path)
     back = spark.read.schema(df.schema).parquet(path)
     return back.select(*df.columns)
 

@@ -28,6 +28,7 @@ from regiostat.operators import prices as pr
 from regiostat.operators import spatial as sp
 from regiostat.operators.merge import KeyedStore, ShardedLoad
 from regiostat.plans.indicators import IndicatorCursorLoad
+from regiostat.plans.spatial import ESTABLISHMENT_BLOCKS, GRID_BLOCKS, POPULATION_BLOCKS
 from regiostat.schemas import schema_of
 from regiostat.session import new_table_path
 from regiostat.sources.landed import read_landed
@@ -175,7 +176,10 @@ class DailyRefresh:
                 t("daytime_population_mesh_1km"), t("indicator_marts"))),
             ("check_catalog_complete", lambda: cat.catalog_gaps(
                 t("table_list"), t("item_catalog"), ind.INDICATOR_TABLE_IDS)),
-            ("check_grid_blocks", lambda: sp.grid_block_mismatch(t("mesh_1km"), 176)),
+            ("check_grid_blocks", lambda: sp.grid_block_mismatch(t("mesh_1km"), GRID_BLOCKS)),
+            ("check_shard_coverage", lambda: sp.source_block_mismatch(
+                t("grid_population_store"), t("grid_establishment_store"),
+                POPULATION_BLOCKS, ESTABLISHMENT_BLOCKS)),
             ("check_cells_have_boundary", lambda: sp.cell_universe(
                 t("grid_population_store"), t("grid_establishment_store")).join(
                 t("mesh_1km").select("mesh_code"), "mesh_code", "left_anti")),
@@ -222,38 +226,31 @@ class DailyRefresh:
     def run(self) -> DataFrame:
         """Run the steps not yet done in this run; stop at the first failure.
 
-        Loads and builds run in order.  The checks only read published tables,
-        so they run as concurrent Spark jobs once every build is done; their
-        log lines are then written one by one.
+        Loads fill stores of their own and checks only read published tables,
+        so each of the two groups runs as concurrent Spark jobs.  Builds read
+        one another's tables and run in order.
         """
         done = self._done()
-        checks = []
-        for name, kind, fn in self.steps():
-            if name in done:
-                continue
-            if kind == "check":
-                checks.append((name, fn))
-                continue
+        todo = [step for step in self.steps() if step[0] not in done]
+        loads, builds, checks = ([s for s in todo if s[1] == kind] for kind in ("load", "build", "check"))
+        for group in (loads, *([b] for b in builds), checks):
+            self._run_together(group)
+        return self.log()
+
+    def _run_together(self, steps: list[tuple[str, str, Callable[[], int]]]) -> None:
+        """Run steps that do not need each other at the same time and log them one by one afterwards."""
+        with ThreadPoolExecutor(max_workers=8) as pool:
+            futures = [(name, kind, pool.submit(fn)) for name, kind, fn in steps]
+        for name, kind, future in futures:
             try:
-                rows = fn()
+                rows = future.result()
             except Exception:
                 self._record(name, kind, "failed", None)
                 raise
-            self._record(name, kind, "done", rows)
-        if checks:
-            with ThreadPoolExecutor(max_workers=min(8, len(checks))) as pool:
-                futures = [(name, pool.submit(fn)) for name, fn in checks]
-            for name, future in futures:
-                try:
-                    rows = future.result()
-                except Exception:
-                    self._record(name, "check", "failed", None)
-                    raise
-                status = "done" if rows == 0 else "violations"
-                self._record(name, "check", status, rows)
-                if status == "violations" and self.strict:
-                    raise RuntimeError(f"check {name} found {rows} violations")
-        return self.log()
+            status = "violations" if kind == "check" and rows else "done"
+            self._record(name, kind, status, rows)
+            if status == "violations" and self.strict:
+                raise RuntimeError(f"check {name} found {rows} violations")
 
 
 def daily_refresh(spark: SparkSession, root: str, run_id: str = "daily", home: str | None = None) -> DataFrame:

@@ -323,16 +323,8 @@ def check_cells_have_boundary(spark: SparkSession, root: str) -> DataFrame:
 def check_shard_coverage(spark: SparkSession, root: str, population: int = POPULATION_BLOCKS,
                          establishments: int = ESTABLISHMENT_BLOCKS) -> DataFrame:
     """Grid sources whose number of first-level blocks differs from the expected count."""
-    def blocks(df: DataFrame, model: str, expected: int) -> DataFrame:
-        return df.agg(F.countDistinct(F.substring("area", 1, 4)).alias("mesh1_blocks")).select(
-            F.lit(model).alias("model"), "mesh1_blocks",
-            F.lit(expected).cast("long").alias("expected"),
-        )
-
-    both = blocks(population_grid(spark, root), "raw_mesh_population", population).unionByName(
-        blocks(establishment_grid(spark, root), "raw_mesh_establishment", establishments)
-    )
-    return both.filter(F.col("mesh1_blocks") != F.col("expected"))
+    return sp.source_block_mismatch(population_grid(spark, root), establishment_grid(spark, root),
+                                    population, establishments)
 
 
 def population_density(spark: SparkSession, root: str) -> DataFrame:

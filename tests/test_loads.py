@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from regiostat.operators.indicators import INDICATOR_KEY
 from regiostat.operators.merge import KeyedStore, ShardedLoad, latest_per_key, replay_cursor_loads
+from regiostat.plans import build
 from regiostat.plans.indicators import IndicatorCursorLoad
 from regiostat.schemas import schema_of
 from regiostat.session import new_table_path
@@ -119,3 +120,11 @@ def test_merge_rewrites_only_touched_partitions(spark):
     assert after[("a",)] != before[("a",)]
     assert sorted((r.table_name, r.time, r.value) for r in merged.collect()) == [
         ("a", "2019", "5"), ("a", "2020", "6"), ("b", "2019", "2")]
+
+
+def test_publishing_again_replaces_the_snapshot(spark):
+    first = build.publish(spark, spark.range(5), "test_snapshot")
+    assert build.current_table(spark, "test_snapshot").count() == 5
+    build.publish(spark, spark.range(100, 103), "test_snapshot")
+    assert sorted(r.id for r in build.current_table(spark, "test_snapshot").collect()) == [100, 101, 102]
+    assert first.count() == 5
