@@ -5,7 +5,8 @@ document that holds a window holds all its three-word shingles, so it is enough
 to look for one of them: each window is looked up by its shingle that is rarest
 in the documents.  Where that shingle stands, the window's start follows from
 the shingle's offset, the window must fit into the text, and its words are then
-compared one by one.
+compared one by one.  Texts are searched in stretches that overlap by a window,
+so that the work for a text grows with its length.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ WINDOW = 10
 SHINGLE = 3
 #: Windows that one search sends to every executor; more are searched in several blocks.
 BLOCK_WINDOWS = 200_000
+#: Words in which windows of one stretch of a text start.
+STRETCH = 128
 GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -37,6 +40,13 @@ def windows_of(items: DataFrame, window: int = WINDOW) -> DataFrame:
         "words").agg(F.collect_set("item_id").alias("items"))
 
 
+def stretches(own: DataFrame, window: int) -> DataFrame:
+    """``words`` of each stretch of a text, where the stretch starts (``base``), and the text's ``n_words``; an empty text has one."""
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.lit(STRETCH))
+    return own.select("doc_id", F.size("words").alias("n_words"), F.explode(F.transform(starts, lambda i: F.struct(
+        i.alias("base"), F.slice("words", i + 1, STRETCH + window - 1).alias("words")))).alias("part")).select("doc_id", "n_words", "part.base", "part.words")
+
+
 def rarest_shingles(own: DataFrame, windows: DataFrame, n: int) -> DataFrame:
     """Each window with its ``n``-word ``shingle`` that is rarest in the documents, and that shingle's ``offset``.
 
@@ -72,14 +82,14 @@ def find_items(documents: DataFrame, items: DataFrame, window: int = WINDOW) ->
     for n, k, blocks in searches or [(SHINGLE, 0, 1)]:
         block = wanted.filter((F.col("n") == n) & (F.pmod(F.hash("words"), F.lit(blocks)) == k))
         sought = rarest_shingles(own, block, n).checkpoint()
-        placed = own.select("doc_id", "words", F.posexplode(F.concat(F.array(F.lit(0).cast("long")), runs(F.col("words"), n))).alias("place", "shingle"))
+        placed = stretches(own, window).select("doc_id", "n_words", "base", "words", F.posexplode(F.concat(F.array(F.lit(0).cast("long")), runs(F.col("words"), n))).alias("place", "shingle"))
         start = F.col("place") - 1 - F.col("offset")
         fits = (start >= 0) & (start + F.size("sought") <= F.size("words"))
         same = F.slice("words", F.greatest(start, F.lit(0)) + 1, F.size("sought")) == F.col("sought")
         found.append(placed.join(F.broadcast(sought if found else sought.union(marker)), "shingle").filter(
             F.col("sought").isNull() | (fits & same)).select(
-            "doc_id", F.size("words").alias("n_words"), "items",
-            F.when(F.col("sought").isNotNull(), F.struct(start.alias("start"), F.size("sought").alias("length"))).alias("span")))
+            "doc_id", "n_words", "items",
+            F.when(F.col("sought").isNotNull(), F.struct((F.col("base") + start).alias("start"), F.size("sought").alias("length"))).alias("span")))
     return reduce(DataFrame.union, found).groupBy("doc_id").agg(
         F.max("n_words").alias("n_words"), F.collect_set("span").alias("spans"), F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"))
 
