@@ -15,14 +15,21 @@ from pyspark.sql import functions as F
 
 from regiostat.llm.textbytes import chunks
 
-#: (bytes, text offsets) -> the bucket of each feature, text by text
+#: (bytes, text offsets) -> the bucket of each feature, below 65536, text by text
 Features = Callable[[np.ndarray, np.ndarray], Iterator[np.ndarray]]
 
 
-def shares(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct buckets of a text and the share of its features that each has."""
+def counted(found: np.ndarray) -> tuple[bytes, bytes]:
+    """The distinct buckets of a text and how many of its features each has, in the fewest bytes that hold the largest count."""
     buckets, counts = np.unique(found, return_counts=True)
-    return buckets.astype(np.uint32), (counts / max(len(found), 1)).astype(np.float32)
+    return buckets.astype(np.uint16).tobytes(), counts.astype(np.min_scalar_type(counts.max(initial=0))).tobytes()
+
+
+def shares(buckets: pa.Scalar, counts: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets of a counted text, as a view, and the share of its features that each has."""
+    own = np.frombuffer(buckets.as_buffer(), np.uint16)
+    many = np.frombuffer(counts.as_buffer(), f"u{max(counts.as_buffer().size // max(len(own), 1), 1)}")
+    return own, (many / max(many.sum(), 1)).astype(np.float32)
 
 
 def hashed_sample(rows: DataFrame, limit: int) -> DataFrame:
@@ -38,14 +45,13 @@ def collect_sample(rows: DataFrame, features: Features, limit: int) -> tuple[lis
     """At most ``limit`` rows (``doc_id``, ``text``, ``target``), picked by a hash of doc_id: their shares and targets."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = [shares(found) for _, _, buf, offsets in chunks(batch.column(1)) for found in features(buf, offsets)]
+            own = [counted(found) for _, _, buf, offsets in chunks(batch.column(1)) for found in features(buf, offsets)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([x.tobytes() for x, _ in own], pa.binary()), pa.array([x.tobytes() for _, x in own], pa.binary()), batch.column(2)],
-                ["doc_id", "buckets", "shares", "target"])
+                [batch.column(0), pa.array([x for x, _ in own], pa.binary()), pa.array([x for _, x in own], pa.binary()), batch.column(2)],
+                ["doc_id", "buckets", "counts", "target"])
 
     kind = dict(rows.dtypes)["target"]
-    counted = rows.select(F.col("doc_id").cast("long"), "text", "target").mapInArrow(run, f"doc_id long, buckets binary, shares binary, target {kind}")
-    got = counted.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit).select("buckets", "shares", "target").toArrow()
-    sample = [(np.frombuffer(a, np.uint32), np.frombuffer(b, np.float32))
-              for a, b in zip(got.column(0).to_pylist(), got.column(1).to_pylist())]
+    features_of = rows.select(F.col("doc_id").cast("long"), "text", "target").mapInArrow(run, f"doc_id long, buckets binary, counts binary, target {kind}")
+    got = features_of.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit).select("buckets", "counts", "target").toArrow()
+    sample = [shares(a, b) for a, b in zip(got.column(0), got.column(1))]
     return sample, np.array(got.column(2).to_pylist())

@@ -1,3 +1,6 @@
+import numpy as np
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from regiostat.llm import language, samples
@@ -32,3 +35,10 @@ def test_hashed_sample_holds_the_smallest_hashes(spark):
     got = {r.doc_id for r in samples.hashed_sample(rows, 2000).collect()}
     assert first <= got and len(got) < 2500
     assert samples.hashed_sample(rows.limit(0), 5).count() == 0 and samples.hashed_sample(rows, 30000).count() == 20000
+
+
+def test_counted_features_give_their_shares():
+    for found in ([], [5], [65535, 3, 3, 65535, 3], [7] * 300 + [1] * 100, [2] * 70000 + [9]):
+        buckets, shares = samples.shares(*(pa.scalar(x, pa.binary()) for x in samples.counted(np.array(found, np.int64))))
+        want = {x: found.count(x) / len(found) for x in found}
+        assert dict(zip(buckets.tolist(), shares.tolist())) == pytest.approx(want)
