@@ -11,16 +11,10 @@ from regiostat.operators import allocation as al
 from regiostat.operators import spatial as sp
 from regiostat.plans import build
 from regiostat.plans import spatial as sj
+from regiostat.session import new_table_path
 
 log = logging.getLogger(__name__)
 
-# ---------------------------------------------------------------------------
-# Reference SQL
-
-
-# ---------------------------------------------------------------------------
-# Jobs
-
 
 def _grid_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Current resident and workplace grid rows and the cells they report.
@@ -93,6 +87,10 @@ def grid_choropleth(spark: SparkSession, root: str, city: str | None = None) ->
     """One municipality's cell estimates with their cell polygons (default: smallest code)."""
     est = _estimates(spark, root)
     if city is None:
+        # Read twice below, so it is written rather than estimated twice.
+        place = new_table_path(spark, "cell_estimates")
+        est.write.parquet(place)
+        est = spark.read.parquet(place)
         chosen = est.agg(F.min("city_code").alias("_city"))
         rows = est.join(F.broadcast(chosen), F.col("city_code") == F.col("_city"), "inner")
     else:
