@@ -22,8 +22,8 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def own_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the lines that ten of them share; those left without text go."""
-    kept = lines.without_shared_lines(docs).filter("n_dropped = 0 or text rlike '[^ \\t-\\r]'")
+    """Documents without the lines that ten of them share, save in the first that has them; those left without text go."""
+    kept = lines.without_shared_lines(docs, keep_first=True).filter("n_dropped = 0 or text rlike '[^ \\t-\\r]'")
     return kept.withColumn("n_chars", F.length("text").cast(dict(docs.dtypes)["n_chars"])).select(*docs.columns)
 
 

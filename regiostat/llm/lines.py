@@ -36,12 +36,16 @@ def keyed_lines(documents: DataFrame) -> DataFrame:
 
 @dataclass
 class LineRuns:
-    """Document counts of lines as sorted runs under ``path``; ``runs`` can be stored to go on later."""
+    """Document counts of lines as sorted runs under ``path``; ``runs`` can be stored to go on later.
+
+    With ``firsts`` they also hold the smallest ``doc_id`` that has each line.
+    """
 
     spark: SparkSession
     path: str
     runs: list[tuple[int, str]] = field(default_factory=list)
     written: int = 0
+    firsts: bool = False
 
     def _write(self, counts: DataFrame, level: int) -> None:
         place = f"{self.path}/run-{self.written:06d}"
@@ -50,7 +54,8 @@ class LineRuns:
         self.runs.append((level, place))
 
     def _merge(self, runs: list[tuple[int, str]], level: int) -> None:
-        merged = self.spark.read.parquet(*(place for _, place in runs)).groupBy(*KEY).agg(F.sum("documents").alias("documents"))
+        merged = self.spark.read.parquet(*(place for _, place in runs)).groupBy(*KEY).agg(
+            F.sum("documents").alias("documents"), *[F.min("first").alias("first")] * self.firsts)
         self._write(merged, level)
         self.runs = [run for run in self.runs if run not in runs]
 
@@ -58,28 +63,34 @@ class LineRuns:
         """Count the lines of new documents (``doc_id``, ``text``); none of them may have been added before."""
         lines = batch.select("doc_id", F.explode(F.array_distinct(
             F.transform(lines_of(ascii_lower(F.col("text"))), lambda x: F.btrim(x, F.lit(BLANKS))))).alias("own"))
-        keys = lines.filter(F.length("own") > 0).select(F.xxhash64("own").alias("key"), F.xxhash64(F.lit(1), F.col("own")).alias("check"))
-        self._write(keys.groupBy(*KEY).agg(F.count("*").alias("documents")), 0)
+        keys = lines.filter(F.length("own") > 0).select("doc_id", F.xxhash64("own").alias("key"), F.xxhash64(F.lit(1), F.col("own")).alias("check"))
+        self._write(keys.groupBy(*KEY).agg(F.count("*").alias("documents"), *[F.min("doc_id").alias("first")] * self.firsts), 0)
         level = 0
         while len(full := [run for run in self.runs if run[0] == level]) >= FANOUT:
             self._merge(full, level + 1)
             level += 1
 
     def frequent(self, at_least: int) -> DataFrame:
-        """Hashes of the lines found in at least so many documents."""
+        """Hashes of the lines found in at least so many documents, with their ``first`` document if that is held."""
         if len(self.runs) > 1:
             self._merge(list(self.runs), max(level for level, _ in self.runs) + 1)
-        return self.spark.read.parquet(self.runs[0][1]).filter(F.col("documents") >= at_least).select(*KEY)
+        return self.spark.read.parquet(self.runs[0][1]).filter(F.col("documents") >= at_least).drop("documents")
 
 
 def drop_lines(documents: DataFrame, frequent: DataFrame) -> DataFrame:
     """``documents`` without the lines in ``frequent``, with ``n_lines`` before and ``n_dropped``.
 
+    If ``frequent`` names the ``first`` document of each line, that one keeps it.
     A text that loses nothing stays as it is, null included; one that loses all
     its lines becomes empty.  Columns named ``n_lines`` or ``n_dropped`` are
     replaced.  ``doc_id`` must be unique and not null.
     """
-    found = keyed_lines(documents).join(frequent, list(KEY), "left_semi").groupBy("doc_id").agg(F.collect_list("line").alias("_gone"))
+    lines = keyed_lines(documents)
+    if "first" in frequent.columns:
+        shared = lines.join(frequent, list(KEY)).filter("doc_id != first")
+    else:
+        shared = lines.join(frequent, list(KEY), "left_semi")
+    found = shared.groupBy("doc_id").agg(F.collect_list("line").alias("_gone"))
     own = documents.drop("n_lines", "n_dropped").join(found, "doc_id", "left")
     lines = lines_of(F.col("text"))
     kept = F.array_sort(F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_gone"))
@@ -90,14 +101,16 @@ def drop_lines(documents: DataFrame, frequent: DataFrame) -> DataFrame:
         F.size("_lines").cast("long").alias("n_lines"), F.coalesce(F.size("_gone"), F.lit(0)).cast("long").alias("n_dropped")))
 
 
-def without_shared_lines(documents: DataFrame, at_least: int = 10, batches: int = 4) -> DataFrame:
+def without_shared_lines(documents: DataFrame, at_least: int = 10, batches: int = 4, keep_first: bool = False) -> DataFrame:
     """``documents`` without the lines that at least so many of them hold.
 
+    With ``keep_first`` each such line stays in the document with the smallest
+    ``doc_id`` that has it, so that no text is lost from the whole table.
     The table is added to the runs in ``batches``, each a share of the ids, so
     that one batch's counts fit the cluster's disks.  An empty table stays empty.
     """
     spark = documents.sparkSession
-    runs = LineRuns(spark, new_table_path(spark, "line_runs"))
+    runs = LineRuns(spark, new_table_path(spark, "line_runs"), firsts=keep_first)
     for k in range(batches):
         runs.add(documents.select("doc_id", "text").filter(F.pmod(F.hash("doc_id"), F.lit(batches)) == k))
     return drop_lines(documents, runs.frequent(at_least))
