@@ -40,20 +40,24 @@ class ChunkEncoder:
 
     The split pattern never joins a space that stands between two non-space
     characters with what comes before it, so such chunks can be encoded on
-    their own.
+    their own.  The file's added tokens are cut out first and keep their ids.
     """
 
     def __init__(self, path: str):
         import tiktoken
 
         with open(path, encoding="utf-8") as file:
-            vocabulary = json.load(file)["model"]["vocab"]
+            content = json.load(file)
+        vocabulary, added = content["model"]["vocab"], content.get("added_tokens") or []
+        if any(t["single_word"] or t["lstrip"] or t["rstrip"] for t in added):
+            raise ValueError(f"added tokens that depend on what is around them are not supported: {path}")
+        self.added = {t["content"]: array("I", [t["id"]]).tobytes() for t in added}
+        self.cut = re.compile(f"({'|'.join(map(re.escape, sorted(self.added, key=len, reverse=True))) or '(?!)'})")
         # The file shows bytes that don't print as the characters from 256 on.
         prints = {*range(33, 127), *range(161, 173), *range(174, 256)}
         hidden = [b for b in range(256) if b not in prints]
         shown = {chr(b): b for b in prints} | {chr(256 + k): b for k, b in enumerate(hidden)}
-        ranks = {bytes(shown[c] for c in token): i for token, i in vocabulary.items() if all(c in shown for c in token)}
-        ranks = {token: i for token, i in ranks.items() if token != b"<|endoftext|>"}
+        ranks = {bytes(shown[c] for c in token): i for token, i in vocabulary.items() if token not in self.added and all(c in shown for c in token)}
         self.plain = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.opens = np.zeros(max(ranks.values()) + 1, bool)
         self.opens[[i for token, i in ranks.items() if token[:1] == b" "]] = True
@@ -82,6 +86,13 @@ class ChunkEncoder:
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as unsigned 32-bit numbers."""
+        cut = [self.cut.split(t) for t in texts]
+        plain = self._encode_plain([p for parts in cut for p in parts[::2]])
+        for parts in cut:
+            yield b"".join([self.added[p] if k % 2 else next(plain) for k, p in enumerate(parts)])
+
+    def _encode_plain(self, texts: list[str]) -> Iterator[bytes]:
+        """The ids of texts that hold no added token."""
         parts = [t.split(" ") if self.blank.search(t) is None else self.between.split(t) for t in texts]
         found = [list(map(self.known.get, p[1:])) for p in parts]
         missing = {c for p, ids in zip(parts, found) if None in ids for c, x in zip(p[1:], ids) if x is None}

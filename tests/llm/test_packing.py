@@ -23,7 +23,6 @@ def check(rows, texts, path, window=packing.WINDOW):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in rows:
         pieces[r.doc_id].append(r)
@@ -50,6 +49,12 @@ def test_odd_texts_round_trip(spark, path):
     check(packing.pack(docs, path).collect(), dict(ODD), path)
 
 
+def test_added_tokens_keep_their_ids(path):
+    texts = ["a <|endoftext|> b", "<|endoftext|>", "<|endoftext|><|endoftext|> x", "a <|endoftext| > b"]  # made up for the test
+    got = [np.frombuffer(ids, np.uint32).tolist() for ids in packing.ChunkEncoder(path).encode(texts)]
+    assert len(got[0]) == 4 and [ids.count(50256) for ids in got] == [1, 1, 2, 0]
+
+
 def test_repeated_rows_and_empty_table(spark, path):
     docs = spark.createDataFrame(ODD[-2:], "doc_id long, text string")
     assert packing.pack(docs, path).filter("start = 0").count() == 2
