@@ -1,3 +1,5 @@
+from importlib.resources import files
+
 from regiostat.llm import licences
 from tests.llm.odd import odd_documents
 
@@ -15,7 +17,19 @@ def test_wordings_lines_and_whole_texts(spark):
     assert licences.find_licences(odd, known).count() == licences.find_licences(odd.limit(0), known).count() == 0
 
 
+def test_full_texts(spark):
+    texts = {f.name.removesuffix(".txt"): f.read_text("utf-8") for f in (files("regiostat.llm") / "licence_texts").iterdir()}
+    texts |= {key: f"{licences.NAMES[key][0]}\n\nCopyright (c) 2020, Somebody\nAll rights reserved.\n\n{text}" for key, text in licences.TEXTS.items()}  # made up for the test
+    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "MPL-2.0"} <= set(texts)
+    docs = spark.createDataFrame([(key, "  " + text.replace("\n", "\r\n")) for key, text in texts.items()], "doc_id string, text string")
+    known = spark.createDataFrame(licences.known_licences(), "licence string, text string")
+    got = licences.find_licences(docs, known).filter("line is null").collect()
+    assert sorted((r.doc_id, r.licence) for r in got) == sorted((key, key) for key in texts)
+
+
 def test_given_notices(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
-    notices = docs.selectExpr("doc_id", "explode(split(text, '\n')) line").filter("line rlike '^(This work is l|L|R)(icensed|eleased) under'").count()
-    assert licences.document_licences(spark, sf001).filter("line is not null").count() >= notices > 0
+    lines = docs.selectExpr("doc_id", "posexplode(split(text, '\n')) as (line, own)")
+    notices = {(r.doc_id, r.line) for r in lines.filter("own rlike '(?i)licen[cs]e|rights reserved|copyright'").collect()}
+    found = licences.document_licences(spark, sf001).filter("line is not null").collect()
+    assert {(r.doc_id, r.line) for r in found} == notices and len(notices) > 0
