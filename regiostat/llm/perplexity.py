@@ -2,8 +2,10 @@
 
 Frequent words, and the endings that stand for all rarer words, are dealt to
 classes by exchange: each moves to the class that makes the training text most
-likely, until few move.  A word's probability is that of its class after the
-class before it, times the word's share of its class.
+likely, until few move.  Then each rarer word goes to the class that fits the
+classes around it best; only words that training text lacks keep the class of
+their ending.  A word's probability is that of its class after the class before
+it, times the word's share of its class.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from regiostat.llm.textbytes import chunks, running, stretch, word_bounds
 from regiostat.llm.totals import summed
 from regiostat.session import new_table_path
 
-#: Words that move between classes on their own; all others move with the words of the same ending.
+#: Words that move between classes one by one, the end of a text included; rarer ones are placed once classes stand.
 SINGLE_WORDS = 1024
 ENDINGS = 384
 CLASSES = 48
@@ -81,35 +83,26 @@ def exchange(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = SWEEPS) ->
 
 @dataclass
 class ClassModel:
-    """``single`` words in ascending order with their units; the class of each unit; logarithms to base 10."""
+    """All training ``words`` with their count ``n`` and class ``home``; the class of each ending; size, words and log10 of the weight of the classes."""
 
-    single: np.ndarray
-    unit: np.ndarray
-    home: np.ndarray
-    follow: np.ndarray
+    words: DataFrame
+    endings: np.ndarray
     share_of: np.ndarray
     total: int
     distinct: int
 
-    def units(self, word: np.ndarray, ending: np.ndarray) -> np.ndarray:
-        return units_of(word, ending, self.single, self.unit)
-
-    def score(self, word: np.ndarray, ending: np.ndarray, first: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Unigram and class-based log probability of each text, given how often training text has each token."""
-        home = self.home[self.units(word, ending)]
-        before = np.roll(home, 1)
-        before[first[:-1]] = self.home[self.units(np.array([END]), np.array([0]))[0]]
-        seen = np.log10(count + UNSEEN)
-        base = seen - np.log10(self.total + UNSEEN * (self.distinct + 1))
-        own = self.follow[before, home] + seen - self.share_of[home]
-        return np.add.reduceat(base, first[:-1]), np.add.reduceat(own, first[:-1])
-
 
 def units_of(word: np.ndarray, ending: np.ndarray, single: np.ndarray, unit: np.ndarray) -> np.ndarray:
-    if not len(single):
-        return SINGLE_WORDS + ending
+    """The unit of each word: its own if it is one of the ``single`` words, else that of its ending after those."""
     at = np.minimum(np.searchsorted(single, word), len(single) - 1)
-    return np.where(single[at] == word, unit[at], SINGLE_WORDS + ending)
+    return np.where(single[at] == word, unit[at], len(single) + ending)
+
+
+def previous(own: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """What stands before each token; texts start as after an end."""
+    before = np.roll(own, 1)
+    before[first[:-1]] = own[-1]
+    return before
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -126,46 +119,87 @@ def count_words(texts: DataFrame) -> DataFrame:
     return found.groupBy("word").agg(F.min("ending").alias("ending"), F.sum("n").alias("n"))
 
 
-def train(texts: DataFrame, counts: DataFrame) -> ClassModel:
-    """Learn classes from the column ``text`` and its words' ``counts``."""
-    top = counts.orderBy(F.desc("n"), "word").limit(SINGLE_WORDS).select("word").collect()
-    single = np.array([r.word for r in top], np.int64).astype(np.uint64)
+def place(texts: DataFrame, single: np.ndarray, unit: np.ndarray, home: np.ndarray, joint: np.ndarray) -> DataFrame:
+    """``word``, ``n`` and class ``home`` of every word that isn't ``single``, by the classes before and after it."""
+    after = np.log((joint + UNSEEN) / (joint.sum(axis=0) + UNSEEN * CLASSES))
+    before = np.log((joint + UNSEEN) / (joint.sum(axis=1, keepdims=True) + UNSEEN * CLASSES)).T
+
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, buf, offsets in chunks(batch.column(0)):
+                word, ending, first = tokens(buf, offsets)
+                units = units_of(word, ending, single, unit)
+                own = home[units]
+                rare = np.flatnonzero(units >= len(single))
+                if len(rare):
+                    word, around = word[rare], (previous(own, first) * CLASSES + np.roll(own, -1))[rare]
+                    order = np.lexsort((around, word))
+                    word, around = word[order], around[order]
+                    new = np.flatnonzero(np.r_[True, (word[1:] != word[:-1]) | (around[1:] != around[:-1])])
+                    yield pa.RecordBatch.from_arrays([pa.array(word[new].astype(np.int64)), pa.array(around[new].astype(np.int16)),
+                                                      pa.array(np.diff(np.r_[new, len(word)]).astype(np.int32))], ["word", "around", "n"])
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held = batch.column(2)
+            row = np.repeat(np.arange(len(batch)), np.diff(held.offsets.to_numpy())) * CLASSES
+            around, n = (held.flatten().field(k).to_numpy() for k in (0, 1))
+            sides = [np.bincount(row + side, n, len(batch) * CLASSES).reshape(-1, CLASSES) for side in np.divmod(around.astype(np.int64), CLASSES)]
+            best = (sides[0] @ after + sides[1] @ before).argmax(axis=1)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(best.astype(np.int32))], ["word", "n", "home"])
+
+    found = texts.select("text").mapInArrow(neighbours, "word bigint, around smallint, n int").repartition("word")
+    return found.groupBy("word", "around").agg(F.sum("n").alias("n")).groupBy("word").agg(
+        F.sum("n").alias("total"), F.collect_list(F.struct("around", "n")).alias("held")).mapInArrow(choose, "word bigint, n bigint, home int")
+
+
+def train(texts: DataFrame, counts: DataFrame, singles: int = SINGLE_WORDS) -> ClassModel:
+    """Learn the classes of all words from the column ``text`` and its words' ``counts``."""
+    spark = texts.sparkSession
+    is_end = F.col("word") == int(END)
+    top = counts.filter(is_end).collect() + counts.filter(~is_end).orderBy(F.desc("n"), "word").limit(singles - 1).collect()
+    single = np.array([r.word for r in top] or [int(END)], np.int64).astype(np.uint64)
     unit = np.argsort(single)
     single = single[unit]
-    size = SINGLE_WORDS + ENDINGS
+    size = len(single) + ENDINGS
 
     def count(batch: pa.RecordBatch, total: np.ndarray) -> None:
         for _, _, buf, offsets in chunks(batch.column(0)):
             word, ending, first = tokens(buf, offsets)
             own = units_of(word, ending, single, unit)
-            before = np.roll(own, 1)
-            before[first[:-1]] = own[-1]  # texts start as after an end
-            total[:size * size] += np.bincount(before * size + own, minlength=size * size)
+            total[:size * size] += np.bincount(previous(own, first) * size + own, minlength=size * size)
 
     pairs = summed(texts.select("text"), count, size * size).reshape(size, size)
     home = exchange(pairs)
     member = np.eye(CLASSES)[home]
-    joint = member.T @ pairs @ member
-    follow = np.log10((joint + UNSEEN) / (joint.sum(axis=1, keepdims=True) + UNSEEN * CLASSES))
-    places = texts.sparkSession.createDataFrame([(int(np.int64(w)), int(u)) for w, u in zip(single.astype(np.int64), unit)] or [(0, -1)], "word bigint, unit int")
-    by = counts.join(F.broadcast(places), "word", "left").groupBy(F.coalesce("unit", F.col("ending") + SINGLE_WORDS).alias("unit")).agg(
-        F.sum("n").alias("n"), F.count("*").alias("words")).filter("unit >= 0").collect()  # one row a unit
+    frequent = spark.createDataFrame([(r.word, r.n, int(home[k])) for k, r in enumerate(top)], "word bigint, n bigint, home int")
+    path = new_table_path(spark, "word_classes")
+    place(texts, single, unit, home, member.T @ pairs @ member).union(frequent).write.parquet(path)
+    words = spark.read.parquet(path)
     total, distinct = np.zeros(CLASSES), np.zeros(CLASSES)
-    for r in by:
-        total[home[r.unit]] += r.n
-        distinct[home[r.unit]] += r.words
-    return ClassModel(single, unit, home, follow, np.log10(total + UNSEEN * (distinct + 1)), int(total.sum()), int(distinct.sum()))
+    for r in words.groupBy("home").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():  # one row a class
+        total[r.home], distinct[r.home] = r.n, r.words
+    return ClassModel(words, home[len(single):], np.log10(total + UNSEEN * (distinct + 1)), int(total.sum()), int(distinct.sum()))
 
 
-def score(documents: DataFrame, counts: DataFrame, model: ClassModel, block: Column) -> DataFrame:
+def classes_in(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The classes of all tokens in a column of bytes, and where each text's start."""
+    first = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1].astype(np.int64)
+    return np.frombuffer(column.buffers()[2], np.uint8)[first[0]:first[-1]].astype(np.int64), first - first[0]
+
+
+def score(documents: DataFrame, model: ClassModel, block: Column, training: Column | None = None) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score`` of every document.
 
-    ``block`` groups documents that are scored together; their texts and the
-    counts of just their words meet in one task, so a block should hold some
-    megabytes.  A null or empty text is its end alone.  Repeated rows are all
-    scored, and other columns are ignored.
+    How classes follow one another is learnt from the documents marked as
+    ``training``, or all.  ``block`` groups documents that are scored together; their
+    texts and just their words of the model meet in one task, so a block should
+    hold some megabytes.  A null or empty text is its end alone.  Repeated rows
+    are all scored, and other columns are ignored.
     """
-    own = documents.select(block.alias("block"), "doc_id", "text")
+    spark = documents.sparkSession
+    own = documents.select(block.alias("block"), "doc_id", "text", (F.lit(True) if training is None else training).alias("training"))
+    endings, share_of, total, distinct = model.endings, model.share_of, model.total, model.distinct
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, np.ndarray] = {}
@@ -181,21 +215,48 @@ def score(documents: DataFrame, counts: DataFrame, model: ClassModel, block: Col
     def answer(texts: pa.Table, known: pa.Table) -> pa.Table:
         word = known.column("word").to_numpy().astype(np.uint64)
         order = np.argsort(word)
-        word, n = word[order], known.column("n").to_numpy()[order]
-        out = []
-        for first, end, buf, offsets in chunks(texts.column("text")):
+        word, n, home = word[order], known.column("n").to_numpy()[order], known.column("home").to_numpy()[order]
+        out, classes = [], []
+        for _, _, buf, offsets in chunks(texts.column("text")):
             found, ending, starts = tokens(buf, offsets)
-            at = np.minimum(np.searchsorted(word, found), max(len(word) - 1, 0))
-            count = np.where(word[at] == found, n[at], 0) if len(word) else np.zeros(len(found), np.int64)
-            base, classed = model.score(found, ending, starts, count)
-            out.append((np.diff(starts), np.add.reduceat((count > 0).astype(np.int64), starts[:-1]), base, classed))
+            count, own = np.zeros(len(found), np.int64), endings[ending]
+            if len(word):
+                at = np.minimum(np.searchsorted(word, found), len(word) - 1)
+                hit = word[at] == found
+                count, own = np.where(hit, n[at], 0), np.where(hit, home[at], own)
+            seen = np.log10(count + UNSEEN)
+            base = seen - np.log10(total + UNSEEN * (distinct + 1))
+            sums = [np.add.reduceat(x, starts[:-1]) for x in ((count > 0).astype(np.int64), base, seen - share_of[own])]
+            out.append((np.diff(starts), *sums))
+            classes.append(pa.Array.from_buffers(pa.binary(), len(starts) - 1, [
+                None, pa.py_buffer(starts.astype(np.int32)), pa.py_buffer(own.astype(np.uint8))]))
         columns = [np.concatenate(x) for x in zip(*out)] if out else [np.zeros(0, np.int64)] * 2 + [np.zeros(0)] * 2
-        return pa.table([texts.column("doc_id"), *map(pa.array, columns)], ["doc_id", "n_tokens", "n_known", "base_score", "score"])
+        return pa.table([texts.column("doc_id"), texts.column("training"), *map(pa.array, columns), pa.chunked_array(classes, pa.binary())],
+                        ["doc_id", "training", "n_tokens", "n_known", "base_score", "share", "classes"])
 
     wanted = own.select("block", "text").mapInArrow(ask, "block bigint, word bigint")
-    known = wanted.join(counts.select("word", "n"), "word").select("block", "word", "n")
-    return own.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
-        answer, "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double")
+    known = wanted.join(model.words, "word").select("block", "word", "n", "home")
+    path = new_table_path(spark, "text_classes")
+    own.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
+        answer, "doc_id bigint, training boolean, n_tokens bigint, n_known bigint, base_score double, share double, classes binary").write.parquet(path)
+    classed = spark.read.parquet(path)
+
+    def count(batch: pa.RecordBatch, total: np.ndarray) -> None:
+        if len(batch):
+            own, first = classes_in(batch.column(0))
+            total[:CLASSES * CLASSES] += np.bincount(previous(own, first) * CLASSES + own, minlength=CLASSES * CLASSES)
+
+    joint = summed(classed.filter("training").select("classes"), count, CLASSES * CLASSES, np.int64).reshape(CLASSES, CLASSES)
+    follow = np.log10((joint + UNSEEN) / (joint.sum(axis=1, keepdims=True) + UNSEEN * CLASSES))
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                own, first = classes_in(batch.column(5))
+                full = np.add.reduceat(follow[previous(own, first), own], first[:-1]) + batch.column(4).to_numpy()
+                yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(full)], ["doc_id", "n_tokens", "n_known", "base_score", "score"])
+
+    return classed.drop("training").mapInArrow(finish, "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double")
 
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -209,5 +270,5 @@ def document_scores(spark: SparkSession, root: str) -> DataFrame:
     model = train(training, counts)
     # Documents that lie together in a file are scored together, in two blocks for each split.
     block = F.xxhash64("_metadata.file_path", "_metadata.file_block_start", F.pmod(F.hash("doc_id"), F.lit(2)))
-    found = score(documents, counts, model, block)
+    found = score(documents, model, block, ~held_out)
     return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score")
