@@ -31,6 +31,16 @@ def cell_lat(code) -> Column:
     ) / F.lit(1.5)
 
 
+def cell_row(code: str) -> Column:
+    """How many cells an 8-digit cell code lies north of the grid's origin."""
+    return F.expr(f"80 * int(substr({code}, 1, 2)) + 10 * int(substr({code}, 5, 1)) + int(substr({code}, 7, 1))")
+
+
+def cell_column(code: str) -> Column:
+    """How many cells an 8-digit cell code lies east of the grid's origin."""
+    return F.expr(f"80 * int(substr({code}, 3, 2)) + 10 * int(substr({code}, 6, 1)) + int(substr({code}, 8, 1))")
+
+
 def ring_edges(rings: str) -> Column:
     """All edges of all rings of one polygon part, as (x1, y1, x2, y2) structs.
 

@@ -10,9 +10,10 @@ map-side and never sorted inside one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from regiostat.functions.geo import cell_column, cell_row
 from regiostat.functions.text import plain_number, round1
 
 RESIDENTS = "0010"
@@ -162,3 +163,27 @@ def allocation_misses(estimates: DataFrame, mart: DataFrame, table: str = CONTRO
     return j.filter(
         F.abs(F.col("estimated") - F.col("official")) > F.col("meshes") * 0.5 + 1
     ).select("city_code", "meshes", "estimated", "official")
+
+
+TRADE_AREA_SUMS = {"residents": "nighttime_population", "daytime_population": "daytime_population",
+                   "employees": "employees", "establishments": "establishments"}
+
+
+def trade_areas(estimates: DataFrame, reach: int = 2) -> DataFrame:
+    """Sums over the cells around every cell of a daytime estimate, itself included.
+
+    A cell's surroundings reach ``reach`` cells in each direction, across blocks
+    and municipalities; missing cells and NULL figures add nothing.  Sums run
+    along rows first, where each cell adds to the places within reach whether
+    they hold a cell or not, and then along columns, so no cell meets its
+    neighbours one by one.
+    """
+    sums = [F.coalesce(F.col(c), F.lit(0)).cast("long").alias(name) for name, c in TRADE_AREA_SUMS.items()]
+    cells = estimates.select("mesh_code", cell_row("mesh_code").alias("row"), cell_column("mesh_code").alias("column"), *sums, F.lit(1).cast("long").alias("cells"))
+    names = [*TRADE_AREA_SUMS, "cells"]
+    spread = cells.select("*", F.explode(F.sequence(F.lit(-reach), F.lit(reach))).alias("step"))
+    along = spread.groupBy("row", (F.col("column") + F.col("step")).alias("column")).agg(
+        F.max(F.when(F.col("step") == 0, F.col("mesh_code"))).alias("mesh_code"), *(F.sum(c).alias(c) for c in names))
+    # A column of the grid has some thousand rows at most, from one pole to the other.
+    near = Window.partitionBy("column").orderBy("row").rangeBetween(-reach, reach)
+    return along.select("mesh_code", *(F.sum(c).over(near).alias(c) for c in names)).filter("mesh_code is not null")

@@ -255,8 +255,7 @@ def fill_down(df: DataFrame, partition: str, order: str, columns: Sequence[str],
         *[F.last(f"_blk_{c}", ignorenulls=True).over(carry_w).alias(f"_carry_{c}")
           for c in columns],
     )
-    # One row per (partition, block): a sheet of a million rows has ten.
-    joined = local.join(F.broadcast(carry), [partition, "_block"], "left")
+    joined = local.join(carry, [partition, "_block"], "left")
     return joined.select(
         *df.columns,
         *[F.coalesce(f"_local_{c}", f"_carry_{c}").alias(f"{c}_filled") for c in columns],
@@ -284,15 +283,14 @@ def code_changes(sheet_rows: DataFrame, codes: DataFrame) -> DataFrame:
         F.min("row_no").alias("_header")
     )
     files = cleaned.select("file").distinct()
-    # One row per sheet file.
-    checked = files.join(F.broadcast(headers), "file", "left").select(
+    checked = files.join(headers, "file", "left").select(
         "file",
         F.when(F.col("_header").isNull(),
                F.raise_error(F.concat(F.lit("code-change sheet without a header row: "),
                                       F.col("file"))))
         .otherwise(F.col("_header")).alias("_header"),
     )
-    body = cleaned.join(F.broadcast(checked), "file", "inner").filter(
+    body = cleaned.join(checked, "file", "inner").filter(
         F.col("row_no") > F.col("_header")
     ).drop("_header")
     filled = fill_down(body, "file", "row_no", ["c0", "c3", "c4"])
@@ -328,70 +326,62 @@ def code_changes(sheet_rows: DataFrame, codes: DataFrame) -> DataFrame:
     )
 
 
+def _follow(links: DataFrame) -> DataFrame:
+    """Where following ``links`` (``code``, ``at``, ``steps``) ends, with the steps to there and the ``least`` code on the way.
+
+    Every code jumps to where its target has got to, so jumps double each round.
+    Codes whose target is no ``code`` have arrived.  Those that lead into a cycle
+    never arrive; once jumps are longer than there are codes, all of them are on it.
+    """
+    ways = links.withColumn("least", F.col("code")).withColumn("arrived", F.lit(False)).checkpoint()
+    reach, codes = 1, ways.count()
+    while True:
+        onward = ways.select(*[F.col(c).alias(f"_{c}") for c in ("code", "at", "steps", "least")])
+        ways = ways.join(onward, F.col("at") == F.col("_code"), "left").select(
+            "code", F.coalesce("_at", "at").alias("at"), (F.col("steps") + F.coalesce("_steps", F.lit(0))).alias("steps"),
+            F.least("least", "_least").alias("least"), F.col("_code").isNull().alias("arrived")).checkpoint()
+        reach *= 2
+        if reach >= codes or ways.filter(~F.col("arrived")).isEmpty():
+            return ways
+
+
 def code_crosswalk(changes: DataFrame, as_of: str) -> DataFrame:
     """Resolve every old code to its current successor by following code changes.
 
     Edges are distinct (old, new) pairs of non-deleted records up to ``as_of``.
-    A walk stops at a split (two or more successors), a cycle (a code seen
+    A walk stops at a split (two or more successors), a cycle (a code met
     before on the walk) or a code without edges: dead end if that code was
-    deleted, else resolved to it.  All walks advance together, one join per
-    step against the per-code successor table; the state is checkpointed each
-    step so the lineage stays short.
+    deleted, else resolved to it.  ``steps`` counts the edges followed, with the
+    one that leads back to a code met before.
     """
     ensure_checkpoint_dir(changes.sparkSession)
     # The records are read by several steps below; checkpointing them once keeps
     # the sheet parsing from running again for each.
-    recs = changes.filter(F.col("effective_date") <= F.to_date(F.lit(as_of))).checkpoint()
-    edges = recs.filter(
-        F.col("old_code").isNotNull() & F.col("new_code").isNotNull()
-        & ~F.col("is_code_deleted") & (F.col("new_code") != F.col("old_code"))
-    ).select("old_code", "new_code").distinct()
-    nodes = edges.groupBy(F.col("old_code").alias("_code")).agg(
-        F.count(F.lit(1)).alias("_n_succ"), F.min("new_code").alias("_succ")
-    )
-    deleted = recs.filter(F.col("is_code_deleted") & F.col("old_code").isNotNull()).select(
-        F.col("old_code").alias("_code")
-    ).distinct().withColumn("_deleted", F.lit(True))
-    # Codes have five digits, so both per-code tables stay below 100,000 rows.
-    info = nodes.join(deleted, "_code", "full").cache()
-
-    state = recs.filter(F.col("old_code").isNotNull()).select(
-        F.col("old_code").alias("old_code")
-    ).distinct().select(
-        "old_code", F.col("old_code").alias("_cur"), F.lit(0).alias("steps"),
-        F.array(F.col("old_code")).alias("_path"),
-    ).checkpoint()
-    finished_parts = []
-    # A walk never repeats a code, so every walk ends.
-    while True:
-        step = state.join(F.broadcast(info), F.col("_cur") == F.col("_code"), "left")
-        n = F.coalesce(F.col("_n_succ"), F.lit(0))
-        status = (
-            F.when(n >= 2, "split")
-            .when((n == 1) & F.array_contains("_path", F.col("_succ")), "cycle")
-            .when(n == 0, F.when(F.coalesce(F.col("_deleted"), F.lit(False)), "dead_end")
-                  .otherwise("resolved"))
-        )
-        step = step.withColumn("status", status)
-        # Each finished part depends only on the checkpointed state of its step.
-        finished_parts.append(step.filter(F.col("status").isNotNull()).select(
-            "old_code",
-            F.when(F.col("status") == "resolved", F.col("_cur")).alias("final_code"),
-            F.col("steps").cast("int").alias("steps"),
-            "status",
-        ))
-        state = step.filter(F.col("status").isNull()).select(
-            "old_code", F.col("_succ").alias("_cur"), (F.col("steps") + 1).alias("steps"),
-            F.concat("_path", F.array(F.col("_succ"))).alias("_path"),
-        ).checkpoint()
-        if state.isEmpty():
-            break
-    done = finished_parts[0]
-    for part in finished_parts[1:]:
-        done = done.unionByName(part)
-    result = done.checkpoint()
-    info.unpersist()
-    return result
+    recs = changes.filter(F.col("effective_date") <= F.to_date(F.lit(as_of))).select(
+        "old_code", "new_code", "is_code_deleted").filter(F.col("old_code").isNotNull()).checkpoint()
+    moved = F.col("new_code").isNotNull() & ~F.col("is_code_deleted") & (F.col("new_code") != F.col("old_code"))
+    codes = recs.groupBy(F.col("old_code").alias("code")).agg(
+        F.countDistinct(F.when(moved, F.col("new_code"))).alias("successors"), F.min(F.when(moved, F.col("new_code"))).alias("at"),
+        F.max("is_code_deleted").alias("deleted"))
+    links = codes.filter("successors = 1").select("code", "at", F.lit(1).alias("steps"))
+    ways = _follow(links)
+    on_cycle = ways.filter(~F.col("arrived")).select(F.col("at").alias("code")).distinct()
+    if not on_cycle.isEmpty():
+        # Codes that lead to a cycle end where they meet it, and go once round from there.
+        round_trips = ways.join(on_cycle, "code", "left_semi").select("code", "least")
+        round_trips = round_trips.join(round_trips.groupBy("least").agg(F.count("*").alias("around")), "least").select("code", "around")
+        ways = _follow(links.join(on_cycle, "code", "left_anti")).select("code", "at", "steps").union(
+            on_cycle.select("code", F.col("code").alias("at"), F.lit(0).alias("steps")))
+        ways = ways.join(round_trips.withColumnRenamed("code", "at"), "at", "left")
+    else:
+        ways = ways.withColumn("around", F.lit(None).cast("long"))
+    ends = codes.select(F.col("code").alias("end"), "successors", "deleted")
+    walks = codes.select("code").join(ways.select("code", "at", "steps", "around"), "code", "left").withColumn("end", F.coalesce("at", "code")).join(ends, "end", "left")
+    status = (F.when(F.col("around").isNotNull(), "cycle").when(F.col("successors") > 1, "split")
+              .when(F.coalesce("deleted", F.lit(False)), "dead_end").otherwise("resolved"))
+    return walks.select(
+        F.col("code").alias("old_code"), F.when(status == "resolved", F.col("end")).alias("final_code"),
+        (F.coalesce("steps", F.lit(0)) + F.coalesce("around", F.lit(0))).cast("int").alias("steps"), status.alias("status"))
 
 
 def series_across_mergers(facts: DataFrame, walks: DataFrame, codes: DataFrame) -> DataFrame:

@@ -170,6 +170,27 @@ def indicator_search(items: DataFrame, text: str, k: int = 20) -> DataFrame:
     )
 
 
+def title_index(rows: DataFrame, title: str) -> DataFrame:
+    """For every character and pair of neighbouring characters (``gram``), the distinct titles that hold it.
+
+    Written sorted by ``gram``, the index answers a search from a few row groups
+    however long the catalog is.
+    """
+    titles = rows.select(F.col(title).alias("title")).filter(F.length("title") > 0).distinct()
+    places = F.sequence(F.lit(1), F.length("title"))
+    grams = F.flatten(F.array(F.transform(places, lambda i: F.substring("title", i, F.lit(1))), F.transform(places, lambda i: F.substring("title", i, F.lit(2)))))
+    return titles.select(F.explode(F.array_distinct(grams)).alias("gram"), "title")
+
+
+def titles_with(index: DataFrame, text: str) -> DataFrame:
+    """The titles in an index that contain ``text``: those with all of its pairs, checked by the text itself."""
+    grams = sorted({text[k:k + 2] for k in range(max(len(text) - 1, 1))})
+    if not text:
+        return index.select("title").distinct()
+    hits = index.filter(F.col("gram").isin(grams)).groupBy("title").agg(F.count("*").alias("_n"))
+    return hits.filter((F.col("_n") == len(grams)) & F.col("title").contains(text)).select("title")
+
+
 def items_per_table(items: DataFrame) -> DataFrame:
     """Distinct non-derived item codes per table title."""
     return (

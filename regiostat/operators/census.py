@@ -44,43 +44,32 @@ def area_level(code) -> F.Column:
     return expr
 
 
-def current_census(landed: DataFrame) -> DataFrame:
-    """Per key (topic, cat01, cat02, area) the latest delivered row."""
-    merged = latest_per_key(keys_present(landed, CENSUS_KEY), CENSUS_KEY, columns=CURRENT_CENSUS_COLUMNS)
-    return merged.select(*CURRENT_CENSUS_COLUMNS)
-
-
 CENSUS_MART_COLUMNS = (
     "topic", "area", "area_name", "area_level", "cat01", "category_name", "cat02", "secrecy",
     "unit", "value",
 )
 
 
+CENSUS_NAMES = {"area_name": "area_metadata", "category_name": "cat01_metadata", "secrecy": "cat02_metadata"}
+
+
+def current_census(landed: DataFrame) -> DataFrame:
+    """Per key (topic, cat01, cat02, area) the latest delivered row, with names instead of metadata, which is longer to merge."""
+    named = keys_present(landed, CENSUS_KEY).withColumns({name: meta_name(c) for name, c in CENSUS_NAMES.items()})
+    return latest_per_key(named, CENSUS_KEY, columns=(*CENSUS_NAMES, "unit", "value"))
+
+
 def census_marts(current: DataFrame) -> DataFrame:
-    """Labelled census rows of all four topics, stacked, with the area level."""
-    return current.select(
-        "topic",
-        "area",
-        meta_name("area_metadata").alias("area_name"),
-        area_level("area").alias("area_level"),
-        "cat01",
-        meta_name("cat01_metadata").alias("category_name"),
-        "cat02",
-        meta_name("cat02_metadata").alias("secrecy"),
-        "unit",
-        plain_number("value").alias("value"),
-    )
+    """Labelled census rows of all four topics, stacked, with the area level; metadata is read if the rows have no names yet."""
+    if "area_name" not in current.columns:
+        current = current.withColumns({name: meta_name(c) for name, c in CENSUS_NAMES.items()})
+    return current.withColumns({"area_level": area_level("area"), "value": plain_number("value")}).select(*CENSUS_MART_COLUMNS)
 
 
-def topic_table(marts: DataFrame, topic: str) -> DataFrame:
-    """One topic's published table: its label column, and ``sex`` for the age table."""
-    t = marts.filter(F.col("topic") == topic).select(
-        "area", "area_name", "area_level", "cat01",
-        F.col("category_name").alias(TOPIC_LABELS[topic]), "cat02", "secrecy", "unit", "value",
-    )
-    if topic == "age":
-        t = t.withColumn("sex", F.col("secrecy"))
-    return t
+def topic_columns(topic: str) -> dict[str, str]:
+    """The columns of one topic's published table and where they come from: its own label column, and ``sex`` for the age table."""
+    shown = {TOPIC_LABELS[topic] if c == "category_name" else c: c for c in CENSUS_MART_COLUMNS if c != "topic"}
+    return shown | ({"sex": "secrecy"} if topic == "age" else {})
 
 
 def _age_small_areas(marts: DataFrame, prefix: str | None = None) -> DataFrame:
@@ -181,3 +170,30 @@ def household_share(marts: DataFrame, part: str = "0050", total: str = TOTAL_CAT
         F.sum(F.when(F.col("cat01") == part, F.col("value"))).alias("part_households"))
     return per_area.filter("_listed").select(
         "area", "area_name", "households", "part_households", share_pct("part_households", "households").alias("pct"))
+
+
+#: Shares of a small area's profile: topic, part and name; the whole is the topic's total.
+PROFILE_SHARES = (("age", "0190", "pct_65plus"), ("household", "0050", "pct_couples_with_children"), ("housing", "0020", "pct_owned"))
+
+
+def small_area_profiles(marts: DataFrame, boundary: DataFrame) -> DataFrame:
+    """One profile per mapped small area from all census topics.
+
+    Suppressed rows say nothing, so they are left out.  ``top_industry`` is the
+    largest one above 0, of equal ones the smallest code.  Small areas without
+    census rows keep NULLs; ``density`` is per km² and needs an area above 0.
+    """
+    figures = marts.filter(F.col("cat02") != SUPPRESSED).groupBy("area", "topic", "cat01").agg(F.sum("value").alias("value"))
+
+    def figure(topic: str, category: str) -> F.Column:
+        return F.max(F.when((F.col("topic") == topic) & (F.col("cat01") == category), F.col("value")))
+
+    industry = (F.col("topic") == "industry") & (F.col("cat01") != TOTAL_CATEGORY) & (F.col("value") > 0)
+    profile = figures.groupBy(F.col("area").alias("key_code")).agg(
+        figure("age", TOTAL_CATEGORY).alias("population"),
+        *[(100 * figure(topic, part) / F.nullif(figure(topic, TOTAL_CATEGORY), F.lit(0.0))).alias(name) for topic, part, name in PROFILE_SHARES],
+        F.min_by("cat01", F.when(industry, F.struct(-F.col("value"), "cat01"))).alias("top_industry"))
+    mapped = boundary.filter(F.length("key_code") > 2).groupBy("key_code").agg((F.sum("area_m2") / 1_000_000).alias("_km2"))
+    density = F.when(F.col("_km2") > 0, F.col("population") / F.col("_km2"))
+    return mapped.join(profile, "key_code", "left").select(
+        "key_code", "population", density.alias("density"), *[name for _, _, name in PROFILE_SHARES], "top_industry")

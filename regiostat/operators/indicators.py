@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regiostat.functions.text import first_year, meta_name, plain_number
@@ -241,21 +241,13 @@ def hierarchy_additivity(mart: DataFrame, rel_tol: float = 1e-9) -> DataFrame:
     Status: no_parent, no_children, partition (equal within tolerance), subset
     (parent larger) or exceeds.
     """
-    grain = ["table_name", "cat01_parent", "area", "time_name"]
-    children = (
-        mart.filter(F.col("cat01_parent").isNotNull())
-        .groupBy(*grain)
-        .agg(F.sum("value").alias("children_sum"))
-    )
-    # A parent code is always five characters, so only those rows can match.
-    parents = (
-        mart.filter(F.col("value").isNotNull() & (F.length("cat01") == 5))
-        .groupBy("table_name", F.col("cat01").alias("cat01_parent"), "area", "time_name")
-        .agg(F.max("value").alias("parent_value"))
-        .select(*[F.col(c).alias("_p_" + c) for c in grain], "parent_value")
-    )
-    cond = [children[c].eqNullSafe(parents["_p_" + c]) for c in grain]
-    joined = children.join(parents, cond, "left")
+    # Each row counts once for its parent and, if its code can be one, once as a parent: codes of parents have five characters.
+    roles = F.array(F.struct(F.col("cat01_parent").alias("cat01_parent"), F.lit(True).alias("child")), F.struct(F.col("cat01").alias("cat01_parent"), F.lit(False).alias("child")))
+    rows = mart.select("table_name", "area", "time_name", "value", F.inline(F.filter(
+        roles, lambda r: r["cat01_parent"].isNotNull() & (r["child"] | (F.length(r["cat01_parent"]) == 5)))))
+    joined = rows.groupBy("table_name", "cat01_parent", "area", "time_name").agg(
+        F.max("child").alias("_has_child"), F.sum(F.when(F.col("child"), F.col("value"))).alias("children_sum"),
+        F.max(F.when(~F.col("child"), F.col("value"))).alias("parent_value")).filter("_has_child")
     diff = F.col("parent_value") - F.col("children_sum")
     tol = F.lit(rel_tol) * F.greatest(F.lit(1.0), F.abs("parent_value"))
     status = (
@@ -283,18 +275,12 @@ def fanout_report(staged: DataFrame, mart: DataFrame) -> DataFrame:
     ).filter(F.col("staged_rows") != F.col("mart_rows"))
 
 
-def coverage_bound_violations(coverage: DataFrame) -> DataFrame:
-    """Coverage rows with a NULL or inverted year bound, or no years."""
-    bad = (
-        F.col("min_year").isNull()
-        | F.col("max_year").isNull()
-        | (F.col("min_year") > F.col("max_year"))
-        | (F.col("year_count") < 1)
-    )
-    return coverage.filter(bad).select(
-        "table_name", "cat01", "min_year", "max_year", "year_count"
-    )
+def coverage_out_of_bounds() -> Column:
+    """Whether a coverage row has a NULL or inverted year bound, or no years."""
+    return (F.col("min_year").isNull() | F.col("max_year").isNull()
+            | (F.col("min_year") > F.col("max_year")) | (F.col("year_count") < 1))
 
 
-def pick_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return df.select(*columns)
+def coverage_bound_violations(coverage: DataFrame) -> DataFrame:
+    """Coverage rows with a NULL or inverted year bound, or no years."""
+    return coverage.filter(coverage_out_of_bounds()).select("table_name", "cat01", "min_year", "max_year", "year_count")

@@ -13,7 +13,6 @@ from __future__ import annotations
 import hashlib
 import json
 import re
-import time
 import uuid
 from collections.abc import Sequence
 from functools import reduce
@@ -107,7 +106,7 @@ class KeyedStore:
     def _data_path(self) -> str:
         return f"{self.path}/data"
 
-    _LOG_SCHEMA = ("batch_id STRING, version STRING, partitions STRING, committed_at DOUBLE, "
+    _LOG_SCHEMA = ("batch_id STRING, version STRING, partitions STRING, number BIGINT, "
                    "loads STRING, cursors STRING")
 
     def commits(self) -> DataFrame | None:
@@ -120,7 +119,7 @@ class KeyedStore:
     def _log_rows(self) -> list:
         log = self.commits()
         # One row per committed batch (a day's load): small enough to read whole.
-        return [] if log is None else sorted(log.collect(), key=lambda r: r.committed_at)
+        return [] if log is None else sorted(log.collect(), key=lambda r: r.number)
 
     def committed_batches(self) -> set[str]:
         """Batch ids already merged."""
@@ -140,15 +139,23 @@ class KeyedStore:
         return next((json.loads(r.cursors) for r in reversed(self._log_rows()) if r.cursors), {})
 
     def merge_new_loads(self, landed: DataFrame, load: str = "load_id") -> DataFrame | None:
-        """Merge the loads of ``landed`` that no commit names yet, whenever they arrive."""
-        new = loads_not_in(landed, self.merged_loads(), load)
-        if not new:
+        """Merge the loads of ``landed`` that no commit names yet, whenever they arrive.
+
+        Rows without a load come along with any new load, as merging them again changes nothing.
+        """
+        merged = self.merged_loads()
+        new = loads_not_in(landed, merged, load)
+        if not new and self.committed_batches():
             return self.current()
-        return self.merge(landed.filter(F.col(load).isin(new)), batch_name(new), new)
+        rows = landed.filter(F.col(load).isin(new) | F.col(load).isNull()) if merged else landed
+        return self.merge(rows, batch_name(new), new)
 
     def set_aside(self, batch_id: str) -> DataFrame:
         """Rows of a merged batch that had a NULL key column."""
-        return self.spark.read.parquet(f"{self.path}/_set_aside/{_safe_name(batch_id)}")
+        try:
+            return self.spark.read.parquet(f"{self.path}/_set_aside/{_safe_name(batch_id)}")
+        except AnalysisException:  # there were none
+            return self.current().limit(0)
 
     @staticmethod
     def _versions_of(rows) -> dict[tuple, str]:
@@ -194,16 +201,15 @@ class KeyedStore:
             return self._read(latest)
         columns = self.schema.fieldNames() if self.schema is not None else batch.columns
         incoming = keys_present(batch.select(*columns), self.keys)
-        # Rows with a NULL key column are set aside beside the store, never merged.
-        keys_missing(batch.select(*columns), self.keys).write.mode("overwrite").parquet(
-            f"{self.path}/_set_aside/{_safe_name(batch_id)}"
-        )
-        if self.partition_by:
-            # Distinct partition values of one batch: tables or topics, a few dozen.
-            touched = sorted(tuple(r) for r in incoming.select(*self.partition_by)
-                             .distinct().collect())
-        else:
-            touched = [] if incoming.isEmpty() else [()]
+        # Distinct partition values of one batch (tables or topics, a few dozen), and whether keys are whole or have a NULL.
+        whole = F.forall(F.array(*[F.col(k).isNotNull() for k in self.keys]), lambda x: x)
+        found = batch.select(*[F.col(c).alias(f"_{c}") for c in self.partition_by], whole.alias("whole")).distinct().collect()
+        touched = sorted(tuple(r)[:-1] for r in found if r.whole)
+        if not all(r.whole for r in found):
+            # Set aside beside the store, never merged.
+            keys_missing(batch.select(*columns), self.keys).write.mode("overwrite").parquet(
+                f"{self.path}/_set_aside/{_safe_name(batch_id)}"
+            )
         version = f"{_safe_name(batch_id)}-{uuid.uuid4().hex[:12]}"
         if touched:
             previous = self._read({p: latest[p] for p in touched if p in latest})
@@ -216,7 +222,7 @@ class KeyedStore:
                 .parquet(self._data_path)
             )
         self.spark.createDataFrame(
-            [(str(batch_id), version, json.dumps([list(p) for p in touched]), time.time(),
+            [(str(batch_id), version, json.dumps([list(p) for p in touched]), len(log) + 1,
               json.dumps([str(x) for x in loads]), None if cursors is None else json.dumps(cursors))],
             self._LOG_SCHEMA,
         ).coalesce(1).write.mode("append").parquet(self._log_path)

@@ -134,6 +134,20 @@ def boundary_measures(boundary: DataFrame,
     )
 
 
+def boundary_totals(boundary: DataFrame) -> DataFrame:
+    """The measures of every municipality, prefecture and of the nation from one pass over the small areas.
+
+    ``level`` tells what a row adds up, so a NULL code is a small area without
+    one and never a total.
+    """
+    codes = [F.col("prefecture_code"), F.col("city_code")]
+    sums = boundary.groupingSets([codes, codes[:1], []], *codes).agg(
+        F.grouping_id().alias("_level"), F.sum("jinko").alias("population"), F.sum("setai").alias("households"),
+        F.sum("area_m2").alias("area_m2"), F.count("*").alias("polygons"))
+    level = F.when(F.col("_level") == 0, "municipality").when(F.col("_level") == 1, "prefecture").otherwise("nation")
+    return sums.select(level.alias("level"), "prefecture_code", "city_code", "population", "households", "area_m2", "polygons")
+
+
 # ---------------------------------------------------------------------------
 # Grid statistics
 
@@ -178,9 +192,9 @@ def assign_cells(centroids: DataFrame, boundary: DataFrame, tile_cells: int = 1)
     Polygons are the published small areas with 9- or 11-character keys.  Each
     polygon part is cut into grid tiles of ``tile_cells`` x ``tile_cells`` 1 km
     cells over its bounding box; each centre falls in exactly one tile.  The
-    tile equi-join and a bounding-box filter give candidate (cell, part) pairs,
-    which then meet the part's edges (shuffled once per part, not once per
-    tile) for the exact test.  With several covering polygons the smallest
+    tile equi-join and a bounding-box filter give candidate (cell, part) pairs.
+    A part's edges are stored by row of tiles, and a cell only meets those that
+    cross its row: the others can't decide whether the part holds it.  With several covering polygons the smallest
     code wins; cells covered by none are absent.
     """
     tx = CELLS_PER_DEGREE_LON / tile_cells
@@ -220,9 +234,11 @@ def assign_cells(centroids: DataFrame, boundary: DataFrame, tile_cells: int = 1)
     candidates = cells.join(tiles, ["tile_x", "tile_y"], "inner").filter(
         F.col("lon").between(F.col("minx"), F.col("maxx"))
         & F.col("lat").between(F.col("miny"), F.col("maxy"))
-    ).select("mesh_code", "lon", "lat", "city_code", *part_key)
-    edges = parts.select(*part_key, "edges")
-    tested = candidates.join(edges, part_key, "inner").filter(covers_point("edges", "lon", "lat"))
+    ).select("mesh_code", "lon", "lat", "city_code", *part_key, "tile_y")
+    rows = parts.select(*part_key, "edges", F.explode(F.sequence(F.floor(F.col("miny") * ty), F.floor(F.col("maxy") * ty))).alias("tile_y"))
+    crossing = F.filter("edges", lambda e: (F.floor(F.least(e["y1"], e["y2"]) * ty) <= F.col("tile_y")) & (F.floor(F.greatest(e["y1"], e["y2"]) * ty) >= F.col("tile_y")))
+    edges = rows.select(*part_key, "tile_y", crossing.alias("edges"))
+    tested = candidates.join(edges, [*part_key, "tile_y"], "inner").filter(covers_point("edges", "lon", "lat"))
     return tested.groupBy("mesh_code").agg(F.min("city_code").alias("city_code"))
 
 

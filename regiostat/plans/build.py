@@ -7,8 +7,7 @@ scans to the result and prunes columns and pushes filters through all of it.
 
 from __future__ import annotations
 
-import time
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,13 +23,28 @@ def make_current(spark: SparkSession, name: str, path: str) -> None:
     The switch is one appended record, so readers see the old snapshot or the
     new one, never a part; files of older snapshots stay for jobs still reading them.
     """
-    spark.createDataFrame([(path, time.time_ns())], "path string, at long").coalesce(1).write.mode(
+    last = _last_switch(spark, name)
+    spark.createDataFrame([(path, last.number + 1 if last else 1)], SWITCHES).coalesce(1).write.mode(
         "append").parquet(f"{store_root(spark)}/{name}/_current")
 
 
+#: Snapshots that were made current; they are numbered, since clocks may run back.
+SWITCHES = "path string, number long"
+
+
+def _last_switch(spark: SparkSession, name: str):
+    try:
+        return spark.read.schema(SWITCHES).parquet(f"{store_root(spark)}/{name}/_current").orderBy(F.desc("number"), "path").first()
+    except AnalysisException:  # never published
+        return None
+
+
 def current_path(spark: SparkSession, name: str) -> str:
     """Where the current snapshot of ``name`` lies."""
-    return spark.read.parquet(f"{store_root(spark)}/{name}/_current").orderBy(F.desc("at"), "path").first().path
+    last = _last_switch(spark, name)
+    if last is None:
+        raise LookupError(f"{name} was never published under {store_root(spark)}")
+    return last.path
 
 
 def current_table(spark: SparkSession, name: str) -> DataFrame:
@@ -54,23 +68,6 @@ def publish(spark: SparkSession, df: DataFrame, name: str, partition_by=()) -> D
     return back.select(*df.columns)
 
 
-def publish_marts(spark: SparkSession, frames: dict[str, DataFrame],
-                  materialize=(), partition_by: dict[str, tuple] | None = None
-                  ) -> dict[str, DataFrame]:
-    """Publish named frames: costly ones as written tables, the rest as views.
-
-    Every name becomes a temporary view; names in ``materialize`` are written
-    first (with their partition columns) and the view reads the stored table.
-    """
-    out = {}
-    for name, df in frames.items():
-        if name in materialize:
-            df = publish(spark, df, name, (partition_by or {}).get(name, ()))
-        df.createOrReplaceTempView(name)
-        out[name] = df
-    return out
-
-
 def staged_table_list(spark: SparkSession, root: str) -> DataFrame:
     return cat.stage_table_list(read_landed(spark, root, "table_list"))
 

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from regiostat.operators import catalog as cat
 from regiostat.operators.indicators import INDICATOR_TABLE_IDS
+from regiostat.operators.merge import KeyedStore
 from regiostat.plans import build
+from regiostat.schemas import schema_of
+from regiostat.session import new_table_path
 from regiostat.sources.landed import read_landed
 
 # ---------------------------------------------------------------------------
@@ -69,17 +73,15 @@ def table_list_stage(spark: SparkSession, root: str) -> DataFrame:
     return build.publish(spark, build.staged_table_list(spark, root), "table_list_stage")
 
 
-def members_merge_load(spark: SparkSession, root: str) -> DataFrame:
-    """Merge all fetched dimension members into a fresh keyed member store."""
-    from regiostat.operators.merge import KeyedStore
-    from regiostat.schemas import schema_of
-    from regiostat.session import new_table_path
+def members_merge_load(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Merge fetched dimension members into the keyed member store, latest fetch winning.
 
-    store = KeyedStore(
-        spark, new_table_path(spark, "member_store"), keys=cat.MEMBER_KEY,
-        order=cat.MEMBER_ORDER, schema=schema_of("table_members"),
-    )
-    return store.merge(read_landed(spark, root, "table_members"), batch_id="backfill")
+    With a ``store`` folder only fetches that it doesn't hold yet are merged;
+    without one the job starts afresh.
+    """
+    keyed = KeyedStore(spark, store or new_table_path(spark, "member_store"), keys=cat.MEMBER_KEY,
+                       order=cat.MEMBER_ORDER, schema=schema_of("table_members"))
+    return keyed.merge_new_loads(read_landed(spark, root, "table_members"), "fetched_at")
 
 
 def stats_catalog_build(spark: SparkSession, root: str) -> DataFrame:
@@ -94,6 +96,14 @@ def item_catalog_build(spark: SparkSession, root: str) -> DataFrame:
     return build.item_catalog(spark, root)
 
 
+def title_index_build(spark: SparkSession, root: str) -> DataFrame:
+    """The index from characters to table titles and indicator names, written sorted so that a search reads little of it."""
+    catalog = cat.title_index(build.staged_table_list(spark, root), "title").withColumn("kind", F.lit("table"))
+    items = cat.title_index(build.item_catalog(spark, root), "item_name").withColumn("kind", F.lit("indicator"))
+    index = catalog.union(items).select("kind", "gram", "title")
+    return build.publish(spark, index.repartitionByRange("kind", "gram").sortWithinPartitions("kind", "gram"), "title_index")
+
+
 def catalog_search(spark: SparkSession, root: str, text: str = "数", axis: str | None = None,
                    k: int = 20) -> DataFrame:
     """Listed tables whose title contains the text, optionally having an axis."""

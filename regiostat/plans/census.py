@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from regiostat.operators import census as cen
 from regiostat.operators.merge import ShardedLoad
+from regiostat.plans import build
 from regiostat.plans.areas import municipalities
+from regiostat.plans.published import census_records, publish_names
 from regiostat.schemas import schema_of
-from regiostat.session import new_table_path
+from regiostat.session import new_table_path, store_root
 from regiostat.sources.landed import read_landed
 
 # ---------------------------------------------------------------------------
@@ -86,12 +88,8 @@ SELECT topic, cat01, cat02, area FROM census_marts WHERE area_level IS NULL
 # Jobs
 
 
-def census_current(spark: SparkSession, root: str) -> DataFrame:
-    return cen.current_census(read_landed(spark, root, "census_obs"))
-
-
 def census_marts(spark: SparkSession, root: str) -> DataFrame:
-    return cen.census_marts(census_current(spark, root))
+    return cen.census_marts(cen.current_census(read_landed(spark, root, "census_obs")))
 
 
 def census_shard_load(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
@@ -109,10 +107,10 @@ def census_shard_load(spark: SparkSession, root: str, store: str | None = None)
 
 
 def census_marts_build(spark: SparkSession, root: str) -> DataFrame:
-    """The four labelled census tables, stacked; each is also exposed as a view."""
-    marts = census_marts(spark, root)
-    for topic in cen.CENSUS_TOPICS:
-        cen.topic_table(marts, topic).createOrReplaceTempView(f"census_small_area_{topic}")
+    """The four labelled census tables, written as one and published as ``census_small_area_<topic>``."""
+    marts = build.publish(spark, census_marts(spark, root), "census_marts", ("topic",))
+    columns = {topic: cen.topic_columns(topic) for topic in cen.CENSUS_TOPICS}
+    publish_names(spark, store_root(spark), census_records(build.current_path(spark, "census_marts"), marts, columns))
     return marts
 
 

@@ -118,3 +118,8 @@ def day_night_diff_bottom(spark: SparkSession, root: str, k: int = 20) -> DataFr
         "mesh_code", "city_code", "nighttime_population", "daytime_population",
         "daytime_night_diff",
     )
+
+
+def trade_area_population(spark: SparkSession, root: str, reach: int = 2) -> DataFrame:
+    """Residents, daytime population and jobs within ``reach`` cells of every 1 km cell."""
+    return al.trade_areas(_estimates(spark, root), reach)

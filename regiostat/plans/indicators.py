@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regiostat.operators import indicators as ind
+from regiostat.operators.history import value_history
 from regiostat.operators.merge import (
     KeyedStore,
     batch_name,
@@ -18,8 +19,9 @@ from regiostat.operators.merge import (
     rows_past_cursors,
 )
 from regiostat.plans import build
+from regiostat.plans.published import indicator_records, publish_names
 from regiostat.schemas import schema_of
-from regiostat.session import new_table_path
+from regiostat.session import new_table_path, store_root
 from regiostat.sources.landed import read_landed
 
 # ---------------------------------------------------------------------------
@@ -49,22 +51,18 @@ QUALIFY row_number() OVER (PARTITION BY o.table_name, o.tab, o.cat01, o.area, o.
 # Jobs
 
 
-def indicator_merge_load(spark: SparkSession, root: str) -> DataFrame:
-    """Merge every landed indicator row into a fresh keyed indicator store.
+def indicator_merge_load(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Merge landed indicator rows into the keyed indicator store.
 
     The store is partitioned by table_name.  Landed rows with a NULL key column
     are set aside; the rest are merged with "greatest load, then greatest row
-    id" per key, which is why replaying any load changes nothing.
+    id" per key, which is why replaying any load changes nothing.  With a
+    ``store`` folder only loads that it doesn't hold yet are merged; without one
+    the job starts afresh.
     """
-    landed = read_landed(spark, root, "stat_obs")
-    store = KeyedStore(
-        spark,
-        new_table_path(spark, "indicator_store"),
-        keys=ind.INDICATOR_KEY,
-        partition_by=("table_name",),
-        schema=schema_of("stat_obs"),
-    )
-    return store.merge(landed, batch_id=f"landed-{root.rstrip('/').rsplit('/', 1)[-1]}")
+    keyed = KeyedStore(spark, store or new_table_path(spark, "indicator_store"), keys=ind.INDICATOR_KEY,
+                       partition_by=("table_name",), schema=schema_of("stat_obs"))
+    return keyed.merge_new_loads(read_landed(spark, root, "stat_obs"))
 
 
 CURSOR_STORE_COLUMNS = ("table_name", "tab", "cat01", "area", "time", "unit", "value", "load_id", "row_id")
@@ -119,12 +117,17 @@ class IndicatorCursorLoad:
         return self.load(landed.filter(F.col("load_id").isin(new)), name, full_reload, new)
 
 
+def indicator_history_build(spark: SparkSession, root: str) -> DataFrame:
+    """Every published value of each observation with the loads between which it held, written as a table."""
+    history = value_history(read_landed(spark, root, "stat_obs"))
+    return build.publish(spark, history, "indicator_history", ("table_name",))
+
+
 def indicator_marts_build(spark: SparkSession, root: str) -> DataFrame:
-    """The 22 labelled indicator tables, stacked, each also exposed as a view."""
-    mart = build.indicator_mart(spark, root)
-    for name in ind.INDICATOR_TABLES:
-        mart.filter(F.col("table_name") == name).createOrReplaceTempView(name)
-    return mart
+    """The 22 labelled indicator tables, written as one stacked table and each published by its name."""
+    marts = build.publish(spark, build.indicator_mart(spark, root), "indicator_marts", ("table_name",))
+    publish_names(spark, store_root(spark), indicator_records(build.current_path(spark, "indicator_marts"), marts))
+    return marts
 
 
 def item_lookup_build(spark: SparkSession, root: str) -> DataFrame:

@@ -12,11 +12,12 @@ a check with violations stops the run like a failure.
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from regiostat.operators import allocation as al
@@ -28,9 +29,10 @@ from regiostat.operators import prices as pr
 from regiostat.operators import spatial as sp
 from regiostat.operators.merge import KeyedStore, ShardedLoad
 from regiostat.plans.indicators import IndicatorCursorLoad
+from regiostat.plans.published import TableRecord, census_records, indicator_records, publish_names, row_counts
 from regiostat.plans.spatial import ESTABLISHMENT_BLOCKS, GRID_BLOCKS, POPULATION_BLOCKS
 from regiostat.schemas import schema_of
-from regiostat.session import new_table_path
+from regiostat.session import new_table_path, store_root
 from regiostat.sources.landed import read_landed
 from regiostat.sources.ndjson import ndjson_roundtrip
 
@@ -40,13 +42,15 @@ LOG_SCHEMA = "run_id STRING, step STRING, kind STRING, status STRING, rows BIGIN
 class DailyRefresh:
     """One daily update of every published table from the landed tables under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, home: str, run_id: str = "daily",
-                 strict: bool = False):
+    def __init__(self, spark: SparkSession, root: str, home: str, run_id: str,
+                 strict: bool = False, stores: str | None = None):
         self.spark = spark
         self.root = root
         self.home = home.rstrip("/")
         self.run_id = run_id
+        self.stores = stores or f"{self.home}/stores"
         self.strict = strict
+        self._broken: dict[str, int] = {}
 
     # -- bookkeeping --------------------------------------------------------
 
@@ -80,12 +84,12 @@ class DailyRefresh:
         Builds read a store's latest committed version directly, so the daily
         run never copies a store.
         """
-        s, h = self.spark, self.home
+        s = self.spark
         stores = {
-            "indicator_store": lambda: IndicatorCursorLoad(s, f"{h}/stores/indicators").store,
-            "price_store": lambda: KeyedStore(s, f"{h}/stores/prices", pr.PRICE_KEY,
+            "indicator_store": lambda: IndicatorCursorLoad(s, f"{self.stores}/indicators").store,
+            "price_store": lambda: KeyedStore(s, f"{self.stores}/prices", pr.PRICE_KEY,
                                               schema=schema_of("price_obs")),
-            "member_store": lambda: KeyedStore(s, f"{h}/stores/members", cat.MEMBER_KEY,
+            "member_store": lambda: KeyedStore(s, f"{self.stores}/members", cat.MEMBER_KEY,
                                                cat.MEMBER_ORDER,
                                                schema=schema_of("table_members")),
             "census_store": lambda: self._sharded("census_store").store,
@@ -102,19 +106,28 @@ class DailyRefresh:
 
     def _sharded(self, step: str) -> ShardedLoad:
         table, keys, partition_by = self._SHARDS[step]
-        return ShardedLoad(self.spark, f"{self.home}/stores/{step}", keys,
+        return ShardedLoad(self.spark, f"{self.stores}/{step}", keys,
                            partition_by=partition_by, schema=schema_of(table))
 
     def table(self, step: str) -> DataFrame:
         st = self.store(step)
         return st.current() if st is not None else self.spark.read.parquet(self.path(step))
 
-    def _publish(self, step: str, df: DataFrame, partition_by=()) -> int:
-        writer = df.write.mode("overwrite")
+    def _publish(self, step: str, df: DataFrame, partition_by=(), rules: dict[str, Column] | None = None) -> int:
+        """Write a step's table; its rows, and those that break one of the ``rules``, are counted on the way."""
+        seen = Observation()
+        broken = [F.count_if(rule).alias(check) for check, rule in (rules or {}).items()]
+        writer = df.observe(seen, F.count("*").alias("rows"), *broken).write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(step))
-        return self.table(step).count()
+        counts = seen.get
+        self._broken |= {check: counts[check] for check in rules or {}}
+        return counts["rows"]
+
+    def _check(self, name: str, violations: Callable[[], DataFrame]) -> int:
+        """What was counted while the table was written; a resumed run looks at the table."""
+        return self._broken[name] if name in self._broken else violations().count()
 
     # -- steps ---------------------------------------------------------------
 
@@ -122,13 +135,12 @@ class DailyRefresh:
         return read_landed(self.spark, self.root, name)
 
     def steps(self) -> list[tuple[str, str, Callable[[], int]]]:
-        s, h = self.spark, self.home
+        s = self.spark
 
-        def publish(step: str, df: DataFrame, partition_by=()) -> int:
-            return self._publish(step, df, partition_by)
+        publish = self._publish
 
         def indicators() -> int:
-            loader = IndicatorCursorLoad(s, f"{h}/stores/indicators")
+            loader = IndicatorCursorLoad(s, f"{self.stores}/indicators")
             # An empty store is filled with every row; cursors hold from then on.
             first = not loader.store.committed_batches()
             return loader.load_new(self._landed("stat_obs"), full_reload=first).count()
@@ -156,19 +168,22 @@ class DailyRefresh:
             ("indicator_marts", lambda: publish("indicator_marts", ind.indicator_mart(
                 ind.stage_indicators(t("indicator_store")), t("item_lookup")), ("table_name",))),
             ("series_coverage", lambda: publish("series_coverage",
-                                              ind.series_coverage(t("indicator_marts")))),
+                                              ind.series_coverage(t("indicator_marts")),
+                                              rules={"check_coverage_bounds": ind.coverage_out_of_bounds()})),
             ("stats_catalog", lambda: publish("stats_catalog", cat.stats_catalog(
                 t("table_list"), t("member_store")))),
             ("item_catalog", lambda: publish("item_catalog", cat.item_catalog(
                 t("table_list"), t("member_store")))),
             ("price_index", lambda: publish("price_index", pr.price_index(t("price_store")))),
             ("census_marts", lambda: publish("census_marts", cen.census_marts(
-                t("census_store").select(*cen.CURRENT_CENSUS_COLUMNS)), ("topic",))),
+                t("census_store").select(*cen.CURRENT_CENSUS_COLUMNS)), ("topic",),
+                {"check_area_levels": F.col("area_level").isNull()})),
             ("small_area", lambda: publish("small_area", sp.boundary_small_areas(
                 self._landed("area_polygons")))),
             ("mesh_1km", lambda: publish("mesh_1km", sp.grid_boundary(
                 self._landed("mesh_polygons")))),
             ("daytime_population_mesh_1km", self._daytime),
+            ("named_tables", self._name_tables),
         ]
         checks = [
             ("check_area_levels", lambda: cen.unknown_area_levels(t("census_marts"))),
@@ -207,7 +222,7 @@ class DailyRefresh:
              ("grid_establishment_store", "load", sharded("grid_establishment_store")),
              ("area_codes", "load", codes)]
             + [(n, "build", f) for n, f in builds]
-            + [(n, "check", (lambda f=f: f().count())) for n, f in checks]
+            + [(n, "check", (lambda n=n, f=f: self._check(n, f))) for n, f in checks]
         )
 
     def _daytime(self) -> int:
@@ -221,19 +236,38 @@ class DailyRefresh:
         return self._publish("daytime_population_mesh_1km",
                              al.daytime_mart(al.allocate(combined, controls)))
 
+    #: Tables published under the names of their steps.
+    NAMED = ("daytime_population_mesh_1km", "small_area", "mesh_1km", "municipality", "municipality_change",
+             "price_index", "item_catalog", "series_coverage", "stats_catalog")
+
+    def _name_tables(self) -> int:
+        """Let any session open this run's tables by name under ``home``; the last run's stay in place until then."""
+        own = [TableRecord(name, self.path(name), self.table(name).schema.json()) for name in self.NAMED]
+        records = [*own, *indicator_records(self.path("indicator_marts"), self.table("indicator_marts")),
+                   *census_records(self.path("census_marts"), self.table("census_marts"))]
+        publish_names(self.spark, self.home, records)
+        return len(records)
+
     # -- running -------------------------------------------------------------
 
-    def run(self) -> DataFrame:
-        """Run the steps not yet done in this run; stop at the first failure.
+    #: Neighbouring builds that don't read one another's tables.
+    TOGETHER = (("table_list", "municipality_change", "municipality"),
+                ("stats_catalog", "item_catalog", "price_index", "census_marts", "small_area", "mesh_1km"))
+
+    def run(self, kinds: Sequence[str] = ("load", "build", "check")) -> DataFrame:
+        """Run the steps of these ``kinds`` not yet done in this run; stop at the first failure.
 
         Loads fill stores of their own and checks only read published tables,
-        so each of the two groups runs as concurrent Spark jobs.  Builds read
-        one another's tables and run in order.
+        so each of the two groups runs as concurrent Spark jobs, and so do
+        builds that don't need each other.
         """
         done = self._done()
-        todo = [step for step in self.steps() if step[0] not in done]
-        loads, builds, checks = ([s for s in todo if s[1] == kind] for kind in ("load", "build", "check"))
-        for group in (loads, *([b] for b in builds), checks):
+        groups: dict = {}
+        for step in self.steps():
+            name, kind, _ = step
+            if name not in done and kind in kinds:
+                groups.setdefault(next((g for g in self.TOGETHER if name in g), name if kind == "build" else kind), []).append(step)
+        for group in groups.values():
             self._run_together(group)
         return self.log()
 
@@ -253,10 +287,24 @@ class DailyRefresh:
                 raise RuntimeError(f"check {name} found {rows} violations")
 
 
-def daily_refresh(spark: SparkSession, root: str, run_id: str = "daily", home: str | None = None) -> DataFrame:
+def daily_refresh(spark: SparkSession, root: str, run_id: str | None = None, home: str | None = None) -> DataFrame:
     """Run the whole daily update and return its step log.
 
     With a ``home`` folder the stores of earlier runs are kept up and a stopped
-    run is resumed; without one everything is built afresh.
+    run is resumed; then ``run_id`` names the run, such as its day, since a run
+    skips what a run of its name has done.  Without one everything is built afresh.
+    """
+    if home and not run_id:
+        raise ValueError("a refresh that keeps its folder needs a run_id")
+    return DailyRefresh(spark, root, home or new_table_path(spark, "daily_refresh"), run_id or "once").run()
+
+
+def publish_marts(spark: SparkSession, root: str, place: str | None = None) -> DataFrame:
+    """Build every table of the dataset afresh and publish it by name under ``place``, replacing the last publication.
+
+    Returns each table's name and number of rows, read back by name.  Any later
+    session opens them with ``published.open_table(spark, place, name)``.
     """
-    return DailyRefresh(spark, root, home or new_table_path(spark, "daily_refresh"), run_id).run()
+    place = place or f"{store_root(spark)}/published"
+    DailyRefresh(spark, root, place, uuid.uuid4().hex, stores=new_table_path(spark, "publication")).run(("load", "build"))
+    return row_counts(spark, place)

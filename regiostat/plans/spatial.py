@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from regiostat.functions.geo import geometry_wkt as wkt_of
 from regiostat.functions.text import share_pct
 from regiostat.operators import spatial as sp
+from regiostat.operators.census import small_area_profiles
 from regiostat.operators.merge import ShardedLoad
+from regiostat.operators.outlines import municipal_outlines
+from regiostat.plans import build
 from regiostat.plans.census import CENSUS_MART_CTES, census_marts
 from regiostat.schemas import schema_of
 from regiostat.session import new_table_path
@@ -242,11 +245,16 @@ def boundary_measures(spark: SparkSession, root: str,
     return sp.boundary_measures(boundary(spark, root), dims)
 
 
+def boundary_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Population, households, land area and polygons of every municipality, prefecture and the nation."""
+    return sp.boundary_totals(boundary(spark, root))
+
+
 def leaf_choropleth(spark: SparkSession, root: str, part: str = "0190", total: str = "0010",
                     min_base: float = 500, prefix: str = "01", k: int = 20) -> DataFrame:
     """The ageing rate of each leaf small area beside its polygon as WKT, top k."""
     b = boundary(spark, root).filter(F.col("key_code").startswith(prefix))
-    polys = b.select("key_code", "area_name", wkt_of("geometry").alias("wkt"))
+    polys = b.select("key_code", "area_name", "geometry")
     marts = census_marts(spark, root).filter(
         (F.col("topic") == "age") & F.col("cat01").isin(part, total)
         & F.col("area").startswith(prefix)
@@ -259,9 +267,9 @@ def leaf_choropleth(spark: SparkSession, root: str, part: str = "0190", total: s
         F.col("population") >= min_base
     )
     out = joined.select(
-        "key_code", "area_name", share_pct("_p", "population").alias("pct"), "population", "wkt"
-    )
-    return out.orderBy(F.desc_nulls_last("pct"), "key_code").limit(k)
+        "key_code", "area_name", share_pct("_p", "population").alias("pct"), "population", "geometry"
+    ).orderBy(F.desc_nulls_last("pct"), "key_code").limit(k)
+    return out.select("key_code", "area_name", "pct", "population", wkt_of("geometry").alias("wkt"))
 
 
 def city_small_areas(spark: SparkSession, root: str, prefecture_code: str | None = None,
@@ -330,3 +338,13 @@ def check_shard_coverage(spark: SparkSession, root: str, population: int = POPUL
 def population_density(spark: SparkSession, root: str) -> DataFrame:
     """People per square kilometre by small area and municipality."""
     return sp.population_density(boundary_small_area_build(spark, root))
+
+
+def municipal_outlines_build(spark: SparkSession, root: str) -> DataFrame:
+    """One outline per municipality, dissolved from the published small areas and written as a table."""
+    return build.publish(spark, municipal_outlines(boundary(spark, root)), "municipal_outlines")
+
+
+def small_area_profile_build(spark: SparkSession, root: str) -> DataFrame:
+    """Population, density, age, households, tenure and main industry of every mapped small area, written as a table."""
+    return build.publish(spark, small_area_profiles(census_marts(spark, root), boundary(spark, root)), "small_area_profiles")

@@ -10,6 +10,8 @@ which files were taken, so a restart picks up only new files.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -47,7 +49,8 @@ def start_indicator_refresh(
     stream = reader.parquet(landing_dir)
 
     def merge_batch(batch: DataFrame, epoch_id: int) -> None:
-        store.merge(batch, batch_id=f"epoch-{epoch_id:012d}")
+        # A new checkpoint counts its batches from 0 again, so numbers alone would look merged already.
+        store.merge(batch, batch_id=f"epoch-{epoch_id:012d}-{uuid.uuid4().hex}")
 
     writer = stream.writeStream.foreachBatch(merge_batch).option(
         "checkpointLocation", checkpoint_dir

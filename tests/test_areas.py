@@ -199,7 +199,7 @@ def _walk(records, as_of):
             if len(nxt) == 1:
                 n = next(iter(nxt))
                 if n in seen:
-                    out[start] = (None, steps, "cycle")
+                    out[start] = (None, steps + 1, "cycle")
                     break
                 cur, steps = n, steps + 1
                 seen.add(cur)
@@ -222,6 +222,9 @@ def test_crosswalk_matches_brute_force(spark):
         (d, "01060", "01061", False), (d, "01060", "01061", False),      # repeated edge
         (late, "01003", "01004", False),                                 # after as_of
         (d, None, "01070", False),                                       # new area
+        (d, "02001", "02002", False), (d, "02002", "02003", False),      # a way into a cycle of three
+        (d, "02003", "02004", False), (d, "02004", "02005", False), (d, "02005", "02003", False),
+        *((d, f"03{k:03}", f"03{k + 1:03}", False) for k in range(70)),  # a long chain
     ]
     changes = spark.createDataFrame(
         [(day, "01", "甲県", old, None, new, None, dl, None) for day, old, new, dl in records],
@@ -231,6 +234,7 @@ def test_crosswalk_matches_brute_force(spark):
     assert got == _walk(records, dt.date(2025, 12, 31))
     assert got["01001"] == ("01003", 2, "resolved")
     assert got["01030"] == (None, 1, "dead_end")
+    assert (got["01020"], got["02001"], got["03000"]) == ((None, 2, "cycle"), (None, 5, "cycle"), ("03070", 70, "resolved"))
 
 
 def test_counted_municipalities_skip_wards(spark):

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from regiostat.operators.merge import KeyedStore
 from regiostat.operators.prices import PRICE_KEY
 from regiostat.plans import census, indicators, spatial
-from regiostat.plans.refresh import DailyRefresh
+from regiostat.plans.catalog import members_merge_load
+from regiostat.plans.prices import price_merge_load
+from regiostat.plans.refresh import DailyRefresh, daily_refresh
 from regiostat.schemas import schema_of
 from regiostat.session import new_table_path
 from tests.helpers import rows_of_spark
@@ -90,6 +92,39 @@ def test_cursor_loads_resume_and_catch_up(spark, sf0001):
     assert late.store.cursors() == daily.store.cursors()
 
 
+def test_two_days_in_one_folder(spark, sf0001):
+    class LoadsOnly(DailyRefresh):
+        def steps(self):
+            return [step for step in super().steps() if step[0] == "price_store"]
+
+    with pytest.raises(ValueError, match="run_id"):
+        daily_refresh(spark, sf0001, home=new_table_path(spark, "nameless"))
+    home, root = new_table_path(spark, "two_days"), new_table_path(spark, "landing_prices")
+    landed, loads, _ = prices(spark, sf0001)
+    landed.filter(F.col("load_id") < loads[-1]).write.parquet(f"{root}/price_obs.parquet")
+    first = LoadsOnly(spark, root, home, "monday").run().first().rows
+    landed.filter(F.col("load_id") == loads[-1]).write.mode("append").parquet(f"{root}/price_obs.parquet")
+    second = LoadsOnly(spark, root, home, "tuesday")
+    assert second.run().first().rows == landed.select(*PRICE_KEY).distinct().count() >= first
+    assert second.store("price_store").merged_loads() == {str(x) for x in loads}
+
+
+@pytest.mark.parametrize("job, table, load", [
+    (indicators.indicator_merge_load, "stat_obs", "load_id"), (price_merge_load, "price_obs", "load_id"), (members_merge_load, "table_members", "fetched_at")])
+def test_loads_go_on_from_a_store(spark, sf0001, job, table, load):
+    """A second delivery is merged into what the first left, and a third run has nothing to do."""
+    landed = spark.read.parquet(f"{sf0001}/{table}.parquet")
+    last = landed.agg(F.max(load)).first()[0]
+    root, store = new_table_path(spark, "landing_again"), new_table_path(spark, "kept_store")
+    landed.filter(F.col(load) < last).write.parquet(f"{root}/{table}.parquet")
+    job(spark, root, store=store)
+    landed.filter(F.col(load) == last).write.mode("append").parquet(f"{root}/{table}.parquet")
+    merged = job(spark, root, store=store)
+    assert sorted(rows_of_spark(merged), key=repr) == sorted(rows_of_spark(job(spark, sf0001)), key=repr)
+    job(spark, root, store=store)
+    assert len(KeyedStore(spark, store, ()).committed_batches()) == 2
+
+
 def test_registered_loads_skip_what_a_store_holds(spark, sf0001):
     for job in (indicators.indicator_cursor_load, census.census_shard_load, spatial.grid_population_load):
         store = new_table_path(spark, "resumed")

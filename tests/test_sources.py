@@ -134,6 +134,13 @@ def test_release_links(spark):
     assert got[4] == (["https://example.org/p?x=1.csv"], [], False)
 
 
+def test_malformed_links_stay_as_written(spark):
+    # Made-up pages: a broken address among good ones, and a page whose own address is broken.
+    rows = [(1, "https://example.org/a/", '<a href="http://[a.csv">x</a> <a href="b.xlsx">y</a>'), (2, "http://[bad", '<a href="c.csv">x</a>')]
+    got = {r.page_id: (r.csv_links, r.xls_links, r.ok) for r in release_links(spark.createDataFrame(rows, "page_id BIGINT, url STRING, html STRING")).collect()}
+    assert got == {1: (["http://[a.csv"], ["https://example.org/a/b.xlsx"], True), 2: (["c.csv"], [], False)}
+
+
 def _zip(members):
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w") as zf:

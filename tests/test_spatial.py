@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -169,3 +171,30 @@ def test_allocation_conserves_city_totals(spark, sf001):
     assert joined
     for r in joined:
         assert r.s == pytest.approx(r.staying + r.commuting_in, rel=1e-9, abs=1e-6)
+
+
+def test_trade_areas_against_every_pair_of_cells(spark):
+    """Cells on both sides of block borders, some of them missing; figures are made up for the test."""
+    rng = random.Random(4)
+    codes = [f"{pp}{uu}{q}{v}{r}{w}" for pp, q in ((53, 6), (53, 7), (54, 0)) for uu, v in ((39, 7), (40, 0)) for r in range(10) for w in range(10) if rng.random() < 0.6]
+    rows = [(c, rng.randrange(90), None if rng.random() < 0.1 else rng.randrange(90), rng.randrange(9), 1) for c in codes]
+    cells = spark.createDataFrame(rows, "mesh_code string, nighttime_population long, daytime_population long, employees long, establishments long").repartition(5)
+
+    def place(c):
+        pp, uu, q, v, r, w = int(c[:2]), int(c[2:4]), *map(int, c[4:])
+        return 80 * pp + 10 * q + r, 80 * uu + 10 * v + w
+
+    for reach in (0, 1, 2):
+        want = {}
+        for a in rows:
+            near = [b for b in rows if all(abs(i - j) <= reach for i, j in zip(place(a[0]), place(b[0])))]
+            want[a[0]] = (*(sum(b[k] or 0 for b in near) for k in range(1, 5)), len(near))
+        got = al.trade_areas(cells, reach).collect()
+        assert len(got) == len(rows) and {r.mesh_code: tuple(r)[1:] for r in got} == want
+
+
+def test_trade_areas_of_the_daytime_estimate(spark, sf001):
+    from regiostat.plans import daytime
+
+    own = {r.mesh_code: (r.nighttime_population, r.daytime_population, r.employees, r.establishments, 1) for r in daytime.daytime_population_build(spark, sf001).collect()}
+    assert {r.mesh_code: tuple(r)[1:] for r in daytime.trade_area_population(spark, sf001, reach=0).collect()} == own

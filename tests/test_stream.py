@@ -33,3 +33,15 @@ def test_stream_restart_equals_batch(spark, sf001):
                       .select(*STREAM_COLUMNS).collect())
     assert sorted(tuple(r) for r in final.collect()) == expected
     assert sorted(tuple(r) for r in again.collect()) == expected
+
+
+def test_new_checkpoint_on_an_old_store_loses_nothing(spark, sf0001):
+    landed = read_landed(spark, sf0001, "stat_obs").orderBy("row_id").limit(60)
+    half = landed.orderBy("row_id").limit(30)
+    base = new_table_path(spark, "test_checkpoints")
+    half.coalesce(1).write.parquet(f"{base}/one")
+    landed.exceptAll(half).coalesce(1).write.parquet(f"{base}/two")
+    refreshed_store(spark, f"{base}/one", f"{base}/store", f"{base}/first")
+    final = refreshed_store(spark, f"{base}/two", f"{base}/store", f"{base}/second")
+    expected = latest_per_key(landed, INDICATOR_KEY).select(*STREAM_COLUMNS)
+    assert sorted(map(tuple, final.collect())) == sorted(map(tuple, expected.collect()))
