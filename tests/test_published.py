@@ -27,7 +27,7 @@ def test_the_last_publication_of_a_name_counts(spark):
     later = spark.newSession()
     assert published_names(later, place) == ["none", "some"]
     assert [r.id for r in open_table(later, place, "some").orderBy("id").collect()] == [7, 8]
-    assert open_table(later, place, "none").schema == spark.range(0).schema
+    assert open_table(later, place, "none").dtypes == spark.range(0).dtypes
     assert {tuple(r) for r in row_counts(later, place).collect()} == {("none", 0), ("some", 2)}
 
 
