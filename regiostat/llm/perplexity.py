@@ -3,8 +3,9 @@
 Frequent words, and the endings that stand for all rarer words, are dealt to
 classes by exchange: each moves to the class that makes the training text most
 likely, until few move.  Then each rarer word goes to the class that fits the
-classes around it best; only words that training text lacks keep the class of
-their ending.  A word's probability is that of its class after the class before
+classes around it best, and goes again as its neighbours' classes become known,
+until few move; only words that training text lacks keep the class of their
+ending.  A word's probability is that of its class after the class before
 it, times the word's share of its class.
 """
 
@@ -27,6 +28,10 @@ SINGLE_WORDS = 1024
 ENDINGS = 384
 CLASSES = 48
 SWEEPS = 4
+#: Times that rarer words are placed at most, and the share of their tokens that may still move.
+PLACINGS, MOVING = 3, 0.02
+#: Words whose own classes count when others are placed; still rarer ones count as their ending.
+NEIGHBOURS = 1 << 20
 #: The hash that stands for the end of a text.
 END = np.uint64(1)
 UNSEEN = 0.5
@@ -119,8 +124,32 @@ def count_words(texts: DataFrame) -> DataFrame:
     return found.groupBy("word").agg(F.min("ending").alias("ending"), F.sum("n").alias("n"))
 
 
-def place(texts: DataFrame, single: np.ndarray, unit: np.ndarray, home: np.ndarray, joint: np.ndarray) -> DataFrame:
-    """``word``, ``n`` and class ``home`` of every word that isn't ``single``, by the classes before and after it."""
+@dataclass
+class KnownClasses:
+    """The ``home`` of each of the sorted ``words``, and of each ending for all others."""
+
+    words: np.ndarray
+    home: np.ndarray
+    endings: np.ndarray
+
+    def of(self, word: np.ndarray, ending: np.ndarray) -> np.ndarray:
+        at = np.minimum(np.searchsorted(self.words, word), len(self.words) - 1)
+        return np.where(self.words[at] == word, self.home[at], self.endings[ending])
+
+
+def count_transitions(texts: DataFrame, known: KnownClasses) -> np.ndarray:
+    """How often each class follows each other one in the column ``text``."""
+    def count(batch: pa.RecordBatch, total: np.ndarray) -> None:
+        for _, _, buf, offsets in chunks(batch.column(0)):
+            word, ending, first = tokens(buf, offsets)
+            own = known.of(word, ending)
+            total[:CLASSES * CLASSES] += np.bincount(previous(own, first) * CLASSES + own, minlength=CLASSES * CLASSES)
+
+    return summed(texts.select("text"), count, CLASSES * CLASSES).reshape(CLASSES, CLASSES)
+
+
+def place(texts: DataFrame, single: np.ndarray, known: KnownClasses, joint: np.ndarray) -> DataFrame:
+    """``word``, ``n`` and class ``home`` of every word that isn't ``single``, by the classes before and after it; of equally good ones the first."""
     after = np.log((joint + UNSEEN) / (joint.sum(axis=0) + UNSEEN * CLASSES))
     before = np.log((joint + UNSEEN) / (joint.sum(axis=1, keepdims=True) + UNSEEN * CLASSES)).T
 
@@ -128,9 +157,8 @@ def place(texts: DataFrame, single: np.ndarray, unit: np.ndarray, home: np.ndarr
         for batch in batches:
             for _, _, buf, offsets in chunks(batch.column(0)):
                 word, ending, first = tokens(buf, offsets)
-                units = units_of(word, ending, single, unit)
-                own = home[units]
-                rare = np.flatnonzero(units >= len(single))
+                own = known.of(word, ending)
+                rare = np.flatnonzero(single[np.minimum(np.searchsorted(single, word), len(single) - 1)] != word)
                 if len(rare):
                     word, around = word[rare], (previous(own, first) * CLASSES + np.roll(own, -1))[rare]
                     order = np.lexsort((around, word))
@@ -153,6 +181,18 @@ def place(texts: DataFrame, single: np.ndarray, unit: np.ndarray, home: np.ndarr
         F.sum("n").alias("total"), F.collect_list(F.struct("around", "n")).alias("held")).mapInArrow(choose, "word bigint, n bigint, home int")
 
 
+def most_frequent(words: DataFrame, limit: int) -> DataFrame:
+    """The words with the largest ``n``, at most ``limit`` of them; words of about one frequency come together or not at all."""
+    step = F.floor(16 * F.log2("n"))
+    found, least = 0, None
+    for r in words.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():  # some hundred steps at most
+        found += r["count"]
+        if found > limit:
+            break
+        least = r.step
+    return words.filter(step >= least) if least is not None else words.limit(0)
+
+
 def train(texts: DataFrame, counts: DataFrame, singles: int = SINGLE_WORDS) -> ClassModel:
     """Learn the classes of all words from the column ``text`` and its words' ``counts``."""
     spark = texts.sparkSession
@@ -172,10 +212,22 @@ def train(texts: DataFrame, counts: DataFrame, singles: int = SINGLE_WORDS) -> C
     pairs = summed(texts.select("text"), count, size * size).reshape(size, size)
     home = exchange(pairs)
     member = np.eye(CLASSES)[home]
+    joint = member.T @ pairs @ member
+    known = KnownClasses(single, home[:len(single)][unit], home[len(single):])
     frequent = spark.createDataFrame([(r.word, r.n, int(home[k])) for k, r in enumerate(top)], "word bigint, n bigint, home int")
     path = new_table_path(spark, "word_classes")
-    place(texts, single, unit, home, member.T @ pairs @ member).union(frequent).write.parquet(path)
-    words = spark.read.parquet(path)
+    for k in range(PLACINGS):
+        place(texts, single, known, joint).union(frequent).write.parquet(f"{path}/{k}")
+        words = spark.read.parquet(f"{path}/{k}")
+        if k + 1 < PLACINGS:
+            found = most_frequent(words, NEIGHBOURS).toArrow()
+            word, n, own = (found.column(c).to_numpy() for c in ("word", "n", "home"))
+            order = np.argsort(word.astype(np.uint64))
+            word, n, own = word[order].astype(np.uint64), n[order], own[order].astype(np.int64)
+            if not len(word) or k and n[known.of(word, np.zeros(len(word), np.int64)) != own].sum() <= MOVING * n.sum():
+                break
+            known = KnownClasses(word, own, known.endings)
+            joint = count_transitions(texts, known)
     total, distinct = np.zeros(CLASSES), np.zeros(CLASSES)
     for r in words.groupBy("home").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():  # one row a class
         total[r.home], distinct[r.home] = r.n, r.words
@@ -246,7 +298,7 @@ def score(documents: DataFrame, model: ClassModel, block: Column, training: Colu
             own, first = classes_in(batch.column(0))
             total[:CLASSES * CLASSES] += np.bincount(previous(own, first) * CLASSES + own, minlength=CLASSES * CLASSES)
 
-    joint = summed(classed.filter("training").select("classes"), count, CLASSES * CLASSES, np.int64).reshape(CLASSES, CLASSES)
+    joint = summed(classed.filter("training").select("classes"), count, CLASSES * CLASSES).reshape(CLASSES, CLASSES)
     follow = np.log10((joint + UNSEEN) / (joint.sum(axis=1, keepdims=True) + UNSEEN * CLASSES))
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,19 +18,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regiostat.llm.textbytes import chunks, running, stretch
+from regiostat.llm.textbytes import chunks, mix, running, stretch
 from regiostat.session import new_table_path
 
 #: Bytes of the runs among which a window's sample is chosen.
 SAMPLE = 32
 #: Documents whose texts are in one task at a time.
 BLOCK_ROWS = 2000
+#: Samples that so many documents share are split by what surrounds them; they are counted in about so many of the documents that matter.
+CROWD, COUNTED = 64_000, 1000
+#: Crowded samples at most: any other one is too small a part of all to burden a task.
+CROWDED = 100_000
 
 
 def sampled_windows(buf: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray, ...]:
-    """Groups of neighbouring windows with one sample: text, first window, number of windows, hash of the sample, of all their bytes."""
+    """Groups of neighbouring windows with one sample: text, first window, number of windows, hash of the sample, two of all their bytes."""
     if len(buf) < n:
-        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),) * 2
+        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),) * 3
     sums = running(buf)
     at = np.arange(len(buf) - SAMPLE + 1)
     gram = stretch(sums, at, at + SAMPLE)
@@ -48,7 +52,12 @@ def sampled_windows(buf: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.nd
     new[1:] &= (sample[1:] != sample[:-1]) | ~inside[:-1]
     first = np.flatnonzero(new)
     ends = np.flatnonzero(inside & ~np.append(inside[1:] & ~new[1:], False)) + 1
-    return text[first], first - offsets[text[first]], ends - first, gram[sample[first]], stretch(sums, first, ends + n - 1)
+    return text[first], first - offsets[text[first]], ends - first, gram[sample[first]], stretch(sums, first, ends + n - 1), stretch(
+        running(buf, other=True), first, ends + n - 1)
+
+
+#: Surroundings that are settled as copies, and those of crowded samples.
+AGAIN, HOT = 1, 2
 
 
 def _batch(names: str, *columns: np.ndarray) -> pa.RecordBatch:
@@ -61,47 +70,74 @@ def _whole(batches: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
     return [np.concatenate(c) for c in zip(*parts)]
 
 
-def remove_repeats(documents: DataFrame, n: int = 100) -> DataFrame:
+def _spread(keys: np.ndarray, *more: np.ndarray) -> np.ndarray:
+    """Keys of their own for rows that needn't meet others, so that no key is crowded."""
+    for x in more:
+        keys = mix(keys + x.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    return keys
+
+
+def crowded_samples(documents: DataFrame, n: int, crowd: int) -> np.ndarray:
+    """Samples that about ``crowd`` documents share, counted in some of them; this only decides how work is split."""
+    share = max(1, crowd // COUNTED)
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, buf, offsets in chunks(batch.column(0)):
+                text, _, _, key, _, _ = sampled_windows(buf, offsets, n)
+                yield _batch("key", np.unique(np.stack([key.astype(np.int64), text]), axis=1)[0])
+
+    some = documents.filter(F.pmod(F.xxhash64("doc_id"), F.lit(share)) == 0).select("text")
+    counts = some.mapInArrow(keys, "key bigint").groupBy("key").count().filter(F.col("count") >= max(crowd // share, 2))
+    return np.sort(np.array([r.key for r in counts.orderBy(F.desc("count"), "key").limit(CROWDED).collect()], np.int64).astype(np.uint64))
+
+
+def remove_repeats(documents: DataFrame, n: int = 100, crowd: int = CROWD) -> DataFrame:
     """What each document keeps when every byte in an ``n``-byte string that also starts earlier goes.
 
     Earlier means in a document of smaller ``doc_id``, or before in the same
     one; strings never cross documents and are judged on the input.  Returns
     ``doc_id``, ``n_bytes``, ``spans`` (start, end of each removed stretch) and
     ``kept`` (the remaining bytes).  A null text is empty.  ``doc_id`` must be a
-    unique integer; other columns are ignored.
+    unique integer; other columns are ignored.  Samples that some ``crowd`` of
+    the documents share are dealt to many tasks.
     """
     spark = documents.sparkSession
     documents = documents.select("doc_id", "text")
     place = new_table_path(spark, "repeats")
 
+    crowded = crowded_samples(documents, n, crowd)
+
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, own = batch.column(0).to_numpy(), []
             for first, _, buf, offsets in chunks(batch.column(1)):
-                text, start, many, key, whole = sampled_windows(buf, offsets, n)
-                own.append((key, whole, ids[first + text], start, many))
-            key, whole, doc, start, many = (np.concatenate(c) for c in zip(*own))
-            # Copies within the batch are settled here; they travel under keys of their own, so that no key is crowded.
-            order = np.lexsort((start, doc, whole, key))
-            key, whole, doc, start, many = (c[order] for c in (key, whole, doc, start, many))
-            again = np.append(False, (key[1:] == key[:-1]) & (whole[1:] == whole[:-1])) if len(key) else np.zeros(0, bool)
-            key = np.where(again, whole + doc.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + start.astype(np.uint64), key)
-            yield _batch("key whole doc start many again", key, whole, doc, start, many, again)
+                text, start, many, key, whole, check = sampled_windows(buf, offsets, n)
+                own.append((key, whole, check, ids[first + text], start, many))
+            key, whole, check, doc, start, many = (np.concatenate(c) for c in zip(*own))
+            order = np.lexsort((start, doc, check, whole, key))
+            key, whole, check, doc, start, many = (c[order] for c in (key, whole, check, doc, start, many))
+            again = np.zeros(len(key), bool)
+            again[1:] = (key[1:] == key[:-1]) & (whole[1:] == whole[:-1]) & (check[1:] == check[:-1])
+            hot = np.isin(key, crowded)
+            # Copies within the batch are settled here; crowded samples only meet those with equal surroundings.
+            key = np.where(again, _spread(whole, doc, start), np.where(hot, _spread(key, whole), key))
+            yield _batch("key whole check doc start many state", key, whole, check, doc, start, many, np.where(again, AGAIN, hot * HOT))
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = _whole(batches)
         if not columns:
             return
-        done = columns[5] == 1
-        yield _batch("doc start many open", *(c[done] for c in columns[2:5]), np.zeros(done.sum()))
-        key, whole, doc, start, many = (c[~done] for c in columns[:5])
-        order = np.lexsort((start, doc, whole, key))
-        key, whole, doc, start, many = (c[order] for c in (key, whole, doc, start, many))
+        done = columns[6] == AGAIN
+        yield _batch("doc start many open", *(c[done] for c in columns[3:6]), np.zeros(done.sum()))
+        key, whole, check, doc, start, many, state = (c[~done] for c in columns)
+        order = np.lexsort((start, doc, check, whole, key))
+        key, whole, check, doc, start, many, state = (c[order] for c in (key, whole, check, doc, start, many, state))
         same = np.append(False, key[1:] == key[:-1])[:len(key)]
-        copy = same & np.append(False, whole[1:] == whole[:-1])[:len(key)]
+        copy = same & np.append(False, (whole[1:] == whole[:-1]) & (check[1:] == check[:-1]))[:len(key)]
         group = np.cumsum(~same) - 1
         kinds = np.bincount(group, ~copy)[group] if len(group) else np.zeros(0)
-        pick = copy | (kinds > 1)
+        pick = copy | (kinds > 1) | (state == HOT)
         yield _batch("doc start many open", doc[pick], start[pick], many[pick], ~copy[pick])
 
     blocks = 1 + documents.count() // BLOCK_ROWS
@@ -110,27 +146,34 @@ def remove_repeats(documents: DataFrame, n: int = 100) -> DataFrame:
         return rows.withColumn("block", F.pmod(F.xxhash64(key), F.lit(blocks))).groupBy("block")
 
     def windows(texts: pa.Table, found: pa.Table) -> pa.Table:
-        """The hash of every window whose sample has differing surroundings."""
+        """Two hashes of every window whose sample has differing surroundings; of equal ones only the first has to meet other blocks'."""
         doc, start, many = (found.column(c).to_numpy() for c in ("doc", "start", "many"))
         order = np.argsort(doc, kind="stable")
         doc, start, many = doc[order], start[order], many[order]
-        ids, out = texts.column("doc_id").to_numpy(), [(np.zeros(0, np.int64),) * 3]
+        ids, out = texts.column("doc_id").to_numpy(), [(np.zeros(0, np.int64),) * 4]
         for first, end, buf, offsets in chunks(texts.column("text")):
-            sums = running(buf)
+            sums, other = running(buf), running(buf, other=True)
             for k in range(first, end):
                 a, b = np.searchsorted(doc, [ids[k], ids[k] + 1])
                 if a < b:
                     at = np.repeat(start[a:b] - np.cumsum(many[a:b]) + many[a:b], many[a:b]) + np.arange(many[a:b].sum())
                     from_ = at + offsets[k - first]
-                    out.append((stretch(sums, from_, from_ + n).astype(np.int64), np.full(len(at), ids[k]), at))
-        return pa.table([pa.array(np.concatenate(c)) for c in zip(*out)], ["key", "doc", "start"])
+                    out.append((*(stretch(x, from_, from_ + n).astype(np.int64) for x in (sums, other)), np.full(len(at), ids[k]), at))
+        columns = [np.concatenate(c) for c in zip(*out)]
+        order = np.lexsort(columns[::-1])
+        key, check, doc, start = (c[order] for c in columns)
+        again = np.zeros(len(key), bool)
+        again[1:] = (key[1:] == key[:-1]) & (check[1:] == check[:-1])
+        key = np.where(again, _spread(key.astype(np.uint64), doc, start).astype(np.int64), key)
+        return pa.table([pa.array(c) for c in (key, check, doc, 2 * start + again)], ["key", "check", "doc", "place"])
 
     def later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = _whole(batches)
         if columns:
             order = np.lexsort(columns[::-1])
-            key, doc, start = (c[order] for c in columns)
-            again = np.append(False, key[1:] == key[:-1])
+            key, check, doc, place = (c[order] for c in columns)
+            start, again = place // 2, place % 2 == 1
+            again[1:] |= (key[1:] == key[:-1]) & (check[1:] == check[:-1])
             yield _batch("doc start many", doc[again], start[again], np.ones(again.sum()))
 
     def cut(texts: pa.Table, found: pa.Table) -> pa.Table:
@@ -149,10 +192,11 @@ def remove_repeats(documents: DataFrame, n: int = 100) -> DataFrame:
         return pa.Table.from_pylist([dict(zip(("doc_id", "n_bytes", "spans", "kept"), r)) for r in rows], pa.schema([
             ("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), ("kept", pa.binary())]))
 
-    samples = documents.mapInArrow(sample, "key bigint, whole bigint, doc bigint, start bigint, many bigint, again bigint")
+    samples = documents.mapInArrow(sample, "key bigint, whole bigint, check bigint, doc bigint, start bigint, many bigint, state bigint")
     samples.repartition("key").mapInArrow(settle, "doc bigint, start bigint, many bigint, open bigint").write.parquet(f"{place}/samples")
     settled = spark.read.parquet(f"{place}/samples")
-    unsure = by_block(documents, "doc_id").cogroup(by_block(settled.filter("open = 1"), "doc")).applyInArrow(windows, "key bigint, doc bigint, start bigint")
+    unsure = by_block(documents, "doc_id").cogroup(by_block(settled.filter("open = 1"), "doc")).applyInArrow(
+        windows, "key bigint, check bigint, doc bigint, place bigint")
     unsure.repartition("key").mapInArrow(later, "doc bigint, start bigint, many bigint").write.parquet(f"{place}/windows")
     found = settled.filter("open = 0").select("doc", "start", "many").union(spark.read.parquet(f"{place}/windows"))
     return by_block(documents, "doc_id").cogroup(by_block(found, "doc")).applyInArrow(

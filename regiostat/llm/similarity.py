@@ -22,27 +22,36 @@ from regiostat.llm.textbytes import chunks, shingles, words
 from regiostat.llm.totals import summed
 from regiostat.session import new_table_path
 
-#: Counters in which the corpus's shingles are counted to tell rare from frequent.
+#: The corpus's shingles share 2 to this many counters, which tell frequent ones from the rest.
 COUNTER_BITS = 21
 #: Short lists that two similar documents must meet on: so many, and one more for each so many shingles.
 MEETINGS, SHINGLES_A_MEETING = 3, 40
 #: Members up to which the pairs of a list are looked at one by one.
 SHORT_LIST = 24
-#: Documents of a neighbourhood searched in one task; larger ones are searched block against block.
-BLOCK = 6000
+#: Documents and shingles of a neighbourhood searched in one task; larger ones are searched block against block.
+BLOCK, BLOCK_SHINGLES = 6000, 3_000_000
+#: How much dearer it is to merge a list than to look a document up in it, from the published method's own measurements.
+PROBE_WEIGHT = 0.0085
+#: Documents looked up in lists at once.
+PROBES = 1 << 19
 
 
-def _count_shingles(documents: DataFrame, n: int) -> np.ndarray:
-    """How often the shingles of each counter occur in all documents."""
+def _ranks(documents: DataFrame, n: int, bits: int = COUNTER_BITS) -> np.ndarray:
+    """How frequent the shingles of each counter are, in steps of a logarithm.
+
+    All counters gather rare shingles alike, so only what one holds beyond the
+    median is due to a frequent shingle, however large the corpus is.
+    """
     def count(batch: pa.RecordBatch, total: np.ndarray) -> None:
         for _, _, buf, offsets in chunks(batch.column(0)):
-            np.add.at(total, _counter(shingles(*words(buf, offsets), n)[0]), 1)
+            np.add.at(total, _counter(shingles(*words(buf, offsets), n)[0], 1 << bits), 1)
 
-    return summed(documents.select("text"), count, 1 << COUNTER_BITS, np.uint16)
+    counts = summed(documents.select("text"), count, 1 << bits)
+    return np.minimum(4 * np.log2(np.maximum(counts - int(np.median(counts)), 0) + 1), 255).astype(np.uint8)
 
 
-def _counter(found: np.ndarray) -> np.ndarray:
-    return (found >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
+def _counter(found: np.ndarray, counters: int) -> np.ndarray:
+    return (found >> np.uint64(65 - counters.bit_length())).astype(np.int64)
 
 
 def _meetings(size, need, least):
@@ -53,7 +62,7 @@ def _meetings(size, need, least):
 def _sets(buf: np.ndarray, offsets: np.ndarray, n: int, ranks: np.ndarray) -> Iterator[np.ndarray]:
     """Each text's distinct shingles, the rarest first."""
     found, owner = shingles(*words(buf, offsets), n)
-    token = (ranks[_counter(found)].astype(np.uint64) << np.uint64(56)) | (found & np.uint64((1 << 56) - 1))
+    token = (ranks[_counter(found, len(ranks))].astype(np.uint64) << np.uint64(56)) | (found & np.uint64((1 << 56) - 1))
     by = np.argsort(owner, kind="stable")
     token, bounds = token[by], np.searchsorted(owner[by], np.arange(len(offsets)))
     for a, b in zip(bounds[:-1], bounds[1:]):
@@ -64,39 +73,39 @@ def _search(sets: list[np.ndarray], percent: int, blocks: np.ndarray) -> list[tu
     """Links that join the similar sets of a neighbourhood into components; sets of one block are only compared if there is no other."""
     n = len(sets)
     sizes = np.array([len(s) for s in sets])
-    leader = list(range(n))
-
-    def find(x: int) -> int:
-        while leader[x] != x:
-            leader[x] = x = leader[leader[x]]
-        return x
-
+    leader = np.arange(n)
     tokens, place = np.unique(np.concatenate(sets), return_inverse=True)
     owner = np.repeat(np.arange(n), sizes)
     by = np.argsort(place, kind="stable")
     members, start = owner[by], np.searchsorted(place[by], np.arange(len(tokens) + 1))
+    entries = place[by] * n + members  # all lists in one ascending array
     length = np.diff(start)
     first = np.cumsum(sizes) - sizes
     links = []
     for x in range(n):
         own = place[first[x]:first[x] + sizes[x]]
-        need = -(-percent * sizes[x] // 100)
-        short = own[np.argsort(length[own], kind="stable")[:sizes[x] - need + 1]]
-        short = short[length[short] > 1]
-        if not len(short):
+        own = own[np.argsort(length[own], kind="stable")]
+        need = -(-percent * sizes[x] // 100)  # of any similar set, whatever its size
+        # The longest lists are only looked into for sets that the others have brought near the overlap.
+        long = min(int(need / (PROBE_WEIGHT * math.log2(length[own[-1]] + 1) + 1)), need - 1)
+        merged = own[:sizes[x] - long]
+        merged = merged[length[merged] > 1]
+        if not len(merged):
             continue
-        near = np.unique(np.concatenate([members[start[t]:start[t + 1]] for t in short]))
-        near = near[(near > x) & (100 * np.minimum(sizes[near], sizes[x]) >= percent * np.maximum(sizes[near], sizes[x]))]
+        near, shared = np.unique(np.concatenate([members[start[t]:start[t + 1]] for t in merged]), return_counts=True)
+        # The overlap b of similar sets x and y satisfies 100 b >= percent (|x| + |y| - b).
+        least = -(-percent * (sizes[x] + sizes[near]) // (100 + percent))
+        fits = (near > x) & (leader[near] != leader[x]) & (shared + long >= least)
         if blocks[0] != blocks[-1]:
-            near = near[blocks[near] != blocks[x]]
-        for y in near.tolist():
-            if find(x) == find(y):
-                continue
-            other = sets[y]
-            at = np.searchsorted(other, sets[x])
-            both = int((other[np.minimum(at, len(other) - 1)] == sets[x]).sum())
-            if 100 * both >= percent * (sizes[x] + sizes[y] - both):
-                leader[find(x)] = find(y)
+            fits &= blocks[near] != blocks[x]
+        near, shared, least = near[fits], shared[fits], least[fits]
+        lists, step = own[sizes[x] - long:] * n, PROBES // (long + 1) + 1
+        for k in range(0, len(near), step):
+            wanted = lists + near[k:k + step, None]
+            shared[k:k + step] += (entries[np.minimum(np.searchsorted(entries, wanted), len(entries) - 1)] == wanted).sum(axis=1)
+        for y in near[shared >= least].tolist():
+            if leader[x] != leader[y]:
+                leader[leader == leader[y]] = leader[x]
                 links.append((x, y))
     return links
 
@@ -112,8 +121,7 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> Da
     """
     spark = documents.sparkSession
     documents = documents.select("doc_id", "text")
-    counts = _count_shingles(documents, n)
-    ranks = np.minimum(4 * np.log2(counts + 1), 255).astype(np.uint8)
+    ranks = _ranks(documents, n)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -177,7 +185,8 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> Da
                     held.append((doc, own, block))
         yield links()
 
-    sizes = near.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    sizes = near.join(sets.select(F.col("doc_id").alias("id"), "size"), "id").groupBy("component").agg(
+        F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
     own = F.pmod(F.hash("doc_id"), F.col("blocks"))
     # Each block meets every other, and itself.
     met = near.join(sizes, "component").select(F.col("id").alias("doc_id"), "component", "blocks").withColumn("block", own).withColumn(

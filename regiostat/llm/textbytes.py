@@ -19,7 +19,8 @@ CHUNK_BYTES = 2 << 20
 
 _BASE = 0x9E3779B97F4A7C15 | 5  # odd, so it has an inverse modulo 2**64
 _INVERSE = pow(_BASE, -1, 1 << 64)
-_CODES = np.random.default_rng(2024).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+#: Two independent values for each byte, so that equality can rest on two hashes.
+_CODES, _OTHER_CODES = np.random.default_rng(2024).integers(1, 1 << 63, (2, 256), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 #: Bytes \x09 to \x0D and the space.
@@ -70,9 +71,10 @@ def chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, in
         first = end
 
 
-def running(buf: np.ndarray, lower: bool = False) -> np.ndarray:
-    """Running sums from which :func:`stretch` takes the hash of any stretch of ``buf``."""
-    codes = _CODES[_LOWER] if lower else _CODES
+def running(buf: np.ndarray, lower: bool = False, other: bool = False) -> np.ndarray:
+    """Running sums from which :func:`stretch` takes the hash of any stretch of ``buf``, or the ``other``, independent one."""
+    codes = _OTHER_CODES if other else _CODES
+    codes = codes[_LOWER] if lower else codes
     sums = np.zeros(len(buf) + 1, np.uint64)
     np.cumsum(codes[buf] * _power(len(buf))[0], out=sums[1:])
     return sums

@@ -4,6 +4,7 @@ import pytest
 
 from regiostat.llm import similarity
 from regiostat.llm.components import components
+from regiostat.llm.totals import summed
 from tests.llm.odd import odd_documents
 
 UPPER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -56,6 +57,25 @@ def test_against_all_pairs(spark, sf0001, monkeypatch, block):
             assert got == brute(texts, n, percent)
 
 
+def test_few_counters_hide_no_link(spark, monkeypatch):
+    """Counters that hold hundreds of shingles each tell little of what is rare, which must not change the result or gather strangers."""
+    made = [r for seed in range(3, 9) for r in edited(seed, 12)]
+    phrase = " this passage stands in each and every one of the texts here"  # made up for the test
+    docs = spark.createDataFrame([(i, t + phrase) for i, t in made], "doc_id long, text string")
+    want = brute({i: t + phrase for i, t in made}, 5, 80)
+    ranks = similarity._ranks(docs, 5, bits=6)
+    assert len(ranks) == 64 and (ranks == 0).sum() >= 32  # what all counters gather counts as nothing
+    monkeypatch.setattr(similarity, "_ranks", lambda documents, n: ranks)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in similarity.similar_documents(docs).collect()} == want
+
+
+def test_sums_have_no_ceiling(spark):
+    def count(batch, total):
+        total[7] += 3 * 10 ** 9 * len(batch)
+
+    assert summed(spark.range(4).repartition(4), count, 40_000)[[6, 7, 39_999]].tolist() == [0, 12 * 10 ** 9, 0]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(200).selectExpr("id * 7 % 200 a", "(id * 7 + 7) % 200 b").filter("a != 0 and b != 0 and a != 100 and b != 100")
     got = {r.id: r.component for r in components(links).collect()}
