@@ -116,7 +116,8 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``documents`` has ``doc_id`` and ``text``; other columns are ignored and
     repeated rows are all answered.  A text that is null or has no letter is
-    ``und`` with score 0 and is not accepted.
+    ``und`` with score 0 and is not accepted; of equally likely languages the
+    first by name counts.
     """
     names = np.array([*model.languages, UNKNOWN], object)
 
