@@ -41,6 +41,12 @@ def cell_column(code: str) -> Column:
     return F.expr(f"80 * int(substr({code}, 3, 2)) + 10 * int(substr({code}, 6, 1)) + int(substr({code}, 8, 1))")
 
 
+def cell_code(row: str, column: str) -> Column:
+    """The 8-digit code of the cell in a row and column, as :func:`cell_row` and :func:`cell_column` count them."""
+    parts = [f"lpad({row} div 80, 2, '0')", f"lpad({column} div 80, 2, '0')", f"{row} % 80 div 10", f"{column} % 80 div 10", f"{row} % 10", f"{column} % 10"]
+    return F.expr(f"concat({', '.join(parts)})")
+
+
 def ring_edges(rings: str) -> Column:
     """All edges of all rings of one polygon part, as (x1, y1, x2, y2) structs.
 

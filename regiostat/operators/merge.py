@@ -4,8 +4,8 @@ Landed rows are merged by key with "greatest load wins, then greatest row
 id".  That rule is a maximum, so merging is associative, commutative and
 idempotent: the result does not depend on load order or partitioning, and
 replaying a load changes nothing.  The per-key maximum is an aggregate, not a
-window, so Spark combines map-side before the shuffle and a key that holds a
-large share of the rows never has to be sorted inside one task.
+window, so Spark combines the rows of a key before the shuffle and no task has
+to hold all of them.
 """
 
 from __future__ import annotations

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from regiostat.operators import allocation as al
 from regiostat.operators import spatial as sp
+from regiostat.operators.urban import urbanisation
 from regiostat.plans import build
 from regiostat.plans import spatial as sj
 from regiostat.session import new_table_path
@@ -123,3 +124,10 @@ def day_night_diff_bottom(spark: SparkSession, root: str, k: int = 20) -> DataFr
 def trade_area_population(spark: SparkSession, root: str, reach: int = 2) -> DataFrame:
     """Residents, daytime population and jobs within ``reach`` cells of every 1 km cell."""
     return al.trade_areas(_estimates(spark, root), reach)
+
+
+def municipal_urbanisation(spark: SparkSession, root: str) -> DataFrame:
+    """Every municipality classed as city, town or rural by its people in contiguous dense cells."""
+    place = new_table_path(spark, "cell_measures")
+    _combined(spark, root).write.parquet(place)  # read several times
+    return urbanisation(spark.read.parquet(place))

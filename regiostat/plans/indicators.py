@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regiostat.operators import indicators as ind
+from regiostat.operators.comparison import per_resident
+from regiostat.operators.comparison import suspect_values as suspects
 from regiostat.operators.history import value_history
 from regiostat.operators.merge import (
     KeyedStore,
@@ -188,3 +190,13 @@ def check_no_fanout(spark: SparkSession, root: str) -> DataFrame:
     current = build.current_indicators(spark, root)
     mart = ind.indicator_mart(ind.stage_indicators(current), build.item_lookup(spark, root))
     return ind.fanout_report(current, mart)
+
+
+def per_resident_build(spark: SparkSession, root: str) -> DataFrame:
+    """Every indicator except rates per 1,000 residents, written as a table."""
+    return build.publish(spark, per_resident(build.indicator_mart(spark, root)), "indicators_per_resident", ("table_name",))
+
+
+def suspect_values(spark: SparkSession, root: str) -> DataFrame:
+    """Indicator values that jump unlike those of other areas."""
+    return suspects(build.indicator_mart(spark, root))

@@ -11,6 +11,7 @@ from regiostat.functions.geo import geometry_wkt as wkt_of
 from regiostat.functions.text import share_pct
 from regiostat.operators import spatial as sp
 from regiostat.operators.census import small_area_profiles
+from regiostat.operators.gridding import cell_shares, spread_over_cells
 from regiostat.operators.merge import ShardedLoad
 from regiostat.operators.outlines import municipal_outlines
 from regiostat.plans import build
@@ -348,3 +349,10 @@ def municipal_outlines_build(spark: SparkSession, root: str) -> DataFrame:
 def small_area_profile_build(spark: SparkSession, root: str) -> DataFrame:
     """Population, density, age, households, tenure and main industry of every mapped small area, written as a table."""
     return build.publish(spark, small_area_profiles(census_marts(spark, root), boundary(spark, root)), "small_area_profiles")
+
+
+def census_on_grid_build(spark: SparkSession, root: str) -> DataFrame:
+    """Every small-area census figure spread over the 1 km grid by shared area and written as a table."""
+    mapped = boundary(spark, root).filter(F.length("key_code") > 2).select(F.col("key_code").alias("key"), "geometry")
+    figures = census_marts(spark, root).filter("value is not null").groupBy(F.col("area").alias("key"), "topic", "cat01").agg(F.sum("value").alias("value"))
+    return build.publish(spark, spread_over_cells(figures, cell_shares(mapped)), "census_on_grid", ("topic",))
