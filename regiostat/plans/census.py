@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from regiostat.operators import census as cen
 from regiostat.operators.merge import ShardedLoad
+from regiostat.operators.area_types import small_area_shares, small_area_types
 from regiostat.plans import build
 from regiostat.plans.areas import municipalities
 from regiostat.plans.published import census_records, publish_names
@@ -148,3 +149,11 @@ def prefix_rollup(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 def household_share(spark: SparkSession, root: str, part: str = "0050", total: str = "0010") -> DataFrame:
     """Couples with children, or another family type, among the households of every small area."""
     return cen.household_share(census_marts(spark, root), part, total)
+
+
+def small_area_types_build(spark: SparkSession, root: str, types: int = 8) -> DataFrame:
+    """Small areas grouped into types of similar make-up; types and their mean profiles are written as tables."""
+    shares = build.publish(spark, small_area_shares(census_marts(spark, root)), "small_area_shares")
+    areas, means = small_area_types(shares, types)
+    build.publish(spark, means, "small_area_type_profiles")
+    return build.publish(spark, areas, "small_area_types")
