@@ -1,7 +1,9 @@
 """A training corpus from raw documents: rate, clean, deduplicate, decontaminate and pack.
 
 Each stage takes the documents that the one before it kept and returns those it
-keeps, with the same columns; the last returns the packed pieces.
+keeps, with the same columns; the last returns the packed pieces.  Null and
+blank texts pass every stage that finds nothing to judge in them, each as one
+empty document, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -24,7 +26,9 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def own_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the lines that ten of them share, save in the first that has them; those left without text go."""
     kept = lines.without_shared_lines(docs, keep_first=True).filter("n_dropped = 0 or text rlike '[^ \\t-\\r]'")
-    return kept.withColumn("n_chars", F.length("text").cast(dict(docs.dtypes)["n_chars"])).select(*docs.columns)
+    if "n_chars" in docs.columns:
+        kept = kept.withColumn("n_chars", F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(dict(docs.dtypes)["n_chars"]))
+    return kept.select(*docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -66,6 +66,10 @@ def full_texts() -> list[tuple[str, str]]:
     return short + long + [(key, text.replace("https:", "http:")) for key, text in long]
 
 
+#: Known digests up to which they are sent to every task.
+SHORT_LIST = 100_000
+
+
 def known_licences() -> list[tuple[str, str]]:
     """Licence ids with the notices and full texts that stand for them."""
     notices = [(key, form.format(article + name)) for key, names in NAMES.items() for name in names for form in NOTICES for article in ("", "the ")]
@@ -98,7 +102,9 @@ def find_licences(documents: DataFrame, licences: DataFrame) -> DataFrame:
     units = documents.select("doc_id", F.explode(F.concat(
         F.array(F.struct(F.lit(None).cast("int").alias("line"), F.col("text").alias("unit"))),
         F.when(F.size(lines) > 1, F.transform(lines, lambda x, i: F.struct(i.alias("line"), x.alias("unit")))).otherwise(F.array()))).alias("u"))
-    digests = units.select("doc_id", "u.line", F.sha2(canonical(F.col("u.unit")), 256).alias("digest"))
+    digests = units.filter(F.btrim("u.unit") != "").select("doc_id", "u.line", F.sha2(canonical(F.col("u.unit")), 256).alias("digest"))
+    # A list of licences is short; then only matching lines are ever moved.
+    known = F.broadcast(known) if known.count() <= SHORT_LIST else known
     return digests.join(known, "digest").select("doc_id", "line", "licence")
 
 

@@ -32,7 +32,7 @@ CROWDED = 100_000
 
 
 def sampled_windows(buf: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray, ...]:
-    """Groups of neighbouring windows with one sample: text, first window, number of windows, hash of the sample, two of all their bytes."""
+    """Groups of neighbouring windows with one sample: text, first window, number of windows, hash of the sample, one of all their bytes and half of another."""
     if len(buf) < n:
         return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),) * 3
     sums = running(buf)
@@ -53,7 +53,7 @@ def sampled_windows(buf: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.nd
     first = np.flatnonzero(new)
     ends = np.flatnonzero(inside & ~np.append(inside[1:] & ~new[1:], False)) + 1
     return text[first], first - offsets[text[first]], ends - first, gram[sample[first]], stretch(sums, first, ends + n - 1), stretch(
-        running(buf, other=True), first, ends + n - 1)
+        running(buf, other=True), first, ends + n - 1) >> np.uint64(32)
 
 
 #: Surroundings that are settled as copies, and those of crowded samples.
@@ -70,6 +70,14 @@ def _whole(batches: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
     return [np.concatenate(c) for c in zip(*parts)]
 
 
+def _repeated(hashes: tuple[np.ndarray, ...], doc: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Which places have the same hashes as an earlier one; rows keep their order, in which they compress well."""
+    order = np.lexsort((start, doc, *hashes))
+    again = np.zeros(len(order), bool)
+    again[order[1:]] = np.all([h[order[1:]] == h[order[:-1]] for h in hashes], axis=0)
+    return again
+
+
 def _spread(keys: np.ndarray, *more: np.ndarray) -> np.ndarray:
     """Keys of their own for rows that needn't meet others, so that no key is crowded."""
     for x in more:
@@ -115,13 +123,11 @@ def remove_repeats(documents: DataFrame, n: int = 100, crowd: int = CROWD) -> Da
                 text, start, many, key, whole, check = sampled_windows(buf, offsets, n)
                 own.append((key, whole, check, ids[first + text], start, many))
             key, whole, check, doc, start, many = (np.concatenate(c) for c in zip(*own))
-            order = np.lexsort((start, doc, check, whole, key))
-            key, whole, check, doc, start, many = (c[order] for c in (key, whole, check, doc, start, many))
-            again = np.zeros(len(key), bool)
-            again[1:] = (key[1:] == key[:-1]) & (whole[1:] == whole[:-1]) & (check[1:] == check[:-1])
+            again = _repeated((key, whole, check), doc, start)
             hot = np.isin(key, crowded)
             # Copies within the batch are settled here; crowded samples only meet those with equal surroundings.
             key = np.where(again, _spread(whole, doc, start), np.where(hot, _spread(key, whole), key))
+            whole, check = np.where(again, 0, whole), np.where(again, 0, check)
             yield _batch("key whole check doc start many state", key, whole, check, doc, start, many, np.where(again, AGAIN, hot * HOT))
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,13 +165,10 @@ def remove_repeats(documents: DataFrame, n: int = 100, crowd: int = CROWD) -> Da
                     at = np.repeat(start[a:b] - np.cumsum(many[a:b]) + many[a:b], many[a:b]) + np.arange(many[a:b].sum())
                     from_ = at + offsets[k - first]
                     out.append((*(stretch(x, from_, from_ + n).astype(np.int64) for x in (sums, other)), np.full(len(at), ids[k]), at))
-        columns = [np.concatenate(c) for c in zip(*out)]
-        order = np.lexsort(columns[::-1])
-        key, check, doc, start = (c[order] for c in columns)
-        again = np.zeros(len(key), bool)
-        again[1:] = (key[1:] == key[:-1]) & (check[1:] == check[:-1])
+        key, check, doc, start = (np.concatenate(c) for c in zip(*out))
+        again = _repeated((key, check), doc, start)
         key = np.where(again, _spread(key.astype(np.uint64), doc, start).astype(np.int64), key)
-        return pa.table([pa.array(c) for c in (key, check, doc, 2 * start + again)], ["key", "check", "doc", "place"])
+        return pa.table([pa.array(c) for c in (key, np.where(again, 0, check), doc, 2 * start + again)], ["key", "check", "doc", "place"])
 
     def later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = _whole(batches)

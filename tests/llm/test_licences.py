@@ -1,10 +1,14 @@
 from importlib.resources import files
 
+import pytest
+
 from regiostat.llm import licences
 from tests.llm.odd import odd_documents
 
 
-def test_wordings_lines_and_whole_texts(spark):
+@pytest.mark.parametrize("short", [licences.SHORT_LIST, 0])
+def test_wordings_lines_and_whole_texts(spark, monkeypatch, short):
+    monkeypatch.setattr(licences, "SHORT_LIST", short)
     mit = licences.TEXTS["MIT"]
     docs = spark.createDataFrame([  # made up for the test
         (1, "Copyright (c) 2020 Somebody\n\n" + mit.upper().replace("SUBLICENSE", "Sub-Licence")), (2, "Text.\nreleased under the  M I T licence\nReleased under the MIT Licence!"),
