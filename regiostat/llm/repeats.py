@@ -168,14 +168,18 @@ def remove_repeats(documents: DataFrame, n: int = 100, crowd: int = CROWD) -> Da
         key, check, doc, start = (np.concatenate(c) for c in zip(*out))
         again = _repeated((key, check), doc, start)
         key = np.where(again, _spread(key.astype(np.uint64), doc, start).astype(np.int64), key)
-        return pa.table([pa.array(c) for c in (key, np.where(again, 0, check), doc, 2 * start + again)], ["key", "check", "doc", "place"])
+        # Half of the other hash, the place (below 2 ** 31, as texts are) and whether it is settled share one number.
+        rest = np.where(again, 0, check.astype(np.uint64) >> np.uint64(32)) << np.uint64(32) | (2 * start + again).astype(np.uint64)
+        return pa.table([pa.array(c) for c in (key, rest.astype(np.int64), doc)], ["key", "rest", "doc"])
 
     def later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = _whole(batches)
         if columns:
-            order = np.lexsort(columns[::-1])
-            key, check, doc, place = (c[order] for c in columns)
-            start, again = place // 2, place % 2 == 1
+            key, rest, doc = columns
+            check, place = np.divmod(rest.astype(np.uint64), np.uint64(1 << 32))
+            order = np.lexsort((place, doc, check, key))
+            key, check, doc, place = (c[order] for c in (key, check, doc, place))
+            start, again = place // np.uint64(2), place % np.uint64(2) == 1
             again[1:] |= (key[1:] == key[:-1]) & (check[1:] == check[:-1])
             yield _batch("doc start many", doc[again], start[again], np.ones(again.sum()))
 
@@ -199,7 +203,7 @@ def remove_repeats(documents: DataFrame, n: int = 100, crowd: int = CROWD) -> Da
     samples.repartition("key").mapInArrow(settle, "doc bigint, start bigint, many bigint, open bigint").write.parquet(f"{place}/samples")
     settled = spark.read.parquet(f"{place}/samples")
     unsure = by_block(documents, "doc_id").cogroup(by_block(settled.filter("open = 1"), "doc")).applyInArrow(
-        windows, "key bigint, check bigint, doc bigint, place bigint")
+        windows, "key bigint, rest bigint, doc bigint")
     unsure.repartition("key").mapInArrow(later, "doc bigint, start bigint, many bigint").write.parquet(f"{place}/windows")
     found = settled.filter("open = 0").select("doc", "start", "many").union(spark.read.parquet(f"{place}/windows"))
     return by_block(documents, "doc_id").cogroup(by_block(found, "doc")).applyInArrow(
