@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regiostat.operators.census import CENSUS_TOPICS, SUPPRESSED, TOTAL_CATEGORY
+from regiostat.session import ensure_checkpoint_dir
 
 STEPS = 100
 
@@ -39,10 +40,14 @@ def small_area_types(shares: DataFrame, types: int = 8, seed: int = 1) -> tuple[
     if not categories:
         return (shares.select("area", F.lit(None).cast("int").alias("type"), F.lit(None).cast("double").alias("distance")),
                 shares.select(F.lit(None).cast("int").alias("type"), "topic", "cat01", "share"))
-    held = F.map_from_entries(F.collect_list(F.struct(F.struct("topic", "cat01"), "share")))
     keys = F.array(*[F.struct(F.lit(t).alias("topic"), F.lit(c).alias("cat01")) for t, c in categories])
-    profiles = shares.groupBy("area").agg(held.alias("held")).select(
-        "area", F.transform(keys, lambda k: F.coalesce(F.try_element_at("held", k), F.lit(0.0))).alias("profile"))
+    places = shares.sparkSession.createDataFrame([(k, t, c) for k, (t, c) in enumerate(categories)], "at int, topic string, cat01 string")
+    held = shares.join(F.broadcast(places), ["topic", "cat01"]).groupBy("area").agg(F.collect_list(F.struct("at", F.coalesce("share", F.lit(0.0)).alias("share"))).alias("held"))
+    missing = F.array_except(F.sequence(F.lit(0), F.lit(len(categories) - 1)), F.col("held.at"))
+    filled = F.sort_array(F.concat("held", F.transform(missing, lambda k: F.struct(k.alias("at"), F.lit(0.0).alias("share")))))
+    # Fitting and the steps after it read the profiles several times.
+    ensure_checkpoint_dir(shares.sparkSession)
+    profiles = held.select("area", filled["share"].alias("profile")).checkpoint()
     points = profiles.withColumn("features", array_to_vector("profile"))
     model = KMeans(k=max(types, 2), seed=seed, maxIter=STEPS, tol=1e-9).fit(points)
     grouped = model.transform(points).select("area", "profile", "prediction")

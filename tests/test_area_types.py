@@ -6,6 +6,7 @@ import math
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from regiostat.operators.area_types import small_area_shares, small_area_types
 from regiostat.plans import build, census
@@ -49,3 +50,26 @@ def test_laws_on_given_areas(spark, sf001):
         assert r.distance == pytest.approx(apart(own[r.area], means[r.type]), abs=1e-9)
         nearest += r.distance <= min(apart(own[r.area], m) for m in means.values()) + 1e-9
     assert nearest >= 0.99 * len(rows)
+
+
+def test_shares_are_worked_out_once(spark):
+    """Fitting takes many steps, which start from stored profiles."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def share(k: int) -> float:
+        seen.add(1)
+        return float(k % 5)
+
+    rows = spark.range(60).select(F.col("id").cast("string").alias("area"), F.lit("age").alias("topic"), F.lit("0020").alias("cat01"),
+                                  F.udf(share, "double")("id").alias("share"))
+    areas, _ = small_area_types(rows, 3)
+    assert areas.count() == 60 and seen.value <= 2 * 60
+
+
+def test_missing_categories_are_zeros(spark):
+    """Areas that lack a category, the first or the last, keep the others in their places."""
+    rows = [("a", "age", "0020", 1.0), ("b", "age", "0030", 1.0), ("c", "housing", "0020", 1.0), ("c", "age", "0020", 0.5)]
+    areas, means = small_area_types(spark.createDataFrame(rows, "area string, topic string, cat01 string, share double"), 3)
+    kind = {r.area: r.type for r in areas.collect()}
+    got = {(r.type, r.topic, r.cat01): r.share for r in means.collect() if r.share}
+    assert got == {(kind[a], topic, cat01): share for a, topic, cat01, share in rows}
