@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +34,8 @@ def directed_edges(polygons: DataFrame) -> DataFrame:
     # Twice the area between the first point and each edge; measured from there, small rings keep their digits.
     turning = F.expr("""aggregate(edges, 0D, (s, e) -> s + (e.a.x - ring[0].x) * (e.b.y - ring[0].y) - (e.b.x - ring[0].x) * (e.a.y - ring[0].y))""")
     left = F.when((turning > 0) == (F.col("place") == 0), 1).otherwise(-1)
-    ways = edges.select("area", left.alias("left"), F.inline("edges"))
+    # Turned once a ring: beside the generator, it would be worked out again for every edge.
+    ways = edges.withColumn("left", left).select("area", "left", F.inline("edges"))
     return ways.select("area", F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high"),
                        F.when(F.col("a") < F.col("b"), F.col("left")).otherwise(-F.col("left")).alias("turn")).filter("low != high")
 
@@ -90,15 +92,17 @@ def _holds(ring: Ring, point: Point) -> bool:
 def nest_rings(rings: list[Ring]) -> list[list[Ring]]:
     """Parts: each outer ring and the holes that lie in no smaller outer ring."""
     sized = sorted(((_area(ring), ring) for ring in rings), key=lambda r: abs(r[0]))
-    parts = [(min(p[0] for p in ring), max(p[0] for p in ring), [ring]) for size, ring in sized if size > 0]
+    parts = [[ring] for size, ring in sized if size > 0]
+    corners = np.array([[f(p[axis] for p in part[0]) for f in (min, max) for axis in (0, 1)] for part in parts]).reshape(-1, 4)
     for size, hole in sized:
         if size <= 0:
             # Halfway along an edge, since corners may touch other rings.
             middle = ((hole[0][0] + hole[1][0]) / 2, (hole[0][1] + hole[1][1]) / 2)
-            part = next((part for low, high, part in parts if low <= middle[0] <= high and _holds(part[0], middle)), None)
+            around = np.flatnonzero(((corners[:, :2] <= middle) & (corners[:, 2:] >= middle)).all(axis=1))
+            part = next((parts[k] for k in around if _holds(parts[k][0], middle)), None)
             if part is not None:
                 part.append(hole)
-    return [part for _, _, part in parts]
+    return parts
 
 
 def municipal_outlines(boundary: DataFrame) -> DataFrame:

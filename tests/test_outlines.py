@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from regiostat.operators.outlines import municipal_outlines
+from regiostat.operators.outlines import directed_edges, municipal_outlines
 from regiostat.plans import spatial
 from regiostat.schemas import GEOMETRY
 
@@ -84,3 +84,11 @@ def test_random_points_on_given_polygons(spark, sf001):
             inner += want
             assert holds(outline.geometry, x, y) == want
     assert inner > 100
+
+
+def test_a_ring_is_turned_once(spark):
+    """The work for a ring's direction grows with its points, not with their square."""
+    shapes = spark.createDataFrame([("a", cell(0, 0))], "area string, geometry " + GEOMETRY.simpleString())
+    plan = directed_edges(shapes)._jdf.queryExecution().optimizedPlan().toString()
+    above, inline, below = plan.partition("Generate inline")
+    assert inline and "aggregate(" not in above and "aggregate(" in below
