@@ -77,3 +77,11 @@ def test_nothing_of_the_census_is_lost(spark, sf001):
     whole = {(r.topic, r.cat01): r.value for r in census.census_marts_build(spark, sf001).join(keys, "area", "left_semi").groupBy("topic", "cat01").agg({"value": "sum"}).toDF("topic", "cat01", "value").collect() if r.value is not None}
     dealt = {(r.topic, r.cat01): r.value for r in spatial.census_on_grid_build(spark, sf001).groupBy("topic", "cat01").agg({"value": "sum"}).toDF("topic", "cat01", "value").collect()}
     assert dealt == pytest.approx(whole)
+
+
+def test_a_ring_is_turned_once(spark):
+    """Cutting polygons into cells takes work in proportion to their points."""
+    square = degrees([(0, 4000), (2, 4000), (2, 4002), (0, 4002), (0, 4000)])
+    shares = cell_shares(spark.createDataFrame([("a", [[square]])], "key string, geometry " + GEOMETRY.simpleString()))
+    above, edges, below = shares._jdf.queryExecution().optimizedPlan().toString().rpartition("Generate inline")
+    assert edges and "aggregate(" not in above and "aggregate(" in below
