@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from regiostat.llm.text import settled, words
 
 BUCKETS = 10_000
-#: Trusted documents whose text is counted, at most.
-TRUSTED_ROWS = 10_000
 #: Share of the trusted documents that may fall below the bound.
 BELOW = 0.005
+#: Digits to which scores are told apart when the bound is set.
+SCORE_DIGITS = 4
 #: Bits for a word's place in its text; no text has more than 2**30 words.
 PLACE_BITS = 30
 
@@ -77,7 +77,8 @@ def bucket(ngram: Column) -> Column:
 
 def log_ratios(documents: DataFrame, trusted: DataFrame) -> list[float]:
     """For each bucket, the log of its probability in trusted text over that in all text, one added to every count."""
-    own = with_ngrams(documents).join(trusted.select("doc_id", F.lit(1).alias("_own")), "doc_id", "left")
+    # Joined before the n-grams are made: texts are smaller, should the join have to move them.
+    own = with_ngrams(documents.join(trusted.select("doc_id", F.lit(1).alias("_own")), "doc_id", "left"), "_own")
     grams = own.select("_own", F.explode(F.concat("_ones", "_twos")).alias("ngram")).select("_own", bucket(F.col("ngram")).alias("bucket"))
     counts = grams.groupBy("bucket").agg(F.count("*").alias("n"), F.count("_own").alias("own"))
     ratios = F.log((F.coalesce("own", F.lit(0)) + 1) / (F.coalesce("own_total", F.lit(0)) + BUCKETS)) - F.log(
@@ -106,10 +107,12 @@ def judge(documents: DataFrame, ratings: DataFrame) -> DataFrame:
     good in both are trusted.  Without any, base rules alone decide.  Extra
     columns are ignored, and repeated rows are all judged.
     """
-    trusted = ratings.filter("quality = 1 and toxic = 0").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_ROWS)
+    trusted = ratings.filter("quality = 1 and toxic = 0").select("doc_id").distinct()
     table = log_ratios(documents, trusted)
     scores = with_ngrams(documents.join(trusted, "doc_id", "left_semi")).select(likeness(table).alias("s"))
-    bound = scores.agg(F.percentile("s", F.lit(BELOW)).alias("bound")).first().bound
+    # Counted by score first, so that one task can take the percentile of any number of documents.
+    steps = scores.groupBy(F.round("s", SCORE_DIGITS).alias("s")).agg(F.count("*").alias("n"))
+    bound = steps.agg(F.percentile("s", F.lit(BELOW), F.col("n")).alias("bound")).first().bound
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     own = with_counts(documents).withColumn("likeness", likeness(table)).withColumn("base_failed", failed)
     passes = F.lit(True) if bound is None else F.coalesce(F.col("likeness") >= bound, F.lit(False))
