@@ -74,12 +74,23 @@ def _search(sets: list[np.ndarray], percent: int, blocks: np.ndarray) -> list[tu
     n = len(sets)
     sizes = np.array([len(s) for s in sets])
     leader = np.arange(n)
-    tokens, place = np.unique(np.concatenate(sets), return_inverse=True)
-    owner = np.repeat(np.arange(n), sizes)
-    by = np.argsort(place, kind="stable")
-    members, start = owner[by], np.searchsorted(place[by], np.arange(len(tokens) + 1))
-    entries = place[by] * n + members  # all lists in one ascending array
+    # Numbers of four bytes, and nothing kept that isn't needed again: a neighbourhood has millions of shingles.
+    tokens = np.concatenate(sets)
+    by = np.argsort(tokens, kind="stable")
+    tokens = tokens[by]
+    new = np.ones(len(tokens), bool)
+    np.not_equal(tokens[1:], tokens[:-1], out=new[1:])
+    del tokens
+    start = np.append(np.flatnonzero(new), len(new))
     length = np.diff(start)
+    entries = np.cumsum(new, dtype=np.int64)
+    entries -= 1
+    place = np.empty(len(by), np.int32)
+    place[by] = entries
+    members = np.repeat(np.arange(n, dtype=np.int32), sizes)[by]
+    del by, new
+    entries *= n
+    entries += members  # all lists in one ascending array
     first = np.cumsum(sizes) - sizes
     links = []
     for x in range(n):
@@ -99,7 +110,7 @@ def _search(sets: list[np.ndarray], percent: int, blocks: np.ndarray) -> list[tu
         if blocks[0] != blocks[-1]:
             fits &= blocks[near] != blocks[x]
         near, shared, least = near[fits], shared[fits], least[fits]
-        lists, step = own[sizes[x] - long:] * n, PROBES // (long + 1) + 1
+        lists, step = own[sizes[x] - long:].astype(np.int64) * n, PROBES // (long + 1) + 1
         for k in range(0, len(near), step):
             wanted = lists + near[k:k + step, None]
             shared[k:k + step] += (entries[np.minimum(np.searchsorted(entries, wanted), len(entries) - 1)] == wanted).sum(axis=1)

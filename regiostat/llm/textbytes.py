@@ -76,7 +76,9 @@ def running(buf: np.ndarray, lower: bool = False, other: bool = False) -> np.nda
     codes = _OTHER_CODES if other else _CODES
     codes = codes[_LOWER] if lower else codes
     sums = np.zeros(len(buf) + 1, np.uint64)
-    np.cumsum(codes[buf] * _power(len(buf))[0], out=sums[1:])
+    values = codes[buf]
+    values *= _power(len(buf))[0]
+    np.cumsum(values, out=sums[1:])
     return sums
 
 
