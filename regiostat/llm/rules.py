@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regiostat.llm.text import settled, words
+from regiostat.llm.text import words
+from regiostat.session import new_table_path
 
 BUCKETS = 10_000
 #: Share of the trusted documents that may fall below the bound.
@@ -108,15 +109,18 @@ def judge(documents: DataFrame, ratings: DataFrame) -> DataFrame:
     columns are ignored, and repeated rows are all judged.
     """
     trusted = ratings.filter("quality = 1 and toxic = 0").select("doc_id").distinct()
-    table = log_ratios(documents, trusted)
-    scores = with_ngrams(documents.join(trusted, "doc_id", "left_semi")).select(likeness(table).alias("s"))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    own = with_counts(documents).withColumn("likeness", likeness(log_ratios(documents, trusted))).withColumn("base_failed", failed)
+    # Stored, so that the bound comes from a join of these few numbers and not of the texts.
+    place = new_table_path(documents.sparkSession, "rules")
+    own.drop("_ones", "_twos").write.parquet(place)
+    own = documents.sparkSession.read.parquet(place)
+    scores = own.join(trusted, "doc_id", "left_semi")
     # Counted by score first, so that one task can take the percentile of any number of documents.
-    steps = scores.groupBy(F.round("s", SCORE_DIGITS).alias("s")).agg(F.count("*").alias("n"))
+    steps = scores.groupBy(F.round("likeness", SCORE_DIGITS).alias("s")).agg(F.count("*").alias("n"))
     bound = steps.agg(F.percentile("s", F.lit(BELOW), F.col("n")).alias("bound")).first().bound
-    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    own = with_counts(documents).withColumn("likeness", likeness(table)).withColumn("base_failed", failed)
     passes = F.lit(True) if bound is None else F.coalesce(F.col("likeness") >= bound, F.lit(False))
-    return settled(own.drop("_ones", "_twos").withColumn("kept", ~F.col("base_failed") & passes))
+    return own.withColumn("kept", ~F.col("base_failed") & passes)
 
 
 def document_rules(spark: SparkSession, root: str) -> DataFrame:

@@ -19,3 +19,13 @@ def test_bound_leaves_out_the_least_likely(spark):
     ratings = documents.selectExpr("doc_id", "if(doc_id < 400, 1, 0) AS quality", "0 AS toxic")
     kept = {r.doc_id for r in judge(documents, ratings).filter("kept").collect()}
     assert kept == set(range(398))
+
+
+def test_texts_are_joined_once(spark, monkeypatch):
+    """Texts move for the counts of trusted words only; the bound comes from the scores."""
+    documents = spark.range(40).selectExpr("id AS doc_id", "concat('w', id, ' x', id) AS text")
+    ratings = documents.selectExpr("doc_id", "1 AS quality", "0 AS toxic")
+    joined, join = [], type(documents).join
+    monkeypatch.setattr(type(documents), "join", lambda self, *given: joined.append(self.columns) or join(self, *given))
+    assert judge(documents, ratings).count() == 40
+    assert ["text" in columns for columns in joined] == [True, False]
