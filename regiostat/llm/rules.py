@@ -21,6 +21,8 @@ BELOW = 0.005
 SCORE_DIGITS = 4
 #: Bits for a word's place in its text; no text has more than 2**30 words.
 PLACE_BITS = 30
+#: Bitmaps that mark ids, and the bits of one, as ``bitmap_construct_agg`` makes them: 4 MB in all, for any number of ids.
+BITMAPS, BITMAP_BITS = 1024, 32_768
 
 
 def neighbours(hashes: Column) -> Column:
@@ -76,10 +78,28 @@ def bucket(ngram: Column) -> Column:
     return F.pmod(ngram, F.lit(BUCKETS)).cast("int")
 
 
+def may_hold(ids: DataFrame) -> Column:
+    """Whether a row's ``doc_id`` may be among ``ids``: true for all that are, and for few others.
+
+    Every id sets one bit by its hash.  With so many ids that most bits are set, more rows pass.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(BITMAPS * BITMAP_BITS))
+    number, bit = F.floor(place / BITMAP_BITS).cast("int"), place % BITMAP_BITS
+    # A row without a bit for each bitmap, so that none is missing.
+    every = ids.sparkSession.range(BITMAPS).select(F.col("id").cast("int").alias("number"), F.lit(None).cast("bigint").alias("bit"))
+    bitmaps = ids.select(number.alias("number"), bit.alias("bit")).union(every).groupBy("number").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    marks = bitmaps.agg(F.sort_array(F.collect_list(F.struct("number", "bits")))["bits"].alias("marks")).scalar()
+    byte = F.conv(F.hex(F.substring(F.get(marks, number), F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return F.getbit(byte, (bit % 8).cast("int")) == 1
+
+
 def log_ratios(documents: DataFrame, trusted: DataFrame) -> list[float]:
     """For each bucket, the log of its probability in trusted text over that in all text, one added to every count."""
-    # Joined before the n-grams are made: texts are smaller, should the join have to move them.
-    own = with_ngrams(documents.join(trusted.select("doc_id", F.lit(1).alias("_own")), "doc_id", "left"), "_own")
+    # Joined before the n-grams are made: texts are smaller, should the join have to move them.  Most others need no join.
+    marked = may_hold(trusted)
+    joined = documents.filter(marked).join(trusted.select("doc_id", F.lit(1).alias("_own")), "doc_id", "left").select("doc_id", "text", "_own")
+    others = documents.filter(~marked).select("doc_id", "text", F.lit(None).cast("int").alias("_own"))
+    own = with_ngrams(joined.union(others), "_own")
     grams = own.select("_own", F.explode(F.concat("_ones", "_twos")).alias("ngram")).select("_own", bucket(F.col("ngram")).alias("bucket"))
     counts = grams.groupBy("bucket").agg(F.count("*").alias("n"), F.count("_own").alias("own"))
     ratios = F.log((F.coalesce("own", F.lit(0)) + 1) / (F.coalesce("own_total", F.lit(0)) + BUCKETS)) - F.log(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from regiostat.llm.rules import judge
+from regiostat.llm.rules import judge, may_hold
 
 
 def test_every_trusted_text_counts(spark):
@@ -29,3 +29,11 @@ def test_texts_are_joined_once(spark, monkeypatch):
     monkeypatch.setattr(type(documents), "join", lambda self, *given: joined.append(self.columns) or join(self, *given))
     assert judge(documents, ratings).count() == 40
     assert ["text" in columns for columns in joined] == [True, False]
+
+
+def test_few_texts_without_trust_are_joined(spark):
+    """Every trusted id is marked, and hardly any other, so that other texts don't move."""
+    documents = spark.range(20_000).selectExpr("id * 7919 AS doc_id", "id % 4 = 0 AS trusted")
+    marked = documents.filter(may_hold(documents.filter("trusted").select("doc_id"))).groupBy("trusted").count().collect()
+    counts = {r.trusted: r["count"] for r in marked}
+    assert counts[True] == 5000 and counts.get(False, 0) < 50
