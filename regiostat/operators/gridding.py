@@ -43,7 +43,13 @@ def cell_shares(polygons: DataFrame) -> DataFrame:
 
 
 def spread_over_cells(figures: DataFrame, shares: DataFrame) -> DataFrame:
-    """Figures (``key``, ``topic``, ``cat01``, ``value``) dealt to cells in proportion to their shares and summed up by cell."""
+    """Figures (``key``, ``topic``, ``cat01``, ``value``) dealt to cells in proportion to their shares and summed up by cell.
+
+    A topic's figures of a key travel to each cell as one row and are taken apart
+    there, so that a task holds only the sums of its own cells.
+    """
     whole = shares.groupBy("key").agg(F.sum("share").alias("whole"))
-    dealt = figures.join(shares.join(whole, "key"), "key")
+    packed = figures.groupBy("key", "topic").agg(F.collect_list(F.struct("cat01", "value")).alias("figures"))
+    there = packed.join(shares.join(whole, "key"), "key").select("mesh_code", "topic", "share", "whole", "figures").repartition("mesh_code")
+    dealt = there.select("mesh_code", "topic", "share", "whole", F.inline("figures"))
     return dealt.groupBy("mesh_code", "topic", "cat01").agg(F.sum(F.col("value") * F.col("share") / F.col("whole")).alias("value"))

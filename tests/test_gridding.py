@@ -85,3 +85,12 @@ def test_a_ring_is_turned_once(spark):
     shares = cell_shares(spark.createDataFrame([("a", [[square]])], "key string, geometry " + GEOMETRY.simpleString()))
     above, edges, below = shares._jdf.queryExecution().optimizedPlan().toString().rpartition("Generate inline")
     assert edges and "aggregate(" not in above and "aggregate(" in below
+
+
+def test_figures_travel_packed(spark):
+    """Figures are taken apart only where their cell is summed up: nothing is shuffled after that."""
+    shares = spark.createDataFrame([("a", "1", 0.5)], "key string, mesh_code string, share double")
+    figures = spark.createDataFrame([("a", "age", "0010", 8.0)], "key string, topic string, cat01 string, value double")
+    plan = spread_over_cells(figures, shares)._jdf.queryExecution().executedPlan().toString()
+    above, apart, below = plan.partition("Generate inline")
+    assert apart and "Exchange" not in above and "Exchange hashpartitioning(mesh_code" in below
