@@ -128,3 +128,10 @@ def test_publishing_again_replaces_the_snapshot(spark):
     build.publish(spark, spark.range(100, 103), "test_snapshot")
     assert sorted(r.id for r in build.current_table(spark, "test_snapshot").collect()) == [100, 101, 102]
     assert first.count() == 5
+
+
+def test_rows_are_dealt_before_they_are_sorted(spark):
+    """No task sorts a whole split of a landed file to combine the few rows that share a key."""
+    plan = latest_per_key(_rows(spark, [("2020100000", "1", 1, "a")]), INDICATOR_KEY)._jdf.queryExecution().executedPlan().toString()
+    above, dealt, below = plan.partition("Exchange hashpartitioning")
+    assert dealt and "Aggregate" in above and "Aggregate" not in below and "Sort" not in below
