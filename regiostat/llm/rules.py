@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regiostat.functions.marks import may_be_among
 from regiostat.llm.text import words
 from regiostat.session import new_table_path
 
@@ -21,8 +22,6 @@ BELOW = 0.005
 SCORE_DIGITS = 4
 #: Bits for a word's place in its text; no text has more than 2**30 words.
 PLACE_BITS = 30
-#: Bitmaps that mark ids, and the bits of one, as ``bitmap_construct_agg`` makes them: 4 MB in all, for any number of ids.
-BITMAPS, BITMAP_BITS = 1024, 32_768
 
 
 def neighbours(hashes: Column) -> Column:
@@ -79,18 +78,8 @@ def bucket(ngram: Column) -> Column:
 
 
 def may_hold(ids: DataFrame) -> Column:
-    """Whether a row's ``doc_id`` may be among ``ids``: true for all that are, and for few others.
-
-    Every id sets one bit by its hash.  With so many ids that most bits are set, more rows pass.
-    """
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(BITMAPS * BITMAP_BITS))
-    number, bit = F.floor(place / BITMAP_BITS).cast("int"), place % BITMAP_BITS
-    # A row without a bit for each bitmap, so that none is missing.
-    every = ids.sparkSession.range(BITMAPS).select(F.col("id").cast("int").alias("number"), F.lit(None).cast("bigint").alias("bit"))
-    bitmaps = ids.select(number.alias("number"), bit.alias("bit")).union(every).groupBy("number").agg(F.bitmap_construct_agg("bit").alias("bits"))
-    marks = bitmaps.agg(F.sort_array(F.collect_list(F.struct("number", "bits")))["bits"].alias("marks")).scalar()
-    byte = F.conv(F.hex(F.substring(F.get(marks, number), F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    return F.getbit(byte, (bit % 8).cast("int")) == 1
+    """Whether a row's ``doc_id`` may be among ``ids``: true for all that are, and for few others."""
+    return may_be_among(F.xxhash64("doc_id"), ids.select(F.xxhash64("doc_id")))
 
 
 def log_ratios(documents: DataFrame, trusted: DataFrame) -> list[float]:

@@ -7,11 +7,11 @@ import uuid
 from pyspark.sql import functions as F
 
 from regiostat.operators.indicators import INDICATOR_KEY
-from regiostat.operators.merge import KeyedStore, ShardedLoad, latest_per_key, replay_cursor_loads
+from regiostat.operators.merge import KeyedStore, ShardedLoad, latest_of_few, latest_per_key, may_share_key, replay_cursor_loads
 from regiostat.plans import build
 from regiostat.plans.indicators import IndicatorCursorLoad
 from regiostat.schemas import schema_of
-from regiostat.session import new_table_path
+from regiostat.session import OPEN_FILES_CONF, new_table_path, unsorted_writes
 from regiostat.sources.landed import read_landed
 
 COLS = ["table_name", "tab", "cat01", "area", "time", "unit", "value", "load_id", "row_id"]
@@ -135,3 +135,28 @@ def test_rows_are_dealt_before_they_are_sorted(spark):
     plan = latest_per_key(_rows(spark, [("2020100000", "1", 1, "a")]), INDICATOR_KEY)._jdf.queryExecution().executedPlan().toString()
     above, dealt, below = plan.partition("Exchange hashpartitioning")
     assert dealt and "Aggregate" in above and "Aggregate" not in below and "Sort" not in below
+
+
+def test_a_store_moves_only_rows_that_may_share_a_key(spark):
+    once = [(f"{k:010d}", "1", 1, f"a{k}") for k in range(20_000)]
+    again = [(f"{k:010d}", "2", 2, f"b{k}") for k in range(0, 20_000, 400)]
+    landed = _rows(spark, once + again)
+    moved = {r.row_id for r in landed.filter(may_share_key(landed, INDICATOR_KEY)).collect()}
+    assert {f"{x}{k}" for k in range(0, 20_000, 400) for x in "ab"} <= moved and len(moved) < 200
+    assert sorted(map(tuple, latest_of_few(landed, INDICATOR_KEY).collect()), key=repr) == sorted(
+        map(tuple, latest_per_key(landed, INDICATOR_KEY).collect()), key=repr)
+
+
+def test_merging_into_a_store_shuffles_no_wide_rows_without_need(spark):
+    """The rows that a merge writes come from a scan, but for those that may share a key."""
+    plan = latest_of_few(_rows(spark, [("2020100000", "1", 1, "a")]), INDICATOR_KEY)._jdf.queryExecution().optimizedPlan()
+    assert plan.nodeName() == "Union" and "Repartition" not in plan.children().head().toString().split("Subquery")[0]
+
+
+def test_unsorted_writes_leave_the_setting_as_it_was(spark):
+    before = spark.conf.get(OPEN_FILES_CONF)
+    with unsorted_writes(spark):
+        with unsorted_writes(spark):
+            pass
+        assert spark.conf.get(OPEN_FILES_CONF) != before
+    assert spark.conf.get(OPEN_FILES_CONF) == before
